@@ -15,8 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators import audits, compliance, fleet, incidents, performance, registry, site
-from sunledger.plans import storage
+from sunledger.operators import audits, compliance, fleet, incidents, ingest, models, performance, registry, site
+from sunledger.plans import batch, storage
 from sunledger.plans.workspace import run_folder
 from sunledger.sources import tables
 
@@ -315,3 +315,130 @@ def derive_contracts(spark: SparkSession, folder: str, uptime_sla: float = 0.97,
 def namesake_groups(spark: SparkSession, folder: str) -> DataFrame:
     return registry.namesake_groups(tables.read_sites(spark, folder))
 
+
+
+# Raw deliveries, storage and refresh --------------------------------------------------------
+
+
+def _sub(path: str, leaf: str) -> str:
+    return path.rstrip("/") + "/" + leaf
+
+
+def ingest_telemetry(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Normalise the raw delivery into readings stored by system, with a quarantine of rejects.
+
+    Returns the stored readings.  output is the folder that receives
+    ``readings`` and ``quarantine``; by default a fresh folder.
+    """
+    out = output or run_folder(spark, "ingest")
+    return batch.ingest_delivery(
+        spark, tables.read_telemetry_lines(spark, folder), _sub(out, "readings"), _sub(out, "quarantine")
+    )
+
+
+def telemetry_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.telemetry_rejects(tables.read_telemetry_lines(spark, folder))
+
+
+def header_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.header_catalog(tables.read_telemetry_lines(spark, folder))
+
+
+def schema_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.schema_drift_summary(tables.read_telemetry_lines(spark, folder))
+
+
+def telemetry_file_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.telemetry_file_catalog(tables.read_telemetry_lines(spark, folder))
+
+
+def channel_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.channel_value_profile(tables.read_telemetry_lines(spark, folder))
+
+
+def load_performance(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store readings partitioned by system and read the dataset back as one table."""
+    store = output or run_folder(spark, "performance")
+    storage.write_performance(tables.read_readings(spark, folder, extra_channels=True), store)
+    return storage.load_performance(spark, store)
+
+
+def _seed_store(spark: SparkSession, folder: str, store: str) -> None:
+    """Store the folder's readings, without extra channels, as the performance dataset."""
+    storage.write_performance(tables.read_readings(spark, folder), store)
+
+
+def performance_refresh_systems(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Stored readings with every system of the raw delivery replaced by its ingested rows."""
+    run = work or run_folder(spark, "refresh")
+    store = _sub(run, "performance")
+    if not batch._committed(spark, store):
+        _seed_store(spark, folder, store)
+    return batch.refresh_performance(spark, tables.read_telemetry_lines(spark, folder), store, _sub(run, "work"))
+
+
+def compliance_refresh(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The whole batch: ingest the delivery, refresh stored performance, write the report.
+
+    Rerunning with the same work folder after a stop resumes and yields the
+    same stored performance, quarantine and report.
+    """
+    run = work or run_folder(spark, "compliance_refresh")
+    store = _sub(run, "performance")
+    if not batch._committed(spark, store):
+        _seed_store(spark, folder, store)
+    return batch.refresh_report(
+        spark,
+        tables.read_telemetry_lines(spark, folder),
+        store,
+        _sub(run, "work"),
+        tables.read_sites(spark, folder),
+        tables.read_contracts(spark, folder),
+        tables.read_incidents(spark, folder),
+        _sub(run, "report"),
+    )
+
+
+def report_upsert(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Merge report rows of the delivery's systems, recomputed on refreshed performance, into the report.
+
+    The existing report is built from the folder's readings and stored in
+    system buckets; the merge rewrites only buckets holding touched systems.
+    """
+    run = work or run_folder(spark, "report_upsert")
+    sites = tables.read_sites(spark, folder)
+    contracts = tables.read_contracts(spark, folder)
+    tickets = tables.read_incidents(spark, folder)
+    report_path = _sub(run, "report")
+    if not batch._committed(spark, report_path):
+        batch.write_bucketed_report(_report(spark, folder), report_path)
+    store = _sub(run, "performance")
+    if not batch._committed(spark, store):
+        _seed_store(spark, folder, store)
+    lines = tables.read_telemetry_lines(spark, folder)
+    refreshed = batch.refresh_performance(spark, lines, store, _sub(run, "work"))
+    touched = spark.read.parquet(_sub(_sub(run, "work"), "batch")).select("system_id").distinct()
+    recomputed = compliance.compliance_report(
+        refreshed.join(touched, "system_id", "left_semi"), sites, contracts, tickets
+    )
+    return batch.upsert_report(spark, report_path, recomputed, touched, run_folder(spark, "report_staging"))
+
+
+# Learned views ------------------------------------------------------------------------------
+
+
+def production_anomalies(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+    """Days producing under threshold times what their irradiation predicts for the system."""
+    return models.production_anomalies(
+        tables.read_readings(spark, folder), tables.read_sites(spark, folder), threshold
+    )
+
+
+def system_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Systems clustered by uptime and yield profiles."""
+    return models.system_clusters(tables.read_readings(spark, folder), tables.read_sites(spark, folder), k)
+
+
+def breach_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Most likely overall status of each system's next month."""
+    return models.breach_forecast(_report(spark, folder))

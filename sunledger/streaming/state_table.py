@@ -1,0 +1,53 @@
+"""A table whose every version is derived from the previous one by a micro-batch.
+
+Version N is written under ``v=N`` from version N-1 and micro-batch N, with
+dynamic partition overwrite.  Replaying micro-batch N after a failure reads
+the same version N-1 and rewrites the same ``v=N``, so the table never
+absorbs a micro-batch twice.  Readers take the highest committed version.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            try:
+                out.append(int(name[2:]))
+            except ValueError:
+                continue
+    return sorted(out)
+
+
+def read_version(spark: SparkSession, root: str, schema: T.StructType, below: int | None = None) -> DataFrame:
+    """The highest version (below a bound, if given), or an empty frame."""
+    versions = [v for v in _versions(spark, root) if below is None or v < below]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/v={versions[-1]}")
+
+
+def versioned_writer(
+    root: str, schema: T.StructType, step: Callable[[DataFrame, DataFrame], DataFrame]
+):
+    """foreachBatch function computing version N = step(version N-1, micro-batch N)."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = read_version(spark, root, schema, below=int(epoch_id))
+        nxt = step(previous, batch)
+        nxt.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={int(epoch_id)}")
+
+    return write
