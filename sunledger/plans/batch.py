@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 from sunledger.operators import ingest
 from sunledger.operators.compliance import MONTH_KEY, REPORT_COLUMNS, compliance_report
 from sunledger.plans import storage
+from sunledger.plans.workspace import exists
 from sunledger.sources.tables import PERFORMANCE
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to path finished (its _SUCCESS marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
 def check_headers(lines: DataFrame) -> None:

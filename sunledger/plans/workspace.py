@@ -43,3 +43,20 @@ def _join(root: str, leaf: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + leaf
     return os.path.join(root, leaf)
+
+
+def _fs(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(sc._jsc.hadoopConfiguration()), jpath
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when path names an existing folder on the session's file system."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from sunledger.functions import rules
 from sunledger.functions.rules import DEFAULT_POLICY, Policy
 
-ONLINE = F.coalesce(F.col("status") == F.lit("online"), F.lit(False))
+def _online():
+    """True when status is exactly 'online'; a null status is not online."""
+    return F.coalesce(F.col("status") == F.lit("online"), F.lit(False))
 
 
 def monthly_state(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -24,7 +26,7 @@ def monthly_state(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
         F.sum(rules.energy_kwh(F.col("ac_power"), policy)).alias("total_ac_energy_kwh"),
         F.avg("poa_irradiance").alias("avg_irradiance"),
         F.count(F.lit(1)).alias("total_intervals"),
-        F.count_if(ONLINE).alias("online_intervals"),
+        F.count_if(_online()).alias("online_intervals"),
     )
 
 
@@ -69,7 +71,7 @@ def contracted_monthly_state(readings: DataFrame, contracts: DataFrame, policy:
     ).agg(
         F.sum(rules.energy_kwh(F.col("ac_power"), policy)).alias("energy"),
         F.count(F.lit(1)).alias("total"),
-        F.count_if(ONLINE).alias("online"),
+        F.count_if(_online()).alias("online"),
         F.max("uptime_sla_pct").alias("uptime_sla_pct"),
         F.max("min_monthly_kwh").alias("min_monthly_kwh"),
     )
@@ -90,14 +92,14 @@ def hourly_state(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     return readings.groupBy("system_id", F.window("measured_on", "1 hour").alias("w")).agg(
         F.sum(rules.energy_kwh(F.col("ac_power"), policy)).alias("energy_kwh"),
         F.count(F.lit(1)).alias("readings"),
-        F.count_if(ONLINE).alias("online"),
+        F.count_if(_online()).alias("online"),
     )
 
 
 def offline_points(readings: DataFrame) -> DataFrame:
     """Offline readings (status not exactly 'online'), counted per system and timestamp."""
     return (
-        readings.where(~ONLINE)
+        readings.where(~_online())
         .groupBy("system_id", "measured_on")
         .agg(F.count(F.lit(1)).alias("readings"))
     )
