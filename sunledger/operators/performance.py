@@ -82,12 +82,24 @@ def _yields(readings: DataFrame, sites: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def top_energy_systems(readings: DataFrame, sites: DataFrame, k: int = 3, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The k systems with the highest energy per installed kW in each month; ties to the lower id."""
-    y = _yields(readings, sites, policy)
-    w = Window.partitionBy("year", "month").orderBy(F.col("specific_yield").desc(), F.col("system_id").asc())
+def top_energy_systems(readings: DataFrame, sites: DataFrame, k: int = 3, policy: Policy = DEFAULT_POLICY,
+                       buckets: int = 64) -> DataFrame:
+    """The k systems with the highest energy per installed kW in each month; ties to the lower id.
+
+    Exact two-phase top-k: systems of a month are first ranked inside hash
+    buckets of system_id, keeping k per bucket, and the month's final ranking
+    runs over those candidates only.  A month never gathers all its systems in
+    one task, and the global top k is always among the bucket winners.
+    """
+    y = _yields(readings, sites, policy).withColumn(
+        "bucket", F.pmod(F.xxhash64("system_id"), F.lit(buckets))
+    )
+    order = [F.col("specific_yield").desc(), F.col("system_id").asc()]
+    local = Window.partitionBy("year", "month", "bucket").orderBy(*order)
+    candidates = y.withColumn("local_rank", F.row_number().over(local)).where(F.col("local_rank") <= k)
+    final = Window.partitionBy("year", "month").orderBy(*order)
     return (
-        y.withColumn("rank", F.row_number().over(w))
+        candidates.withColumn("rank", F.row_number().over(final))
         .where(F.col("rank") <= k)
         .select("year", "month", F.col("rank").cast("int"), "system_id", "energy_kwh", "specific_yield")
     )
@@ -186,7 +198,7 @@ def expected_energy_model(readings: DataFrame, sites: DataFrame, policy: Policy
     )
 
 
-def outage_episodes(readings: DataFrame, bucket: str = "month") -> DataFrame:
+def outage_episodes(readings: DataFrame, bucket: str = "day") -> DataFrame:
     """Maximal runs of consecutive offline timestamps per system, with the next timestamp after each.
 
     A timestamp is offline when any reading at it is not exactly 'online'.
