@@ -332,7 +332,11 @@ def ingest_telemetry(spark: SparkSession, folder: str, output: str | None = None
     """
     out = output or run_folder(spark, "ingest")
     return batch.ingest_delivery(
-        spark, tables.read_telemetry_lines(spark, folder), _sub(out, "readings"), _sub(out, "quarantine")
+        spark,
+        tables.read_telemetry_lines(spark, folder),
+        _sub(out, "readings"),
+        _sub(out, "quarantine"),
+        _sub(out, "judged"),
     )
 
 
@@ -372,7 +376,7 @@ def performance_refresh_systems(spark: SparkSession, folder: str, work: str | No
     """Stored readings with every system of the raw delivery replaced by its ingested rows."""
     run = work or run_folder(spark, "refresh")
     store = _sub(run, "performance")
-    if not batch._committed(spark, store):
+    if not batch.committed(spark, store):
         _seed_store(spark, folder, store)
     return batch.refresh_performance(spark, tables.read_telemetry_lines(spark, folder), store, _sub(run, "work"))
 
@@ -385,7 +389,7 @@ def compliance_refresh(spark: SparkSession, folder: str, work: str | None = None
     """
     run = work or run_folder(spark, "compliance_refresh")
     store = _sub(run, "performance")
-    if not batch._committed(spark, store):
+    if not batch.committed(spark, store):
         _seed_store(spark, folder, store)
     return batch.refresh_report(
         spark,
@@ -410,14 +414,14 @@ def report_upsert(spark: SparkSession, folder: str, work: str | None = None) ->
     contracts = tables.read_contracts(spark, folder)
     tickets = tables.read_incidents(spark, folder)
     report_path = _sub(run, "report")
-    if not batch._committed(spark, report_path):
+    if not batch.committed(spark, report_path):
         batch.write_bucketed_report(_report(spark, folder), report_path)
     store = _sub(run, "performance")
-    if not batch._committed(spark, store):
+    if not batch.committed(spark, store):
         _seed_store(spark, folder, store)
     lines = tables.read_telemetry_lines(spark, folder)
     refreshed = batch.refresh_performance(spark, lines, store, _sub(run, "work"))
-    touched = spark.read.parquet(_sub(_sub(run, "work"), "batch")).select("system_id").distinct()
+    touched = batch.delivered_systems(spark, _sub(run, "work"))
     recomputed = compliance.compliance_report(
         refreshed.join(touched, "system_id", "left_semi"), sites, contracts, tickets
     )

@@ -8,8 +8,6 @@ by Spark's commit marker and are not redone on restart.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from sunledger.plans.workspace import exists
 from sunledger.sources.tables import PERFORMANCE
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
+def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to path finished (its _SUCCESS marker exists)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
@@ -32,37 +30,55 @@ def check_headers(lines: DataFrame) -> None:
         raise ValueError(f"header lacks measured_on in {bad[0]['file_path']}")
 
 
-def ingest_delivery(spark: SparkSession, lines: DataFrame, readings_root: str, quarantine: str) -> DataFrame:
+def stage_delivery(spark: SparkSession, lines: DataFrame, staging: str, quarantine: str) -> DataFrame:
+    """Parse a delivery once into a staging folder and write its rejects to the quarantine.
+
+    Skipped when a previous run already committed both, so a restarted job
+    does not parse again.  Returns the staged, judged lines.
+    """
+    if not (committed(spark, staging) and committed(spark, quarantine)):
+        check_headers(lines)
+        ingest.judge_delivery(lines).write.mode("overwrite").parquet(staging)
+        ingest.rejects_of(spark.read.parquet(staging)).write.mode("overwrite").parquet(quarantine)
+    return spark.read.parquet(staging)
+
+
+def ingest_delivery(
+    spark: SparkSession, lines: DataFrame, readings_root: str, quarantine: str, staging: str
+) -> DataFrame:
     """Parse a raw delivery, store its readings by system and its rejects in the quarantine.
 
     Only the partitions of systems present in the delivery are replaced.
-    Returns the stored readings of the delivered systems.
+    Returns the stored readings.
     """
-    check_headers(lines)
-    ingest.telemetry_rejects(lines).write.mode("overwrite").parquet(quarantine)
-    parsed = ingest.parse_delivery(lines)
-    storage.write_performance(parsed, readings_root)
+    judged = stage_delivery(spark, lines, staging, quarantine)
+    storage.write_performance(ingest.readings_of(judged), readings_root)
     return storage.load_performance(spark, readings_root).select(*ingest.READING_COLUMNS)
 
 
 def refresh_performance(spark: SparkSession, lines: DataFrame, store: str, work: str) -> DataFrame:
     """Replace the stored readings of every system present in a delivery.
 
-    The delivery is parsed once into a staging folder (skipped when a previous
-    run already committed it), then copied into the store with dynamic
-    partition overwrite.  Other systems' partitions are never rewritten.
+    The delivery is parsed once into a staging folder, then its valid rows
+    are written into the store with dynamic partition overwrite.  Other
+    systems' partitions are never rewritten.
     """
-    staged = os.path.join(work, "batch") if "://" not in work else work.rstrip("/") + "/batch"
-    quarantine = os.path.join(work, "quarantine") if "://" not in work else work.rstrip("/") + "/quarantine"
-    if not (_committed(spark, staged) and _committed(spark, quarantine)):
-        check_headers(lines)
-        ingest.telemetry_rejects(lines).write.mode("overwrite").parquet(quarantine)
-        ingest.parse_delivery(lines).write.mode("overwrite").parquet(staged)
-    batch = spark.read.parquet(staged)
+    judged = stage_delivery(spark, lines, _sub(work, "judged"), _sub(work, "quarantine"))
+    batch = ingest.readings_of(judged)
     storage.write_performance(batch.select(*[f.name for f in PERFORMANCE.fields]), store)
     return storage.load_performance(spark, store).select(*[f.name for f in PERFORMANCE.fields])
 
 
+def delivered_systems(spark: SparkSession, work: str) -> DataFrame:
+    """Systems with at least one valid reading in the staged delivery of a refresh."""
+    judged = spark.read.parquet(_sub(work, "judged"))
+    return ingest.readings_of(judged).select("system_id").distinct()
+
+
+def _sub(root: str, leaf: str) -> str:
+    return root.rstrip("/") + "/" + leaf
+
+
 def refresh_report(
     spark: SparkSession,
     lines: DataFrame,

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SITES = T.StructType(
@@ -127,3 +128,25 @@ def read_readings(spark: SparkSession, folder: str, extra_channels: bool = False
 
 def read_telemetry_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet_table(spark, table_path(folder, "telemetry_lines"), TELEMETRY_LINES)
+
+
+def read_sites_csv(spark: SparkSession, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """The site registry from a CSV export with a header, keeping its eight named columns.
+
+    Columns are matched by name (ignoring case), so extra or reordered columns
+    in the export do not matter; values are cast to the registry schema and
+    timestamps parsed as zone-free local times.
+    """
+    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    present = {c.lower(): c for c in raw.columns}
+    missing = [f.name for f in SITES.fields if f.name.lower() not in present]
+    if missing:
+        raise ValueError(f"registry at {path} lacks columns {missing}")
+    out = []
+    for f in SITES.fields:
+        col = raw[present[f.name.lower()]]
+        if isinstance(f.dataType, T.TimestampNTZType):
+            out.append(F.to_timestamp_ntz(col, F.lit(timestamp_format)).alias(f.name))
+        else:
+            out.append(col.try_cast(f.dataType).alias(f.name))
+    return raw.select(*out)
