@@ -39,7 +39,7 @@ def derive_contracts(sites: DataFrame, uptime_sla: float) -> DataFrame:
 
 def normal_name(name):
     """Trimmed, inner white space collapsed to one space, lower-cased."""
-    return F.lower(F.trim(F.regexp_replace(name, r"\s+", " ")))
+    return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
 
 
 def namesake_groups(sites: DataFrame, max_rounds: int = 64) -> DataFrame:

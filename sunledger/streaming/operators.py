@@ -108,13 +108,33 @@ def offline_points(readings: DataFrame) -> DataFrame:
 SESSION_COLUMNS = ["system_id", "session_start", "session_end", "readings"]
 
 
+def _sessionize(intervals: DataFrame, partition: list[str], gap: int) -> DataFrame:
+    """Merge intervals of each partition whose start is within gap of the latest earlier end."""
+    w = Window.partitionBy(*partition).orderBy("session_start", "session_end")
+    prev_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(
+        prev_end.isNull() | (rules.micros_between(prev_end, F.col("session_start")) > F.lit(gap)), 1
+    ).otherwise(0)
+    numbered = intervals.withColumn("_opens", opens).withColumn(
+        "_sid", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy(*partition, "_sid").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("readings").alias("readings"),
+    ).drop("_sid")
+
+
 def merge_sessions(sessions: DataFrame, points: DataFrame, gap_minutes: int = 60) -> DataFrame:
     """Fold new offline points into existing sessions of their systems.
 
     Points and the touched systems' sessions become intervals; sorted by
     start, an interval opens a new session when it starts more than the gap
-    after the latest end before it.  Sessions of untouched systems pass
-    through unchanged.
+    after the latest end before it.  The merge runs in two levels so no
+    system's points meet in one task: intervals are first merged within
+    (system, day of start), which bounds each window by a day's readings,
+    and the resulting day-level sessions, far fewer than points, are then
+    merged per system.  Sessions of untouched systems pass through unchanged.
     """
     gap = gap_minutes * 60 * 1_000_000
     touched = points.select("system_id").distinct()
@@ -126,18 +146,8 @@ def merge_sessions(sessions: DataFrame, points: DataFrame, gap_minutes: int = 60
     )
     kept = sessions.join(touched, "system_id", "left_anti")
     intervals = sessions.join(touched, "system_id", "left_semi").select(*SESSION_COLUMNS).unionByName(new)
-    w = Window.partitionBy("system_id").orderBy("session_start", "session_end")
-    prev_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = intervals.withColumn(
-        "starts",
-        F.when(
-            prev_end.isNull() | (rules.micros_between(prev_end, F.col("session_start")) > F.lit(gap)), 1
-        ).otherwise(0),
-    )
-    numbered = flagged.withColumn("sid", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = numbered.groupBy("system_id", "sid").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("readings").alias("readings"),
-    )
+    daily = _sessionize(
+        intervals.withColumn("_day", F.to_date("session_start")), ["system_id", "_day"], gap
+    ).drop("_day")
+    merged = _sessionize(daily, ["system_id"], gap)
     return kept.select(*SESSION_COLUMNS).unionByName(merged.select(*SESSION_COLUMNS))
