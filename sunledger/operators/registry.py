@@ -42,7 +42,7 @@ def normal_name(name):
     return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
 
 
-def namesake_groups(sites: DataFrame, max_rounds: int = 64) -> DataFrame:
+def namesake_groups(sites: DataFrame) -> DataFrame:
     """Registry systems that probably denote the same site, as connected components.
 
     Two systems are linked when their normal names are equal, or when both
@@ -50,6 +50,8 @@ def namesake_groups(sites: DataFrame, max_rounds: int = 64) -> DataFrame:
     systems into groups; components are found by propagating the least
     system_id through both groupings until nothing changes.  Each round is two
     aggregates and two joins on the registry, and lineage is cut every round.
+    Labels only decrease, so the loop ends after at most as many rounds as
+    the longest chain of links.
     """
     base = sites.select(
         "system_id",
@@ -61,7 +63,7 @@ def namesake_groups(sites: DataFrame, max_rounds: int = 64) -> DataFrame:
     ).where(F.col("system_id").isNotNull())
     base = cut_lineage(base)
     labels = base.select("system_id", F.col("system_id").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         joined = base.join(labels, "system_id")
         by_name = joined.where(F.col("name_key").isNotNull()).groupBy("name_key").agg(F.min("label").alias("l_name"))
         by_place = joined.where(F.col("place_key").isNotNull()).groupBy("place_key").agg(F.min("label").alias("l_place"))
