@@ -204,38 +204,35 @@ def outage_episodes(readings: DataFrame, bucket: str = "day") -> DataFrame:
     A timestamp is offline when any reading at it is not exactly 'online'.
     Runs are found with the difference of two sequence numbers (position among
     all of the system's timestamps minus position among its offline ones),
-    which is constant along a run.  The sequence numbers are computed without
-    sorting a whole system in one task: each (system, time bucket) is numbered
-    locally and offset by the counts of the system's earlier buckets.
+    which is constant along a run.  The sequence numbers and each timestamp's
+    successor are computed without sorting a whole system in one task: each
+    (system, time bucket) is numbered locally and offset by the counts of the
+    system's earlier buckets.
     """
     per_ts = readings.groupBy("system_id", "measured_on").agg(
         F.max(F.when(F.coalesce(F.col("status") == F.lit("online"), F.lit(False)), 0).otherwise(1)).alias("off")
     )
     numbered = sequence_numbers(per_ts, "system_id", "measured_on", bucket, flag="off")
     offline = numbered.where(F.col("off") == 1)
-    runs = offline.groupBy("system_id", (F.col("pos_all") - F.col("pos_flag")).alias("run")).agg(
+    return offline.groupBy("system_id", (F.col("pos_all") - F.col("pos_flag")).alias("run")).agg(
         F.min("measured_on").alias("episode_start"),
         F.max("measured_on").alias("episode_end"),
         F.count(F.lit(1)).alias("timestamps"),
-        F.max("pos_all").alias("last_pos"),
-    )
-    after = numbered.select("system_id", F.col("pos_all").alias("next_pos"), F.col("measured_on").alias("next_online"))
-    return runs.join(
-        after,
-        (runs["system_id"] == after["system_id"]) & (after["next_pos"] == runs["last_pos"] + 1),
-        "left",
-    ).select(runs["system_id"], "episode_start", "episode_end", "timestamps", "next_online")
+        F.max_by("next_value", "measured_on").alias("next_online"),
+    ).select("system_id", "episode_start", "episode_end", "timestamps", "next_online")
 
 
 def sequence_numbers(df: DataFrame, key: str, order: str, bucket: str, flag: str) -> DataFrame:
-    """Add 1-based positions of rows within key by order: pos_all over all rows and
-    pos_flag over rows whose flag is 1 (meaningful only on those rows).
-
-    order values must be unique within key.  Rows are grouped into time buckets
-    (calendar month or day of order); a window numbers rows inside each
-    (key, bucket) and a running sum over the per-bucket counts, which has one
-    row per bucket, supplies the offset.  A hot key is thus spread over as many
-    tasks as it has buckets.
+    """Add 1-based positions of rows within key by order, and each row's successor.
+
+    pos_all counts all rows, pos_flag the rows whose flag is 1 (meaningful only
+    on those rows), and next_value is the order value of the next row of the
+    same key (null for the last).  order values must be unique within key.
+    Rows are grouped into time buckets (calendar month or day of order); a
+    window numbers rows inside each (key, bucket), and a window over the
+    per-bucket counts, which has one row per bucket, supplies the offsets and
+    the first value of the following bucket.  A hot key is thus spread over as
+    many tasks as it has buckets.
     """
     if bucket == "month":
         b = F.year(order) * 12 + F.month(order)
@@ -245,19 +242,26 @@ def sequence_numbers(df: DataFrame, key: str, order: str, bucket: str, flag: str
         raise ValueError(f"unsupported bucket {bucket!r}; use 'month' or 'day'")
     with_b = df.withColumn("_bucket", b)
     w_local = Window.partitionBy(key, "_bucket").orderBy(order)
-    local = with_b.withColumn("_n_all", F.row_number().over(w_local)).withColumn(
-        "_n_flag", F.sum(F.col(flag)).over(w_local)
+    local = (
+        with_b.withColumn("_n_all", F.row_number().over(w_local))
+        .withColumn("_n_flag", F.sum(F.col(flag)).over(w_local))
+        .withColumn("_next_local", F.lead(order).over(w_local))
+    )
+    counts = with_b.groupBy(key, "_bucket").agg(
+        F.count(F.lit(1)).alias("_c_all"), F.sum(flag).alias("_c_flag"), F.min(order).alias("_first")
     )
-    counts = with_b.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_c_all"), F.sum(flag).alias("_c_flag"))
-    w_run = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    w_buckets = Window.partitionBy(key).orderBy("_bucket")
+    before = w_buckets.rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         key,
         "_bucket",
-        F.coalesce(F.sum("_c_all").over(w_run), F.lit(0)).alias("_o_all"),
-        F.coalesce(F.sum("_c_flag").over(w_run), F.lit(0)).alias("_o_flag"),
+        F.coalesce(F.sum("_c_all").over(before), F.lit(0)).alias("_o_all"),
+        F.coalesce(F.sum("_c_flag").over(before), F.lit(0)).alias("_o_flag"),
+        F.lead("_first").over(w_buckets).alias("_next_bucket_first"),
     )
     return local.join(offsets, [key, "_bucket"], "inner").select(
         *df.columns,
         (F.col("_o_all") + F.col("_n_all")).alias("pos_all"),
         (F.col("_o_flag") + F.col("_n_flag")).alias("pos_flag"),
+        F.coalesce(F.col("_next_local"), F.col("_next_bucket_first")).alias("next_value"),
     )

@@ -37,7 +37,7 @@ def with_uptime(monthly: DataFrame) -> DataFrame:
 def ticket_state(incidents: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per contracted system and creation month: tickets, open tickets and breach rates."""
     terms = contracts.select("system_id", "response_time_hrs", "resolution_time_hrs")
-    rows = incidents.join(F.broadcast(terms), "system_id", "inner").select(
+    rows = incidents.join(terms, "system_id", "inner").select(
         "system_id",
         F.year("created_at").alias("year"),
         F.month("created_at").alias("month"),
@@ -65,7 +65,7 @@ def contracted_monthly_state(readings: DataFrame, contracts: DataFrame, policy:
     keeps the grouping unchanged.
     """
     terms = contracts.select("system_id", "uptime_sla_pct", "min_monthly_kwh")
-    joined = readings.join(F.broadcast(terms), "system_id", "inner")
+    joined = readings.join(terms, "system_id", "inner")
     return joined.groupBy(
         "system_id", F.year("measured_on").alias("year"), F.month("measured_on").alias("month")
     ).agg(
