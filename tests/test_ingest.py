@@ -17,8 +17,9 @@ def lines_frame(spark, files):
     return spark.createDataFrame(rows, "file_path string, line_no int, line string")
 
 
-# Two files of one system with different column orders, depths and channels;
-# b.csv has no error-code column and no system_id column.
+# A made-up delivery for the test, with deliberately broken lines: two files of
+# one system with different column orders, depths and channels; b.csv has no
+# error-code column and no system_id column.
 DELIVERY = {
     "raw/system_id=1/year=2020/month=1/a.csv": "\n".join([
         "measured_on,system_id,ac_power__11,poa_irradiance__12,inverter_error_code__13,AC_POWER__14",
@@ -81,6 +82,7 @@ def test_channel_profile_categories(spark):
 
 
 def test_missing_measured_on_fails(spark):
+    # Made-up file whose header deliberately lacks measured_on.
     bad = {"raw/system_id=2/year=2021/c.csv": "time,ac_power__1\n2021-01-01 00:00:00,5"}
     with pytest.raises(Exception, match="measured_on"):
         ingest.parse_delivery(lines_frame(spark, bad)).collect()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sunledger.functions import rules
 from sunledger.operators import compliance
 
+# Made-up monthly figures covering every band edge and null.
 BAND_CASES = [
     # uptime, sla, energy, response rate, resolution rate, (uptime, energy, overall), score
     (1.0, 0.95, 2000.0, 0.0, 0.0, ("COMPLIANT", "COMPLIANT", "COMPLIANT"), 100),

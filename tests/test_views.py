@@ -15,6 +15,7 @@ REPORT_DDL = ", ".join(
 )
 
 
+# Report and ticket rows below are made up for the tests.
 def report_row(sid, year, month, name="A", energy=100.0, overall="COMPLIANT", score=100, uptime_status=None,
                energy_status=None):
     u = uptime_status or overall
