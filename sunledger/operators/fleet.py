@@ -44,7 +44,7 @@ def status_share(report: DataFrame) -> DataFrame:
     total = F.sum("n").over(Window.partitionBy())
     return joined.orderBy("rank").select(
         "status",
-        F.coalesce(F.bround(F.lit(100.0) * F.col("n") / total, 1), F.lit(0.0)).alias("pct"),
+        F.coalesce(F.bround(F.try_divide(F.lit(100.0) * F.col("n"), total), 1), F.lit(0.0)).alias("pct"),
     )
 
 

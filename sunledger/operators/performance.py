@@ -185,7 +185,7 @@ def expected_energy_model(readings: DataFrame, sites: DataFrame, policy: Policy
         (F.col("dc_capacity_kw") * F.col("avg_irradiance") * F.col("total_intervals") / F.lit(4000.0)).alias("x"),
     )
     beta = train.agg(
-        (F.sum(F.col("x") * F.col("energy_kwh")) / F.sum(F.col("x") * F.col("x"))).alias("beta")
+        F.try_divide(F.sum(F.col("x") * F.col("energy_kwh")), F.sum(F.col("x") * F.col("x"))).alias("beta")
     ).withColumn("one", F.lit(1))
     scored = train.withColumn("one", F.lit(1)).join(F.broadcast(beta), "one", "inner")
     expected = F.col("beta") * F.col("x")

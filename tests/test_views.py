@@ -130,3 +130,14 @@ def test_months_without_tickets_get_zero_metrics(spark):
     assert set(report) == {(2020, 1), (2020, 2)}
     assert (report[(2020, 1)].total_incidents, report[(2020, 1)].response_breach_rate) == (0, 0.0)
     assert (report[(2020, 2)].total_incidents, report[(2020, 2)].open_incidents) == (1, 1)
+
+
+def test_views_of_an_empty_report(spark):
+    report = make_report(spark, [])
+    assert [tuple(r) for r in fleet.status_share(report).collect()] == [
+        ("COMPLIANT", 0.0), ("AT_RISK", 0.0), ("BREACH", 0.0)]
+    snap = fleet.latest_snapshot(report)
+    assert tuple(fleet.fleet_kpis(snap).first()) == (0, None, 0, None)
+    assert [r.systems for r in fleet.fleet_status_counts(snap).collect()] == [0, 0, 0]
+    assert tuple(fleet.period_bounds(report).first()) == (None, None)
+    assert fleet.compliance_trends(report).count() == 0
