@@ -196,3 +196,28 @@ def test_namesake_groups_match_brute_force(spark, data_root):
             "system_id", "system_public_name", "site_location", "dc_capacity_kw").collect()
         got = sorted(tuple(r) for r in jobs.namesake_groups(spark, folder).collect())
         assert got == brute_components([tuple(r) for r in sites])
+
+
+def test_stream_resumes_after_a_stop_without_double_counting(spark, small, tmp_path):
+    import glob
+    import shutil
+
+    split = _split_table(spark, small, "readings", str(tmp_path / "split"), parts=4)
+    files = sorted(glob.glob(os.path.join(split, "readings.parquet", "part-*.parquet")))
+    assert len(files) >= 2
+    live = tmp_path / "live" / "readings.parquet"
+    live.mkdir(parents=True)
+    work = str(tmp_path / "work")
+    half = len(files) // 2
+    for f in files[:half]:
+        shutil.copy(f, live)
+    first = stream_jobs.stream_monthly_performance(spark, str(tmp_path / "live"), work=work)
+    assert first.count() > 0
+    # Restart with nothing new: the state must not change.
+    again = stream_jobs.stream_monthly_performance(spark, str(tmp_path / "live"), work=work)
+    assert multiset(again) == multiset(first)
+    for f in files[half:]:
+        shutil.copy(f, live)
+    final = stream_jobs.stream_monthly_performance(spark, str(tmp_path / "live"), work=work)
+    want = jobs.monthly_performance(spark, small)
+    assert_same_rows(rows_of(final.toPandas()), rows_of(want.toPandas()))
