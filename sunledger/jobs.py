@@ -446,3 +446,17 @@ def system_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 def breach_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Most likely overall status of each system's next month."""
     return models.breach_forecast(_report(spark, folder))
+
+
+def ingest_csv_tree(spark: SparkSession, raw_root: str, output: str) -> DataFrame:
+    """Ingest a raw CSV tree (``system_id=<id>/year=<y>/**/*.csv``) straight from storage.
+
+    Same rules as ``ingest_telemetry``: readings go to ``<output>/readings``
+    partitioned by system, rejects to ``<output>/quarantine``.
+    """
+    from sunledger.sources.raw_csv import read_raw_delivery
+
+    lines = read_raw_delivery(spark, raw_root)
+    return batch.ingest_delivery(
+        spark, lines, _sub(output, "readings"), _sub(output, "quarantine"), _sub(output, "judged")
+    )

@@ -99,3 +99,20 @@ def test_raw_files_on_disk_round_trip(spark, tmp_path):
     assert any("re sent" in p for p in paths)
     parsed = ingest.parse_delivery(lines)
     assert parsed.count() == 5
+
+
+def test_csv_tree_ingest_stores_readings_and_rejects(spark, tmp_path):
+    from sunledger import jobs
+
+    raw = tmp_path / "raw"
+    for rel, text in DELIVERY.items():
+        target = raw / rel
+        os.makedirs(target.parent, exist_ok=True)
+        target.write_text(text + "\n")
+    out = str(tmp_path / "out")
+    stored = jobs.ingest_csv_tree(spark, str(raw), out)
+    assert stored.count() == 5
+    assert stored.select("system_id").distinct().collect()[0][0] == 1
+    rejects = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert sorted(r.reason for r in rejects.collect()) == ["bad_system_id", "bad_timestamp", "bad_timestamp",
+                                                          "field_count"]
