@@ -316,7 +316,6 @@ def namesake_groups(spark: SparkSession, folder: str) -> DataFrame:
     return registry.namesake_groups(tables.read_sites(spark, folder))
 
 
-
 # Raw deliveries, storage and refresh --------------------------------------------------------
 
 

@@ -22,13 +22,25 @@ def with_period(report: DataFrame) -> DataFrame:
     return report.withColumn("period", rules.month_start(F.col("year"), F.col("month")))
 
 
-def status_domain(df: DataFrame) -> DataFrame:
-    """The three statuses with their rank 1..3, as a tiny frame in the session of df."""
-    spark = df.sparkSession
-    return spark.createDataFrame(
-        [(status, rank) for rank, status in enumerate(STATUS_ORDER, start=1)],
-        "status string, rank int",
-    )
+def _status_counts(df: DataFrame, total_name: str | None = None) -> DataFrame:
+    """One row per status in rank order (status, rank, n), from a single aggregate over df.
+
+    All three statuses appear, with 0 when absent.  One partial/final
+    aggregate computes every count, then the row is unpivoted; no join or
+    window is needed, and an empty input still yields three rows.
+    """
+    aggs = [
+        F.count_if(F.coalesce(F.col("overall_status") == F.lit(s), F.lit(False))).alias(s) for s in STATUS_ORDER
+    ]
+    if total_name:
+        aggs.append(F.count(F.lit(1)).alias(total_name))
+    wide = df.agg(*aggs)
+    ids = [total_name] if total_name else []
+    long = wide.unpivot(ids, list(STATUS_ORDER), "status", "n")
+    rank = F.lit(None).cast("int")
+    for i, status in enumerate(STATUS_ORDER, start=1):
+        rank = F.when(F.col("status") == status, F.lit(i)).otherwise(rank)
+    return long.withColumn("rank", rank)
 
 
 def status_share(report: DataFrame) -> DataFrame:
@@ -36,16 +48,9 @@ def status_share(report: DataFrame) -> DataFrame:
 
     Always three rows; a status without rows shows 0.0.
     """
-    counts = report.groupBy(F.col("overall_status").alias("status")).agg(F.count(F.lit(1)).alias("n"))
-    # The domain has three rows, so the total is a window over three rows.
-    joined = status_domain(report).join(counts, "status", "left").withColumn(
-        "n", F.coalesce("n", F.lit(0).cast("long"))
-    )
-    total = F.sum("n").over(Window.partitionBy())
-    return joined.orderBy("rank").select(
-        "status",
-        F.coalesce(F.bround(F.try_divide(F.lit(100.0) * F.col("n"), total), 1), F.lit(0.0)).alias("pct"),
-    )
+    counts = _status_counts(report, total_name="total")
+    pct = F.coalesce(F.bround(F.try_divide(F.lit(100.0) * F.col("n"), F.col("total")), 1), F.lit(0.0))
+    return counts.select("status", pct.alias("pct"))
 
 
 def worst_systems(report: DataFrame, k: int = 5) -> DataFrame:
@@ -89,13 +94,7 @@ def fleet_kpis(snapshot: DataFrame) -> DataFrame:
 
 def fleet_status_counts(snapshot: DataFrame) -> DataFrame:
     """Systems per overall status in a snapshot; all three statuses, ranked 1..3."""
-    counts = snapshot.groupBy(F.col("overall_status").alias("status")).agg(F.count(F.lit(1)).alias("systems"))
-    return (
-        status_domain(snapshot)
-        .join(counts, "status", "left")
-        .select("status", "rank", F.coalesce("systems", F.lit(0).cast("long")).alias("systems"))
-        .orderBy("rank")
-    )
+    return _status_counts(snapshot).select("status", "rank", F.col("n").alias("systems"))
 
 
 def fleet_status_table(snapshot: DataFrame) -> DataFrame:
