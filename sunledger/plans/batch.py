@@ -107,7 +107,7 @@ def write_bucketed_report(report: DataFrame, path: str) -> None:
     """Store a report in system buckets, each bucket's rows ordered by system, year and month."""
     (
         report.withColumn("bucket", report_bucket(F.col("system_id")))
-        .repartition("bucket")
+        .hint("rebalance", "bucket")
         .sortWithinPartitions(*MONTH_KEY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -142,7 +142,7 @@ def upsert_report(
     write_bucketed_report(merged, staging)
     staged = spark.read.parquet(staging)
     (
-        staged.repartition("bucket")
+        staged.hint("rebalance", "bucket")
         .sortWithinPartitions(*MONTH_KEY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

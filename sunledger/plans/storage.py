@@ -20,11 +20,13 @@ from sunledger.operators.compliance import MONTH_KEY
 def write_performance(readings: DataFrame, root: str) -> None:
     """Store readings under root partitioned by system_id, replacing only the systems present.
 
-    Rows are clustered by system and time within each write task so each
-    partition's files are compact and sorted for range filters on time.
+    The rebalance hint lets adaptive execution cut the shuffle into tasks of
+    the advisory size: a system holding a large share of the rows is split
+    over many write tasks, small systems are packed together, and each task
+    writes files sorted by system and time for range filters on time.
     """
     (
-        readings.repartition("system_id", F.year("measured_on"), F.month("measured_on"))
+        readings.hint("rebalance", "system_id")
         .sortWithinPartitions("system_id", "measured_on")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
