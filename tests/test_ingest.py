@@ -88,6 +88,14 @@ def test_missing_measured_on_fails(spark):
         ingest.parse_delivery(lines_frame(spark, bad)).collect()
 
 
+def test_file_without_header_line_fails(spark):
+    # Made-up file whose first line is missing.
+    rows = [("raw/system_id=2/year=2021/d.csv", 2, "2021-01-01 00:00:00,2,5")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    with pytest.raises(Exception, match="no header line"):
+        ingest.telemetry_rejects(lines).collect()
+
+
 def test_raw_files_on_disk_round_trip(spark, tmp_path):
     for rel, text in DELIVERY.items():
         target = tmp_path / rel.replace("year=2020/b.csv", "year=2020/re sent/b.csv")

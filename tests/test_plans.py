@@ -97,3 +97,15 @@ def test_registry_csv_round_trip(spark, folder, tmp_path):
     back = tables.read_sites_csv(spark, path)
     assert back.schema == sites.schema
     assert_same_rows(rows_of(back.toPandas()), rows_of(sites.toPandas()))
+
+
+def test_single_system_read_of_stored_readings_prunes_partitions(spark, data_root, tmp_path):
+    from sunledger.plans import storage
+
+    folder = os.path.join(data_root, "sf0.001")
+    store = str(tmp_path / "store")
+    storage.write_performance(tables.read_readings(spark, folder), store)
+    one = storage.load_performance(spark, store).where("system_id = 4242")
+    text = plan_text(one)
+    assert "PartitionFilters: [isnotnull(system_id" in text and "= 4242)" in text
+    assert one.count() == tables.read_readings(spark, folder).where("system_id = 4242").count()
