@@ -49,10 +49,11 @@ def ingest_delivery(
     """Parse a raw delivery, store its readings by system and its rejects in the quarantine.
 
     Only the partitions of systems present in the delivery are replaced.
-    Returns the stored readings.
+    Further channels are stored as raw text in the map column ``channels``.
+    Returns the stored readings in the typed columns.
     """
     judged = stage_delivery(spark, lines, staging, quarantine)
-    storage.write_performance(ingest.readings_of(judged), readings_root)
+    storage.write_performance(ingest.readings_of(judged, with_channels=True), readings_root)
     return storage.load_performance(spark, readings_root).select(*ingest.READING_COLUMNS)
 
 
