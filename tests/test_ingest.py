@@ -124,3 +124,29 @@ def test_csv_tree_ingest_stores_readings_and_rejects(spark, tmp_path):
     rejects = spark.read.parquet(os.path.join(out, "quarantine"))
     assert sorted(r.reason for r in rejects.collect()) == ["bad_system_id", "bad_timestamp", "bad_timestamp",
                                                           "field_count"]
+
+
+def test_differing_headers_roll_up_to_the_expected_month(spark):
+    from sunledger.operators import compliance
+
+    # Made-up files: a repeated power channel, a NaN power, a blank error code,
+    # and a second file with another order, depth and no error-code column.
+    files = {
+        "system_id=1/year=2020/month=1/a.csv": "\n".join([
+            "measured_on,system_id,ac_power__11,poa_irradiance__12,inverter_error_code__13,ac_power__14",
+            "2020-01-01 00:00:00,1,100,500,0,999",
+            "2020-01-01 00:15:00,1,200,,7,999",
+            "2020-01-01 00:30:00,1,NaN,700,,999",
+        ]),
+        "system_id=1/year=2020/b.csv": "\n".join([
+            "poa_irradiance__21,ac_power__22,system_id,measured_on",
+            "600,60.0,1,2020-01-31 23:45:00",
+        ]),
+    }
+    readings = ingest.parse_delivery(lines_frame(spark, files)).drop("source_file")
+    statuses = [r.status for r in readings.orderBy("measured_on").collect()]
+    assert statuses == ["online", "offline", "offline", "online"]
+    month = compliance.monthly_performance(readings).first()
+    assert (month.year, month.month) == (2020, 1)
+    assert (month.total_ac_energy_kwh, month.avg_irradiance) == (90.0, 600.0)
+    assert (month.total_intervals, month.online_intervals, month.uptime_pct) == (4, 2, 0.5)

@@ -141,3 +141,16 @@ def test_views_of_an_empty_report(spark):
     assert [r.systems for r in fleet.fleet_status_counts(snap).collect()] == [0, 0, 0]
     assert tuple(fleet.period_bounds(report).first()) == (None, None)
     assert fleet.compliance_trends(report).count() == 0
+
+
+def test_durations_ignore_daylight_saving_and_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+        rows = [("T", 1, dt.datetime(2020, 3, 8, 0, 0), dt.datetime(2020, 3, 8, 4, 0), None, "P1", None, "open")]
+        df = spark.createDataFrame(
+            rows, "ticket_id string, system_id long, created_at timestamp_ntz, responded_at timestamp_ntz, "
+                  "resolved_at timestamp_ntz, severity string, category string, status string")
+        assert incidents.incident_durations(df).first().response_hrs == 4.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
