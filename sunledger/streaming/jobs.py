@@ -45,8 +45,10 @@ def stream_monthly_performance(spark: SparkSession, folder: str, work: str | Non
     """Monthly performance maintained from a stream of readings; late readings update their month."""
     run = work or run_folder(spark, "stream_monthly")
     readings = table_stream(spark, folder, "readings", tables.PERFORMANCE)
-    _run(ops.monthly_state(readings), change_log_writer(_sub(run, "out"), ops.with_uptime), _sub(run, "checkpoint"))
-    return latest_rows(spark, _sub(run, "out"), ["system_id", "year", "month"], MONTHLY_COLUMNS)
+    state = ops.monthly_state(readings)
+    _run(state, change_log_writer(_sub(run, "out"), ops.with_uptime), _sub(run, "checkpoint"))
+    schema = ops.with_uptime(state).schema
+    return latest_rows(spark, _sub(run, "out"), ["system_id", "year", "month"], MONTHLY_COLUMNS, schema)
 
 
 TICKET_COLUMNS = [
@@ -60,8 +62,9 @@ def stream_ticket_metrics(spark: SparkSession, folder: str, work: str | None = N
     run = work or run_folder(spark, "stream_tickets")
     incidents = table_stream(spark, folder, "incidents", tables.INCIDENTS)
     contracts = tables.read_contracts(spark, folder)
-    _run(ops.ticket_state(incidents, contracts), change_log_writer(_sub(run, "out")), _sub(run, "checkpoint"))
-    return latest_rows(spark, _sub(run, "out"), ["system_id", "year", "month"], TICKET_COLUMNS)
+    state = ops.ticket_state(incidents, contracts)
+    _run(state, change_log_writer(_sub(run, "out")), _sub(run, "checkpoint"))
+    return latest_rows(spark, _sub(run, "out"), ["system_id", "year", "month"], TICKET_COLUMNS, state.schema)
 
 
 ALERT_COLUMNS = ["system_id", "year", "month", "uptime_status", "energy_status", "overall_status"]
@@ -78,7 +81,8 @@ def stream_breach_alerts(spark: SparkSession, folder: str, work: str | None = No
     contracts = tables.read_contracts(spark, folder)
     state = ops.contracted_monthly_state(readings, contracts)
     _run(state, change_log_writer(_sub(run, "out"), ops.classify_state), _sub(run, "checkpoint"))
-    current = latest_rows(spark, _sub(run, "out"), ["system_id", "year", "month"], ALERT_COLUMNS)
+    schema = ops.classify_state(state).schema
+    current = latest_rows(spark, _sub(run, "out"), ["system_id", "year", "month"], ALERT_COLUMNS, schema)
     return current.where(F.col("overall_status") == "BREACH").select(
         "system_id", "year", "month", "uptime_status", "energy_status"
     )
@@ -92,10 +96,11 @@ def stream_hourly_energy(spark: SparkSession, folder: str, work: str | None = No
     def flatten(df: DataFrame) -> DataFrame:
         return df.select("system_id", F.col("w.start").alias("window_start"), "energy_kwh", "readings", "online")
 
-    _run(ops.hourly_state(readings), change_log_writer(_sub(run, "out"), flatten), _sub(run, "checkpoint"))
+    state = ops.hourly_state(readings)
+    _run(state, change_log_writer(_sub(run, "out"), flatten), _sub(run, "checkpoint"))
     return latest_rows(
         spark, _sub(run, "out"), ["system_id", "window_start"],
-        ["system_id", "window_start", "energy_kwh", "readings", "online"],
+        ["system_id", "window_start", "energy_kwh", "readings", "online"], flatten(state).schema,
     )
 
 

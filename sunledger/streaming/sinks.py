@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def change_log_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -33,12 +34,14 @@ def change_log_writer(path: str, transform: Callable[[DataFrame], DataFrame] | N
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, the row written by the latest epoch; an empty log gives no rows."""
+def latest_rows(
+    spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], schema: T.StructType
+) -> DataFrame:
+    """Per key, the row written by the latest epoch; an empty log gives an empty frame of schema."""
     try:
         log = spark.read.parquet(path)
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], schema).select(*columns)
     values = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col("epoch")).alias("v")
@@ -46,7 +49,9 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], columns: Se
     return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values]).select(*columns)
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], snapshot: str) -> DataFrame:
+def compact(
+    spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], schema: T.StructType, snapshot: str
+) -> DataFrame:
     """Write the current table of a change log as a snapshot and return it."""
-    latest_rows(spark, path, keys, columns).write.mode("overwrite").parquet(snapshot)
+    latest_rows(spark, path, keys, columns, schema).write.mode("overwrite").parquet(snapshot)
     return spark.read.parquet(snapshot)

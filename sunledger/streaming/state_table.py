@@ -1,7 +1,8 @@
 """A table whose every version is derived from the previous one by a micro-batch.
 
-Version N is written under ``v=N`` from version N-1 and micro-batch N, with
-dynamic partition overwrite.  Replaying micro-batch N after a failure reads
+Version N is written under ``v=N`` from version N-1 and micro-batch N.
+Only versions with Spark's commit marker count, so a version cut short by a
+failure is never read.  Replaying micro-batch N after a failure reads
 the same version N-1 and rewrites the same ``v=N``, so the table never
 absorbs a micro-batch twice.  Readers take the highest committed version.
 """
@@ -13,21 +14,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sunledger.plans.workspace import child_folders, exists
+
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    sc = spark.sparkContext
-    path = sc._jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
+    """Committed versions under root: folders v=N holding Spark's commit marker."""
     out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            try:
-                out.append(int(name[2:]))
-            except ValueError:
-                continue
+    for name in child_folders(spark, root):
+        if name.startswith("v=") and name[2:].isdigit() and exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS"):
+            out.append(int(name[2:]))
     return sorted(out)
 
 
