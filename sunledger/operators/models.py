@@ -95,6 +95,9 @@ def system_clusters(readings: DataFrame, sites: DataFrame, k: int = 3, seed: int
 
     profiles = system_profiles(readings, sites, policy)
     feats = ["mean_uptime", "uptime_spread", "mean_yield", "yield_spread"]
+    columns = ["system_id", F.lit(0).alias("cluster"), *feats, "months"]
+    if profiles.limit(1).count() == 0:
+        return profiles.select(*columns)
     assembled = VectorAssembler(inputCols=feats, outputCol="raw").transform(profiles)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
     data = scaled.transform(assembled)
