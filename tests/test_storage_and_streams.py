@@ -221,3 +221,28 @@ def test_stream_resumes_after_a_stop_without_double_counting(spark, small, tmp_p
     final = stream_jobs.stream_monthly_performance(spark, str(tmp_path / "live"), work=work)
     want = jobs.monthly_performance(spark, small)
     assert_same_rows(rows_of(final.toPandas()), rows_of(want.toPandas()))
+
+
+def test_heatmap_wide_is_the_pivot_of_the_cells(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    cells = jobs.risk_heatmap(spark, folder).toPandas()
+    want = cells.pivot(index="system_name", columns="period_label", values="avg_score").sort_index()
+    got = jobs.risk_heatmap_wide(spark, folder).toPandas().set_index("system_name")
+    assert list(got.columns) == sorted(want.columns)
+    assert list(got.index) == list(want.index)
+    for label in want.columns:
+        for name in want.index:
+            a, b = got.loc[name, label], want.loc[name, label]
+            assert (a != a and b != b) or abs(a - b) < 1e-9
+
+
+def test_uptime_quantiles_lie_within_rank_bounds(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    monthly = jobs.monthly_performance(spark, folder).toPandas()
+    for row in jobs.monthly_uptime_quantiles(spark, folder).collect():
+        vals = sorted(monthly[(monthly["year"] == row.year) & (monthly["month"] == row.month)]["uptime_pct"])
+        n = len(vals)
+        assert row.systems == n
+        for q, v in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
+            positions = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-12]
+            assert positions and any(abs(p - q * n) <= 0.01 * n + 1 for p in positions)
