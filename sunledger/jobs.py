@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators import audits, compliance, fleet, incidents, ingest, models, performance, registry, site
 from sunledger.plans import batch, storage
-from sunledger.plans.workspace import run_folder
+from sunledger.plans.workspace import mark_committed, run_folder
 from sunledger.sources import tables
 
 
@@ -369,6 +369,7 @@ def load_performance(spark: SparkSession, folder: str, output: str | None = None
 def _seed_store(spark: SparkSession, folder: str, store: str) -> None:
     """Store the folder's readings, without extra channels, as the performance dataset."""
     storage.write_performance(tables.read_readings(spark, folder), store)
+    mark_committed(spark, store)
 
 
 def performance_refresh_systems(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

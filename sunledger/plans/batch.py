@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from sunledger.operators import ingest
 from sunledger.operators.compliance import MONTH_KEY, REPORT_COLUMNS, compliance_report
 from sunledger.plans import storage
-from sunledger.plans.workspace import exists
+from sunledger.plans.workspace import is_committed, mark_committed
 from sunledger.sources.tables import PERFORMANCE
 
 
 def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to path finished (its _SUCCESS marker exists)."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
+    """True when a write to path finished (Spark's or our own commit marker exists)."""
+    return is_committed(spark, path)
 
 
 def check_headers(lines: DataFrame) -> None:
@@ -115,6 +115,7 @@ def write_bucketed_report(report: DataFrame, path: str) -> None:
         .partitionBy("bucket")
         .parquet(path)
     )
+    mark_committed(report.sparkSession, path)
 
 
 def read_bucketed_report(spark: SparkSession, path: str) -> DataFrame:

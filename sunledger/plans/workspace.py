@@ -68,3 +68,24 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+
+
+MARKER = "_COMMITTED"
+
+
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Leave a commit marker in a folder a job has finished writing.
+
+    Dynamic partition overwrites leave no marker of their own; restartable
+    jobs write this one after such a write completes and test for it (or for
+    Spark's own marker) before redoing the step.
+    """
+    fs, _ = _fs(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/" + MARKER)
+    fs.create(marker, True).close()
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to path finished: Spark's _SUCCESS or our commit marker is there."""
+    root = path.rstrip("/")
+    return exists(spark, root + "/_SUCCESS") or exists(spark, root + "/" + MARKER)

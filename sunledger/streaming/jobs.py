@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sunledger.plans.workspace import run_folder
 from sunledger.sources import tables
 from sunledger.streaming import operators as ops
-from sunledger.streaming.sinks import change_log_writer, latest_rows
+from sunledger.streaming.sinks import KeyedLog, change_log_writer, folding_writer
 from sunledger.streaming.sources import table_stream
-from sunledger.streaming.state_table import read_version, versioned_writer
+
+MONTH_KEY = ["system_id", "year", "month"]
 
 
 def _sub(root: str, leaf: str) -> str:
@@ -35,39 +35,24 @@ def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "update") -> None
     query.awaitTermination()
 
 
-MONTHLY_COLUMNS = [
-    "system_id", "year", "month", "total_ac_energy_kwh", "avg_irradiance",
-    "total_intervals", "online_intervals", "uptime_pct",
-]
-
-
 def stream_monthly_performance(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Monthly performance maintained from a stream of readings; late readings update their month."""
     run = work or run_folder(spark, "stream_monthly")
     readings = table_stream(spark, folder, "readings", tables.PERFORMANCE)
     state = ops.monthly_state(readings)
-    _run(state, change_log_writer(_sub(run, "out"), ops.with_uptime), _sub(run, "checkpoint"))
-    schema = ops.with_uptime(state).schema
-    return latest_rows(spark, _sub(run, "out"), ["system_id", "year", "month"], MONTHLY_COLUMNS, schema)
-
-
-TICKET_COLUMNS = [
-    "system_id", "year", "month", "total_incidents", "open_incidents",
-    "response_breach_rate", "resolution_breach_rate",
-]
+    log = KeyedLog(_sub(run, "out"), MONTH_KEY, ops.with_uptime(state).schema)
+    _run(state, change_log_writer(log, ops.with_uptime), _sub(run, "checkpoint"))
+    return log.current(spark)
 
 
 def stream_ticket_metrics(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Monthly ticket metrics maintained from a stream of tickets joined to static contracts."""
     run = work or run_folder(spark, "stream_tickets")
     incidents = table_stream(spark, folder, "incidents", tables.INCIDENTS)
-    contracts = tables.read_contracts(spark, folder)
-    state = ops.ticket_state(incidents, contracts)
-    _run(state, change_log_writer(_sub(run, "out")), _sub(run, "checkpoint"))
-    return latest_rows(spark, _sub(run, "out"), ["system_id", "year", "month"], TICKET_COLUMNS, state.schema)
-
-
-ALERT_COLUMNS = ["system_id", "year", "month", "uptime_status", "energy_status", "overall_status"]
+    state = ops.ticket_state(incidents, tables.read_contracts(spark, folder))
+    log = KeyedLog(_sub(run, "out"), MONTH_KEY, state.schema)
+    _run(state, change_log_writer(log), _sub(run, "checkpoint"))
+    return log.current(spark)
 
 
 def stream_breach_alerts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -78,55 +63,44 @@ def stream_breach_alerts(spark: SparkSession, folder: str, work: str | None = No
     """
     run = work or run_folder(spark, "stream_alerts")
     readings = table_stream(spark, folder, "readings", tables.PERFORMANCE)
-    contracts = tables.read_contracts(spark, folder)
-    state = ops.contracted_monthly_state(readings, contracts)
-    _run(state, change_log_writer(_sub(run, "out"), ops.classify_state), _sub(run, "checkpoint"))
-    schema = ops.classify_state(state).schema
-    current = latest_rows(spark, _sub(run, "out"), ["system_id", "year", "month"], ALERT_COLUMNS, schema)
-    return current.where(F.col("overall_status") == "BREACH").select(
+    state = ops.contracted_monthly_state(readings, tables.read_contracts(spark, folder))
+    log = KeyedLog(_sub(run, "out"), MONTH_KEY, ops.classify_state(state).schema)
+    _run(state, change_log_writer(log, ops.classify_state), _sub(run, "checkpoint"))
+    return log.current(spark).where(F.col("overall_status") == "BREACH").select(
         "system_id", "year", "month", "uptime_status", "energy_status"
     )
 
 
+def _hourly_rows(df: DataFrame) -> DataFrame:
+    return df.select("system_id", F.col("w.start").alias("window_start"), "energy_kwh", "readings", "online")
+
+
 def stream_hourly_energy(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Hourly energy, readings and online readings per system in tumbling event-time windows."""
     run = work or run_folder(spark, "stream_hourly")
     readings = table_stream(spark, folder, "readings", tables.PERFORMANCE)
-
-    def flatten(df: DataFrame) -> DataFrame:
-        return df.select("system_id", F.col("w.start").alias("window_start"), "energy_kwh", "readings", "online")
-
     state = ops.hourly_state(readings)
-    _run(state, change_log_writer(_sub(run, "out"), flatten), _sub(run, "checkpoint"))
-    return latest_rows(
-        spark, _sub(run, "out"), ["system_id", "window_start"],
-        ["system_id", "window_start", "energy_kwh", "readings", "online"], flatten(state).schema,
-    )
-
-
-SESSION_SCHEMA = T.StructType(
-    [
-        T.StructField("system_id", T.LongType()),
-        T.StructField("session_start", T.TimestampNTZType()),
-        T.StructField("session_end", T.TimestampNTZType()),
-        T.StructField("readings", T.LongType()),
-    ]
-)
+    log = KeyedLog(_sub(run, "out"), ["system_id", "window_start"], _hourly_rows(state).schema)
+    _run(state, change_log_writer(log, _hourly_rows), _sub(run, "checkpoint"))
+    return log.current(spark)
 
 
 def stream_outage_sessions(spark: SparkSession, folder: str, gap_minutes: int = 60, work: str | None = None) -> DataFrame:
     """Outage sessions per system: offline readings closer than the gap form one session.
 
-    Each micro-batch's offline points are folded into the session table of
-    the previous micro-batch, so a late reading that bridges two sessions
-    merges them.
+    Each micro-batch's offline points are folded into the current sessions of
+    the systems they belong to, so a late reading that bridges two sessions
+    merges them; only those systems' sessions are read and rewritten.
     """
     run = work or run_folder(spark, "stream_sessions")
     readings = table_stream(spark, folder, "readings", tables.PERFORMANCE)
-    root = _sub(run, "sessions")
+    log = KeyedLog(_sub(run, "sessions"), ["system_id"], ops.SESSION_SCHEMA)
 
     def step(previous: DataFrame, batch: DataFrame) -> DataFrame:
         return ops.merge_sessions(previous, ops.offline_points(batch), gap_minutes)
 
-    _run(readings, versioned_writer(root, SESSION_SCHEMA, step), _sub(run, "checkpoint"), mode="append")
-    return read_version(spark, root, SESSION_SCHEMA)
+    def touched(batch: DataFrame) -> DataFrame:
+        return ops.offline_points(batch).select("system_id").distinct()
+
+    _run(readings, folding_writer(log, step, touched), _sub(run, "checkpoint"), mode="append")
+    return log.current(spark)

@@ -1,57 +1,128 @@
-"""Idempotent sinks for update-mode streams.
+"""Idempotent keyed sinks for streams: a change log with periodic snapshots.
 
-A keyed change log: every micro-batch's updated rows go to the partition
-``epoch=<batch id>`` of a Parquet dataset, written with dynamic partition
+Every micro-batch writes the complete new rows of the keys it changed to the
+partition ``epoch=<batch id>`` of a Parquet log, with dynamic partition
 overwrite, so a micro-batch replayed after a failure rewrites exactly its own
-partition.  The current table is, per key, the row of the latest epoch.
-Reading it is one aggregate per key; ``compact`` folds the log into a
-snapshot so reads stay proportional to the number of keys.
+partition.  A key may own one row (a monthly aggregate) or many (a system's
+outage sessions); the current rows of a key are those of the latest epoch
+that wrote it.
+
+Every ``compact_every`` epochs the current table is folded into a snapshot
+``v=<epoch>``; readers start from the latest committed snapshot and apply
+only later epochs, so reads stay proportional to the number of keys plus the
+recent log, however long the stream has run.  A snapshot is derived only from
+epochs up to its own, so replaying that epoch rewrites it identically.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sunledger.plans.workspace import child_folders, exists
 
-def change_log_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch function appending a micro-batch's updated rows under epoch=<batch id>."""
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        rows = transform(batch) if transform else batch
+class KeyedLog:
+    """A keyed table kept as an epoch-partitioned change log plus snapshots."""
+
+    def __init__(self, root: str, keys: Sequence[str], schema: T.StructType, compact_every: int = 20):
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+        self.columns = [f.name for f in schema.fields]
+        self.compact_every = compact_every
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/log"
+
+    def _snapshot(self, version: int) -> str:
+        return f"{self.root}/snapshot/v={version}"
+
+    def _snapshots(self, spark: SparkSession) -> list[int]:
+        out = []
+        for name in child_folders(spark, f"{self.root}/snapshot"):
+            if name.startswith("v=") and name[2:].isdigit() and exists(spark, f"{self._snapshot(int(name[2:]))}/_SUCCESS"):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def _log(self, spark: SparkSession) -> DataFrame | None:
+        if not exists(spark, self.log_path):
+            return None
+        with_epoch = T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType())])
+        return spark.read.schema(with_epoch).parquet(self.log_path)
+
+    def current(self, spark: SparkSession, below: int | None = None, snapshots_before: int | None = None) -> DataFrame:
+        """The current rows, as of all epochs (or only those before ``below``).
+
+        ``snapshots_before`` limits the snapshots used, so a snapshot can be
+        rebuilt without reading itself.
+        """
+        limit = snapshots_before if snapshots_before is not None else below
+        snaps = [v for v in self._snapshots(spark) if limit is None or v < limit]
+        parts = []
+        start = -1
+        if snaps:
+            start = snaps[-1]
+            snap = spark.read.schema(self.schema).parquet(self._snapshot(start))
+            parts.append(snap.withColumn("epoch", F.lit(start).cast("long")))
+        log = self._log(spark)
+        if log is not None:
+            recent = log.where(F.col("epoch") > F.lit(start))
+            if below is not None:
+                recent = recent.where(F.col("epoch") < F.lit(below))
+            parts.append(recent.select(*self.columns, F.col("epoch").cast("long")))
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        newest = rows.groupBy(*self.keys).agg(F.max("epoch").alias("epoch"))
+        return rows.join(newest, [*self.keys, "epoch"], "left_semi").select(*self.columns)
+
+    def write(self, rows: DataFrame, epoch_id: int) -> None:
+        """Record the complete new rows of the keys changed by micro-batch ``epoch_id``."""
+        epoch = int(epoch_id)
         (
-            rows.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
+            rows.select(*self.columns)
+            .withColumn("epoch", F.lit(epoch).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("epoch")
-            .parquet(path)
+            .parquet(self.log_path)
         )
+        if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
+            folded = self.current(rows.sparkSession, below=epoch + 1, snapshots_before=epoch)
+            folded.write.mode("overwrite").parquet(self._snapshot(epoch))
+
+
+def change_log_writer(log: KeyedLog, transform: Callable[[DataFrame], DataFrame] | None = None):
+    """foreachBatch function recording each micro-batch's updated rows in a keyed log."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        log.write(transform(batch) if transform else batch, epoch_id)
 
     return write
 
 
-def latest_rows(
-    spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], schema: T.StructType
-) -> DataFrame:
-    """Per key, the row written by the latest epoch; an empty log gives an empty frame of schema."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema).select(*columns)
-    values = [c for c in columns if c not in keys]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("epoch")).alias("v")
-    )
-    return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values]).select(*columns)
-
-
-def compact(
-    spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], schema: T.StructType, snapshot: str
-) -> DataFrame:
-    """Write the current table of a change log as a snapshot and return it."""
-    latest_rows(spark, path, keys, columns, schema).write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot)
+def folding_writer(log: KeyedLog, step: Callable[[DataFrame, DataFrame], DataFrame], touched: Callable[[DataFrame], DataFrame]):
+    """foreachBatch function folding each micro-batch into the current rows of the keys it touches.
+
+    ``touched(batch)`` gives the distinct keys of a micro-batch; ``step(previous,
+    batch)`` returns the complete new rows of those keys from their previous
+    rows.  Only touched keys are read and rewritten.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            keys = touched(batch)
+            previous = log.current(batch.sparkSession, below=int(epoch_id)).join(keys, log.keys, "left_semi")
+            log.write(step(previous, batch), epoch_id)
+        finally:
+            batch.unpersist()
+
+    return write

@@ -246,3 +246,22 @@ def test_uptime_quantiles_lie_within_rank_bounds(spark, data_root):
         for q, v in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
             positions = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-12]
             assert positions and any(abs(p - q * n) <= 0.01 * n + 1 for p in positions)
+
+
+def test_keyed_log_compacts_and_replays_idempotently(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from sunledger.streaming.sinks import KeyedLog
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    log = KeyedLog(str(tmp_path / "log"), ["k"], schema, compact_every=2)
+    assert log.current(spark).count() == 0
+    updates = [[(1, 10), (2, 20)], [(1, 11)], [(3, 30), (3, 31)], [], [(2, 21)], [(1, 12), (3, 32)]]
+    for epoch, rows in enumerate(updates):
+        log.write(spark.createDataFrame(rows, schema), epoch)
+    want = [(1, 12), (2, 21), (3, 32)]
+    assert sorted(map(tuple, log.current(spark).collect())) == want
+    assert sorted(map(tuple, log.current(spark, below=3).collect())) == [(1, 11), (2, 20), (3, 30), (3, 31)]
+    assert (tmp_path / "log" / "snapshot" / "v=4" / "_SUCCESS").exists()
+    log.write(spark.createDataFrame(updates[4], schema), 4)
+    assert sorted(map(tuple, log.current(spark).collect())) == want
