@@ -16,5 +16,8 @@ from sunledger.plans.workspace import checkpoint_root
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise df in the checkpoint folder and return a frame reading it."""
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
