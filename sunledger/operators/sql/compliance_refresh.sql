@@ -1,0 +1,3 @@
+WITH readings AS (@performance_refresh_systems@)
+SELECT * FROM (@compliance_report@)
+ORDER BY system_id, year, month

@@ -1,0 +1,2 @@
+WITH readings AS (@performance_refresh_systems@)
+SELECT * FROM (@compliance_report@)

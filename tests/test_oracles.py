@@ -72,6 +72,8 @@ QUERIES = {
     "load_performance": jobs.load_performance,
     "approx_active_systems": jobs.approx_active_systems,
     "performance_refresh_systems": jobs.performance_refresh_systems,
+    "compliance_refresh": jobs.compliance_refresh,
+    "report_upsert": jobs.report_upsert,
     "stream_outage_sessions": stream_jobs.stream_outage_sessions,
     "stream_hourly_energy": stream_jobs.stream_hourly_energy,
     "stream_breach_alerts": stream_jobs.stream_breach_alerts,
@@ -80,7 +82,7 @@ QUERIES = {
     "degradation_trend": jobs.degradation_trend,
 }
 
-ORDERED = {"compliance_report", "fleet_status_table", "system_directory", "incident_systems",
+ORDERED = {"compliance_report", "compliance_refresh", "fleet_status_table", "system_directory", "incident_systems",
            "incident_board", "site_series", "site_incidents", "status_share", "fleet_status_counts",
            "worst_systems"}
 
