@@ -128,6 +128,11 @@ def location_monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.location_monthly_rollup(_report(spark, folder))
 
 
+def fleet_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-by-month fleet summary: systems, score, compliance, breaches, energy, tickets."""
+    return fleet.fleet_monthly_scorecard(_report(spark, folder))
+
+
 def capacity_class_compliance(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.capacity_class_compliance(_report(spark, folder))
 

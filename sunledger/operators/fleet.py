@@ -250,6 +250,25 @@ def location_monthly_rollup(report: DataFrame) -> DataFrame:
     )
 
 
+def fleet_monthly_scorecard(report: DataFrame) -> DataFrame:
+    """One row per report month: systems, mean score, compliant share, breaches, energy and tickets.
+
+    The month-by-month fleet summary behind the overview trends, from one
+    aggregate over the report.
+    """
+    return report.groupBy("year", "month").agg(
+        rules.month_start(F.col("year"), F.col("month")).alias("period"),
+        F.count_distinct("system_id").alias("systems"),
+        F.avg("fleet_risk_score").alias("mean_score"),
+        F.avg((F.col("overall_status") == COMPLIANT).cast("double")).alias("compliant_share"),
+        F.count_if(F.col("overall_status") == BREACH).alias("breaches"),
+        F.sum("energy_actual_kwh").alias("energy_actual_kwh"),
+        F.sum("energy_expected_kwh").alias("energy_expected_kwh"),
+        F.sum("total_incidents").alias("tickets"),
+        F.sum("open_incidents").alias("open_tickets"),
+    )
+
+
 def capacity_class_compliance(report: DataFrame, threshold_kw: float = 50.0) -> DataFrame:
     """Compliance of large and small systems per year; the threshold matches the contract rule."""
     size_class = (
@@ -278,6 +297,7 @@ __all__ = [
     "capacity_class_compliance",
     "compliance_trends",
     "fleet_kpis",
+    "fleet_monthly_scorecard",
     "fleet_status_counts",
     "fleet_status_table",
     "latest_snapshot",

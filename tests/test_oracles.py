@@ -51,6 +51,7 @@ QUERIES = {
     "score_changes": jobs.score_changes,
     "location_monthly_rollup": jobs.location_monthly_rollup,
     "capacity_class_compliance": jobs.capacity_class_compliance,
+    "fleet_monthly_scorecard": jobs.fleet_monthly_scorecard,
     "fleet_energy_monthly": jobs.fleet_energy_monthly,
     "rolling_uptime_12m": jobs.rolling_uptime_12m,
     "energy_year_over_year": jobs.energy_year_over_year,
