@@ -206,6 +206,11 @@ def open_backlog(spark: SparkSession, folder: str, as_of: dt.datetime | str = "2
     return incidents.open_backlog(tables.read_incidents(spark, folder), as_of)
 
 
+def site_incident_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticketed system: counts, mean durations and contract breach rates."""
+    return incidents.site_incident_summary(tables.read_incidents(spark, folder), tables.read_contracts(spark, folder))
+
+
 def response_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.response_time_quantiles(tables.read_incidents(spark, folder))
 

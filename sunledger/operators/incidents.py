@@ -190,3 +190,34 @@ def response_time_quantiles(incidents: DataFrame, accuracy: int = 10000) -> Data
         .select("severity", "tickets", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                 F.col("q")[2].alias("p99"))
     )
+
+
+def site_incident_summary(incidents: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per system with tickets: counts, mean durations and breach rates against its contract.
+
+    Every ticketed system appears, contracted or not; breach rates are null
+    for systems without a contract.  Means skip tickets without the end time.
+    """
+    terms = contracts.select("system_id", "response_time_hrs", "resolution_time_hrs")
+    rows = incidents.join(terms, "system_id", "left").select(
+        "system_id",
+        F.coalesce(F.col("status") == F.lit("open"), F.lit(False)).alias("is_open"),
+        rules.hours_between(F.col("created_at"), F.col("responded_at")).alias("response_hrs"),
+        rules.hours_between(F.col("created_at"), F.col("resolved_at")).alias("resolution_hrs"),
+        F.when(
+            F.col("response_time_hrs").isNotNull(),
+            rules.exceeds_hours(F.col("created_at"), F.col("responded_at"), F.col("response_time_hrs")).cast("double"),
+        ).alias("rb"),
+        F.when(
+            F.col("resolution_time_hrs").isNotNull(),
+            rules.exceeds_hours(F.col("created_at"), F.col("resolved_at"), F.col("resolution_time_hrs")).cast("double"),
+        ).alias("sb"),
+    )
+    return rows.groupBy("system_id").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if("is_open").alias("open_tickets"),
+        F.avg("response_hrs").alias("avg_response_hrs"),
+        F.avg("resolution_hrs").alias("avg_resolution_hrs"),
+        F.avg("rb").alias("response_breach_rate"),
+        F.avg("sb").alias("resolution_breach_rate"),
+    )

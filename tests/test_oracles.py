@@ -52,6 +52,7 @@ QUERIES = {
     "location_monthly_rollup": jobs.location_monthly_rollup,
     "capacity_class_compliance": jobs.capacity_class_compliance,
     "fleet_monthly_scorecard": jobs.fleet_monthly_scorecard,
+    "site_incident_summary": jobs.site_incident_summary,
     "fleet_energy_monthly": jobs.fleet_energy_monthly,
     "rolling_uptime_12m": jobs.rolling_uptime_12m,
     "energy_year_over_year": jobs.energy_year_over_year,
