@@ -186,7 +186,18 @@ def compliance_report(
     tickets are dropped.  Months without tickets get zero ticket metrics.  The
     result is unordered; ``order_report`` or the report sink order it.
     """
-    months = classify_months(monthly_performance(readings, policy), contracts, policy)
+    return report_from_monthly(monthly_performance(readings, policy), sites, contracts, incidents, policy)
+
+
+def report_from_monthly(
+    monthly: DataFrame,
+    sites: DataFrame,
+    contracts: DataFrame,
+    incidents: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The compliance report from monthly figures already rolled up (by a batch or a stream)."""
+    months = classify_months(monthly, contracts, policy)
     registry = sites.select(
         "system_id", F.col("system_public_name").alias("system_name"), "site_location", "dc_capacity_kw"
     )

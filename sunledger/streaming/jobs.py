@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.operators import compliance
 from sunledger.plans.workspace import run_folder
 from sunledger.sources import tables
 from sunledger.streaming import operators as ops
@@ -71,6 +72,26 @@ def stream_breach_alerts(spark: SparkSession, folder: str, work: str | None = No
     )
 
 
+def stream_compliance_report(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The compliance report with its monthly figures maintained from a stream of readings.
+
+    Monthly energy and counts of contracted systems are kept current by the
+    stream (late readings update their month); reading the result joins the
+    current months to the registry and to ticket metrics and scores them
+    with the batch rules, so it equals the batch report over the same
+    readings.
+    """
+    run = work or run_folder(spark, "stream_report")
+    contracts = tables.read_contracts(spark, folder)
+    readings = table_stream(spark, folder, "readings", tables.PERFORMANCE)
+    state = ops.monthly_state(readings)
+    log = KeyedLog(_sub(run, "months"), MONTH_KEY, ops.with_uptime(state).schema)
+    _run(state, change_log_writer(log, ops.with_uptime), _sub(run, "checkpoint"))
+    return compliance.report_from_monthly(
+        log.current(spark), tables.read_sites(spark, folder), contracts, tables.read_incidents(spark, folder)
+    )
+
+
 def _hourly_rows(df: DataFrame) -> DataFrame:
     return df.select("system_id", F.col("w.start").alias("window_start"), "energy_kwh", "readings", "online")
 

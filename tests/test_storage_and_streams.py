@@ -265,3 +265,13 @@ def test_keyed_log_compacts_and_replays_idempotently(spark, tmp_path):
     assert (tmp_path / "log" / "snapshot" / "v=4" / "_SUCCESS").exists()
     log.write(spark.createDataFrame(updates[4], schema), 4)
     assert sorted(map(tuple, log.current(spark).collect())) == want
+
+
+def test_stream_report_equals_batch_report(spark, small, tmp_path):
+    folder = _split_table(spark, small, "readings", str(tmp_path / "tables"))
+    for name in ("sites", "contracts", "incidents"):
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).write.parquet(
+            os.path.join(folder, f"{name}.parquet"))
+    got = stream_jobs.stream_compliance_report(spark, folder)
+    want = jobs._report(spark, small)
+    assert_same_rows(rows_of(got.toPandas()), rows_of(want.toPandas()))
