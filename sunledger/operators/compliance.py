@@ -19,11 +19,6 @@ from sunledger.functions.rules import DEFAULT_POLICY, Policy
 MONTH_KEY = ["system_id", "year", "month"]
 
 
-def with_month(df: DataFrame, ts: str, year: str = "year", month: str = "month") -> DataFrame:
-    """Add the calendar year and month of a zone-free timestamp column."""
-    return df.withColumn(year, F.year(ts)).withColumn(month, F.month(ts))
-
-
 def monthly_performance(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Energy, mean irradiance, reading counts and uptime per system and calendar month.
 

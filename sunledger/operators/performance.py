@@ -1,8 +1,10 @@
-"""Telemetry analytics on top of monthly performance: rolling windows, trends, rankings, quantiles.
+"""Telemetry analytics: rolling windows, trends, rankings, quantiles, models and outage runs.
 
-Everything here starts from the monthly roll-up (one row per system-month),
-which a partial aggregate produces in one shuffle of small results.  Windows
+Most views start from the monthly roll-up (one row per system-month), which a
+partial aggregate produces in one shuffle of small results; windows
 partitioned by system then run over at most a few hundred months each.
+Views over individual readings (outage runs) number rows inside
+(system, day) buckets instead, so no system is sorted in one task.
 """
 
 from __future__ import annotations
