@@ -133,6 +133,15 @@ def fleet_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.fleet_monthly_scorecard(_report(spark, folder))
 
 
+def contract_renewal_watch(
+    spark: SparkSession, folder: str, as_of: dt.date | str | None = None, horizon_months: int = 12
+) -> DataFrame:
+    """Contracts expiring within the horizon after as_of (default: the last report month), with recent record."""
+    return fleet.contract_renewal_watch(
+        _report(spark, folder), tables.read_contracts(spark, folder), as_of, horizon_months
+    )
+
+
 def capacity_class_compliance(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.capacity_class_compliance(_report(spark, folder))
 

@@ -269,6 +269,54 @@ def fleet_monthly_scorecard(report: DataFrame) -> DataFrame:
     )
 
 
+def contract_renewal_watch(
+    report: DataFrame,
+    contracts: DataFrame,
+    as_of: dt.date | str | None = None,
+    horizon_months: int = 12,
+    lookback_months: int = 12,
+) -> DataFrame:
+    """Contracts expiring within a horizon, with each system's recent compliance and score.
+
+    A contract is listed when its expiry lies in [as_of, as_of + horizon).
+    The recent record is the system's report months in the lookback window
+    ending with as_of's month: months reported, compliant share, breaches and
+    mean score (null when none).  as_of defaults to the report's last month.
+    """
+    dated = with_period(report)
+    at = _as_date(as_of)
+    if at is None:
+        at = dated.agg(F.max("period")).first()[0]
+    if at is None:
+        at = dt.date(1970, 1, 1)
+    start = F.lit(at).cast("timestamp_ntz")
+    end = F.add_months(F.lit(at), horizon_months).cast("timestamp_ntz")
+    expiring = contracts.where((F.col("expiry_date") >= start) & (F.col("expiry_date") < end)).select(
+        "system_id", "contract_id", "expiry_date"
+    )
+    window_start = F.add_months(F.trunc(F.lit(at), "month"), 1 - lookback_months)
+    recent = (
+        dated.where((F.col("period") >= window_start) & (F.col("period") <= F.lit(at)))
+        .groupBy("system_id")
+        .agg(
+            F.count(F.lit(1)).alias("recent_months"),
+            F.avg((F.col("overall_status") == COMPLIANT).cast("double")).alias("compliant_share"),
+            F.count_if(F.col("overall_status") == BREACH).alias("breaches"),
+            F.avg("fleet_risk_score").alias("mean_score"),
+        )
+    )
+    return expiring.join(recent, "system_id", "left").select(
+        "system_id",
+        "contract_id",
+        "expiry_date",
+        F.datediff(F.to_date("expiry_date"), F.lit(at)).alias("days_to_expiry"),
+        F.coalesce("recent_months", F.lit(0).cast("long")).alias("recent_months"),
+        "compliant_share",
+        F.coalesce("breaches", F.lit(0).cast("long")).alias("breaches"),
+        "mean_score",
+    )
+
+
 def capacity_class_compliance(report: DataFrame, threshold_kw: float = 50.0) -> DataFrame:
     """Compliance of large and small systems per year; the threshold matches the contract rule."""
     size_class = (
@@ -296,6 +344,7 @@ __all__ = [
     "breach_streaks",
     "capacity_class_compliance",
     "compliance_trends",
+    "contract_renewal_watch",
     "fleet_kpis",
     "fleet_monthly_scorecard",
     "fleet_status_counts",

@@ -53,6 +53,7 @@ QUERIES = {
     "capacity_class_compliance": jobs.capacity_class_compliance,
     "fleet_monthly_scorecard": jobs.fleet_monthly_scorecard,
     "site_incident_summary": jobs.site_incident_summary,
+    "contract_renewal_watch": jobs.contract_renewal_watch,
     "fleet_energy_monthly": jobs.fleet_energy_monthly,
     "rolling_uptime_12m": jobs.rolling_uptime_12m,
     "energy_year_over_year": jobs.energy_year_over_year,

@@ -154,3 +154,20 @@ def test_durations_ignore_daylight_saving_and_session_zone(spark):
         assert incidents.incident_durations(df).first().response_hrs == 4.0
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_contract_renewal_watch_window_and_record(spark):
+    rows = [report_row(1, 2024, m, overall="BREACH" if m == 6 else "COMPLIANT", score=40 if m == 6 else 100)
+            for m in range(1, 13)]
+    rows += [report_row(1, 2023, 12, overall="BREACH", score=40)]
+    contracts = spark.createDataFrame(
+        [("CONTRACT-1", 1, dt.datetime(2020, 1, 1), dt.datetime(2025, 6, 30), 0.95, 1.0, 8, 48),
+         ("CONTRACT-2", 2, dt.datetime(2020, 1, 1), dt.datetime(2026, 1, 1), 0.95, 1.0, 8, 48),
+         ("CONTRACT-3", 3, dt.datetime(2020, 1, 1), dt.datetime(2024, 11, 30), 0.95, 1.0, 8, 48)],
+        "contract_id string, system_id long, effective_date timestamp_ntz, expiry_date timestamp_ntz, "
+        "uptime_sla_pct double, min_monthly_kwh double, response_time_hrs long, resolution_time_hrs long")
+    out = [tuple(r) for r in fleet.contract_renewal_watch(make_report(spark, rows), contracts).collect()]
+    assert len(out) == 1
+    sid, cid, expiry, days, months, share, breaches, score = out[0]
+    assert (sid, cid, days, months, breaches) == (1, "CONTRACT-1", 211, 12, 1)
+    assert share == 11 / 12 and score == 95.0
