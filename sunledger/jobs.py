@@ -312,6 +312,11 @@ def expected_energy_model(spark: SparkSession, folder: str) -> DataFrame:
     return performance.expected_energy_model(tables.read_readings(spark, folder), tables.read_sites(spark, folder))
 
 
+def site_energy_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each system's seasonal energy forecast for the month after its last reported month."""
+    return performance.site_energy_forecast(tables.read_readings(spark, folder))
+
+
 def outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return performance.outage_episodes(tables.read_readings(spark, folder))
 

@@ -200,6 +200,50 @@ def expected_energy_model(readings: DataFrame, sites: DataFrame, policy: Policy
     )
 
 
+def site_energy_forecast(readings: DataFrame, recent_months: int = 3, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each system's expected energy for the month after its last reported month.
+
+    The seasonal mean is the system's average energy in that calendar month
+    over its history; the level ratio is the mean of actual over seasonal
+    energy across its last ``recent_months`` calendar months with readings
+    (1 when unknown).  forecast = seasonal mean x level ratio; null when the
+    calendar month has no history.  Built from aggregates and joins on the
+    monthly roll-up.
+    """
+    monthly = (
+        monthly_performance(readings, policy)
+        .where(F.col("total_ac_energy_kwh").isNotNull())
+        .select(*MONTH_KEY, F.col("total_ac_energy_kwh").alias("energy"), _month_index().alias("mi"))
+    )
+    seasonal = monthly.groupBy("system_id", "month").agg(
+        F.avg("energy").alias("seasonal_mean_kwh"), F.count(F.lit(1)).alias("history_years")
+    )
+    last = monthly.groupBy("system_id").agg(F.max("mi").alias("last_mi"))
+    recent = (
+        monthly.join(last, "system_id")
+        .where(F.col("mi") > F.col("last_mi") - F.lit(recent_months))
+        .join(seasonal, ["system_id", "month"])
+        .where(F.col("seasonal_mean_kwh") != 0)
+        .groupBy("system_id")
+        .agg(F.avg(F.col("energy") / F.col("seasonal_mean_kwh")).alias("level_ratio"))
+    )
+    nxt = last.select(
+        "system_id",
+        F.floor(F.col("last_mi") / 12).cast("int").alias("year"),
+        (F.col("last_mi") % 12 + 1).cast("int").alias("month"),
+    )
+    out = nxt.join(seasonal, ["system_id", "month"], "left").join(recent, "system_id", "left")
+    return out.select(
+        "system_id",
+        "year",
+        "month",
+        "seasonal_mean_kwh",
+        F.coalesce("history_years", F.lit(0).cast("long")).alias("history_years"),
+        "level_ratio",
+        (F.col("seasonal_mean_kwh") * F.coalesce("level_ratio", F.lit(1.0))).alias("forecast_kwh"),
+    )
+
+
 def outage_episodes(readings: DataFrame, bucket: str = "day") -> DataFrame:
     """Maximal runs of consecutive offline timestamps per system, with the next timestamp after each.
 

@@ -84,3 +84,29 @@ def test_clusters_assign_every_profile_to_its_nearest_centre(spark, folder):
         assert float(np.sum((point - centres[label]) ** 2)) <= float(np.sum((point - centres[nearest]) ** 2)) + 1e-6
     again = jobs.system_clusters(spark, folder, k=3).toPandas()
     assert dict(zip(out["system_id"], out["cluster"])) == dict(zip(again["system_id"], again["cluster"]))
+
+
+def test_site_energy_forecast_matches_pandas(spark, folder):
+    monthly = jobs.monthly_performance(spark, folder).toPandas()
+    monthly = monthly[monthly["total_ac_energy_kwh"].notna()].copy()
+    monthly["mi"] = monthly["year"] * 12 + monthly["month"]
+    want = {}
+    for sid, g in monthly.groupby("system_id"):
+        seasonal = g.groupby("month")["total_ac_energy_kwh"].agg(["mean", "count"])
+        last = g["mi"].max()
+        recent = g[g["mi"] > last - 3]
+        ratios = [r.total_ac_energy_kwh / seasonal.loc[r.month, "mean"] for r in recent.itertuples()
+                  if seasonal.loc[r.month, "mean"] != 0]
+        level = sum(ratios) / len(ratios) if ratios else None
+        year, month = int(last // 12), int(last % 12 + 1)
+        mean = seasonal.loc[month, "mean"] if month in seasonal.index else None
+        years = int(seasonal.loc[month, "count"]) if month in seasonal.index else 0
+        forecast = None if mean is None else mean * (level if level is not None else 1.0)
+        want[sid] = (year, month, mean, years, level, forecast)
+    got = {r.system_id: tuple(r)[1:] for r in jobs.site_energy_forecast(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for sid, w in want.items():
+        g = got[sid]
+        assert g[:2] == w[:2] and g[3] == w[3]
+        for a, b in ((g[2], w[2]), (g[4], w[4]), (g[5], w[5])):
+            assert (a is None and b is None) or a == pytest.approx(b)
