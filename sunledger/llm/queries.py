@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sunledger.llm.packing import pack_documents
+from sunledger.llm.simhash import near_duplicates
 from sunledger.llm.storage import shared_folder
 from sunledger.llm.token_files import read_document_digests, write_token_files
 from sunledger.llm.tokens import vocabulary
@@ -37,3 +38,8 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     target = shared_folder(spark, "token-files")
     corpus = write_token_files(table(spark, folder, "documents"), target, word_vocabulary())
     return read_document_digests(spark, corpus)
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near duplicates it belongs to."""
+    return near_duplicates(table(spark, folder, "documents"), shingle_words=4, distance=4)
