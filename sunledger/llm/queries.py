@@ -11,10 +11,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sunledger.llm.packing import pack_documents
+from sunledger.llm.quality import judge_quality
+from sunledger.llm.sharding import document_size, shard_by_bytes
 from sunledger.llm.simhash import near_duplicates
 from sunledger.llm.storage import shared_folder
 from sunledger.llm.token_files import read_document_digests, write_token_files
 from sunledger.llm.tokens import vocabulary
+from sunledger.llm.url_rules import HostRule, TextRule, judge_urls
+
+HOST_RULES = [
+    HostRule("allow", "org", "/"),
+    HostRule("block", "example.org", "/es/"),
+    HostRule("block", "example.org", "/en/1"),
+    HostRule("allow", "com", "/fr/"),
+    HostRule("block", "com", "/de/"),
+]
+TEXT_RULES = [
+    TextRule("block", "/wp-login.php"),
+    TextRule("block", "/wp-admin/"),
+    TextRule("block", "/cgi-bin/"),
+    TextRule("block", "/cart/*checkout"),
+    TextRule("block", "?phpsessid="),
+    TextRule("block", "&phpsessid="),
+]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +62,23 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near duplicates it belongs to."""
     return near_duplicates(table(spark, folder, "documents"), shingle_words=4, distance=4)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept."""
+    return judge_quality(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict for every page's url."""
+    judged = judge_urls(table(spark, folder, "pages").select("page_id", "url"), HOST_RULES, TEXT_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' places in 24 shards of nearly equal bytes."""
+    placed = shard_by_bytes(table(spark, folder, "documents").select("doc_id", "text"), 24)
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return placed.select("doc_id", document_size().alias("size"), checksum.alias("text_crc32"), F.lit("bytes").alias("law"),
+                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
