@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sunledger.llm.chat import best_paths, format_conversations, read_loss_text, read_turns, threads
 from sunledger.llm.packing import pack_documents
 from sunledger.llm.quality import judge_quality
 from sunledger.llm.sharding import document_size, shard_by_bytes
@@ -82,3 +83,15 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     return placed.select("doc_id", document_size().alias("size"), checksum.alias("text_crc32"), F.lit("bytes").alias("law"),
                          "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format every conversation and tell what can be read back from the result."""
+    chats = format_conversations(best_paths(threads(conversations)))
+    read = chats.select("tree_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
+                        read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("learnt"))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(lines, 256).alias("turns_sha256"), F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
