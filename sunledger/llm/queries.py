@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sunledger.llm.chat import best_paths, format_conversations, read_loss_text, read_turns, threads
+from sunledger.llm.decontamination import benchmark_leaks
+from sunledger.llm.language import declared_language, fit_language_model, identify_languages, markup_text
 from sunledger.llm.packing import pack_documents
 from sunledger.llm.quality import judge_quality
 from sunledger.llm.sharding import document_size, shard_by_bytes
@@ -18,7 +20,7 @@ from sunledger.llm.simhash import near_duplicates
 from sunledger.llm.storage import shared_folder
 from sunledger.llm.token_files import read_document_digests, write_token_files
 from sunledger.llm.tokens import vocabulary
-from sunledger.llm.url_rules import HostRule, TextRule, judge_urls
+from sunledger.llm.url_rules import HostRule, TextRule, address_parts, judge_urls
 
 HOST_RULES = [
     HostRule("allow", "org", "/"),
@@ -95,3 +97,26 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
         F.sha2(lines, 256).alias("turns_sha256"), F.length("learnt").cast("long").alias("loss_chars"),
         F.sha2("learnt", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that contain benchmark items, and which."""
+    return benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and web page; ``kind`` tells which of the two doc_id counts.
+
+    Documents declare their ``lang`` and have their source as host, but no
+    address.  Pages declare a language in their markup.
+    """
+    documents = table(spark, folder, "documents")
+    model = fit_language_model(documents)
+    host = address_parts(F.col("url"))[0]
+    pages = table(spark, folder, "pages").select(
+        F.lit("page").alias("kind"), F.col("page_id").alias("doc_id"), markup_text(F.col("html")).alias("text"),
+        declared_language(F.col("html")).alias("declared"), F.substring_index(host, ".", -1).alias("suffix"), host.alias("host"))
+    texts = documents.select(
+        F.lit("document").alias("kind"), "doc_id", "text", F.col("lang").alias("declared"),
+        F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"))
+    return identify_languages(texts.unionByName(pages), model).select("kind", "doc_id", "lang", "probability", "kept")
