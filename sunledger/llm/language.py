@@ -87,7 +87,8 @@ def identify_languages(texts: DataFrame, model: LanguageModel, *, weight: float
     ``probability`` and ``kept``; columns of these names are replaced.  A text
     goes if no language reaches the probability ``sure``, if it is most likely
     of none that the model knows, or if it has no letters; its lang is then
-    ``und``.  Null evidence is left out of account.  Rows may repeat.
+    ``und``.  A model without languages keeps every text with letters.  Null
+    evidence is left out of account.  Rows may repeat.
     """
     languages = model.languages
     each = range(len(languages))
@@ -141,5 +142,7 @@ def identify_languages(texts: DataFrame, model: LanguageModel, *, weight: float
     probability = 1 / F.aggregate("posterior", F.lit(0.0), lambda total, p: total + F.exp(p - best))
     name = F.get(F.array(*map(F.lit, languages)), F.array_position("posterior", best).cast("int") - 1)
     judged = judged.select("row", "has_letters", name.alias("lang"), probability.alias("probability"))
-    kept = F.col("has_letters") & (F.col("probability") >= sure) & (F.col("lang") != UNKNOWN)
+    kept = F.col("has_letters") & (F.col("probability") >= sure)
+    if len(languages) > 1:
+        kept &= F.col("lang") != UNKNOWN
     return judged.select("row.*", F.when(kept, F.col("lang")).otherwise(UNKNOWN).alias("lang"), "probability", kept.alias("kept"))

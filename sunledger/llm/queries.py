@@ -21,6 +21,7 @@ from sunledger.llm.storage import shared_folder
 from sunledger.llm.token_files import read_document_digests, write_token_files
 from sunledger.llm.tokens import vocabulary
 from sunledger.llm.url_rules import HostRule, TextRule, address_parts, judge_urls
+from sunledger.llm.warc import read_archives, write_archives
 
 HOST_RULES = [
     HostRule("allow", "org", "/"),
@@ -120,3 +121,10 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("document").alias("kind"), "doc_id", "text", F.col("lang").alias("declared"),
         F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"))
     return identify_languages(texts.unionByName(pages), model).select("kind", "doc_id", "lang", "probability", "kept")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and tell what is read back of each."""
+    pages = table(spark, folder, "pages")
+    paths = write_archives(pages, shared_folder(spark, "archives"))
+    return read_archives(spark, paths).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
