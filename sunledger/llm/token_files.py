@@ -53,7 +53,8 @@ class SequenceWriter:
 
     def _flush(self, last: bool = False) -> None:
         ids = np.concatenate(self._waiting) if self._waiting else np.empty(0, self.id_type.to_pandas_dtype())
-        whole = len(ids) if last else len(ids) // self.length * self.length
+        per_batch = self.length * SEQUENCES_PER_BATCH  # all batches but the last are of one size
+        whole = len(ids) if last else len(ids) // per_batch * per_batch
         rows, mask = ids[:whole], np.ones(whole, bool)
         if padding := -whole % self.length:
             rows, mask = np.pad(rows, (0, padding)), np.pad(mask, (0, padding))
@@ -79,27 +80,27 @@ class SequenceReader:
         self._file = pa.ipc.open_file(files.open_input_file(at))
         self._index = pa.ipc.open_file(files.open_input_file(at + ".documents"))
         self.length = self._file.schema.field("ids").type.list_size
-        sizes = [SEQUENCES_PER_BATCH] * self._file.num_record_batches
-        self._batch: tuple[int, pa.RecordBatch] | None = None
-        self._tokens_per_batch = self.length * SEQUENCES_PER_BATCH
-        self.num_batches = len(sizes)
+        self._held = (-1, *(np.empty(0),) * 2)
 
-    def _column(self, batch: int, name: str) -> pa.Array:
-        if self._batch is None or self._batch[0] != batch:
-            self._batch = batch, self._file.get_batch(batch)
-        return self._batch[1].column(name)
+    def _batch(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of batch i, a view of the file's bytes, and their mask."""
+        if self._held[0] != i:
+            ids, mask = (c.values for c in self._file.get_batch(i).columns)
+            self._held = i, ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
+        return self._held[1:]
 
     def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of sequence i, a view of the file's bytes, and its mask."""
+        """The ids of sequence i, and its mask, which is false where it is padded."""
         batch, row = divmod(i, SEQUENCES_PER_BATCH)
-        ids, mask = self._column(batch, "ids")[row].values, self._column(batch, "mask")[row].values
-        return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
+        at = slice(row * self.length, (row + 1) * self.length)
+        ids, mask = self._batch(batch)
+        return ids[at], mask[at]
 
     def span(self, start: int, length: int):
         """The ids from start on, as views of one batch after another."""
         while length > 0:
-            batch, at = divmod(start, self._tokens_per_batch)
-            ids = self._column(batch, "ids").flatten().slice(at, length).to_numpy()
+            batch, at = divmod(start, self.length * SEQUENCES_PER_BATCH)
+            ids = self._batch(batch)[0][at: at + length]
             yield ids
             start, length = start + len(ids), length - len(ids)
 
