@@ -445,7 +445,7 @@ def report_upsert(spark: SparkSession, folder: str, work: str | None = None) ->
         _seed_store(spark, folder, store)
     lines = tables.read_telemetry_lines(spark, folder)
     refreshed = batch.refresh_performance(spark, lines, store, _sub(run, "work"))
-    touched = batch.delivered_systems(spark, _sub(run, "work"))
+    touched = batch.delivered_systems(spark, lines, _sub(run, "work"))
     recomputed = compliance.compliance_report(
         refreshed.join(touched, "system_id", "left_semi"), sites, contracts, tickets
     )

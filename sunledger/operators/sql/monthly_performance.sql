@@ -1,11 +1,6 @@
-SELECT
-    system_id,
-    CAST(year(measured_on) AS INTEGER) AS year,
-    CAST(month(measured_on) AS INTEGER) AS month,
-    sum(ac_power / 4.0) AS total_ac_energy_kwh,
-    avg(poa_irradiance) AS avg_irradiance,
-    CAST(count(*) AS BIGINT) AS total_intervals,
-    CAST(count(*) FILTER (WHERE status = 'online') AS BIGINT) AS online_intervals,
-    count(*) FILTER (WHERE status = 'online') / count(*)::DOUBLE AS uptime_pct
+SELECT system_id, year(measured_on) AS year, month(measured_on) AS month,
+    sum(ac_power / 4) AS total_ac_energy_kwh, avg(poa_irradiance) AS avg_irradiance,
+    count(*) AS total_intervals, count_if(status = 'online') AS online_intervals,
+    count_if(status = 'online') / count(*) AS uptime_pct
 FROM readings
-GROUP BY 1, 2, 3
+GROUP BY ALL

@@ -1,10 +1,11 @@
-SELECT
-    i.system_id,
-    CAST(year(i.created_at) AS INTEGER) AS year,
-    CAST(month(i.created_at) AS INTEGER) AS month,
-    CAST(count(*) AS BIGINT) AS total_incidents,
-    CAST(count(*) FILTER (WHERE i.status = 'open') AS BIGINT) AS open_incidents,
-    avg(CASE WHEN epoch_us(i.responded_at) - epoch_us(i.created_at) > c.response_time_hrs * 3600000000 THEN 1.0 ELSE 0.0 END)::DOUBLE AS response_breach_rate,
-    avg(CASE WHEN epoch_us(i.resolved_at) - epoch_us(i.created_at) > c.resolution_time_hrs * 3600000000 THEN 1.0 ELSE 0.0 END)::DOUBLE AS resolution_breach_rate
-FROM incidents i JOIN contracts c ON i.system_id = c.system_id
-GROUP BY 1, 2, 3
+WITH late AS (
+    SELECT system_id, created_at, status,
+        coalesce(responded_at > created_at + to_hours(response_time_hrs), false) AS response,
+        coalesce(resolved_at > created_at + to_hours(resolution_time_hrs), false) AS resolution
+    FROM contracts JOIN incidents USING (system_id)
+)
+SELECT system_id, year(created_at) AS year, month(created_at) AS month,
+    count(*) AS total_incidents, count_if(status = 'open') AS open_incidents,
+    avg(response::int) AS response_breach_rate, avg(resolution::int) AS resolution_breach_rate
+FROM late
+GROUP BY ALL

@@ -30,9 +30,17 @@ def check_headers(lines: DataFrame) -> None:
         raise ValueError(f"header lacks measured_on in {bad[0]['file_path']}")
 
 
+def delivery_name(lines: DataFrame) -> str:
+    """A name that stands for the delivery's content, equal for equal lines in any order."""
+    digest = F.xxhash64("file_path", "line_no", "line").cast("decimal(38,0)")
+    n_lines, total = lines.agg(F.count("*"), F.sum(digest)).first()
+    return f"{n_lines}-{int(total or 0) % (1 << 64):016x}"
+
+
 def stage_delivery(spark: SparkSession, lines: DataFrame, staging: str, quarantine: str) -> DataFrame:
     """Parse a delivery once into a staging folder and write its rejects to the quarantine.
 
+    Both folders belong to this delivery alone (see ``delivery_name``).
     Skipped when a previous run already committed both, so a restarted job
     does not parse again.  Returns the staged, judged lines.
     """
@@ -48,11 +56,13 @@ def ingest_delivery(
 ) -> DataFrame:
     """Parse a raw delivery, store its readings by system and its rejects in the quarantine.
 
-    Only the partitions of systems present in the delivery are replaced.
+    Only the partitions of systems present in the delivery are replaced.  The
+    quarantine keeps the rejects of every delivery, partitioned by ``delivery``.
     Further channels are stored as raw text in the map column ``channels``.
     Returns the stored readings in the typed columns.
     """
-    judged = stage_delivery(spark, lines, staging, quarantine)
+    name = delivery_name(lines)
+    judged = stage_delivery(spark, lines, _sub(staging, name), _sub(quarantine, f"delivery={name}"))
     storage.write_performance(ingest.readings_of(judged, with_channels=True), readings_root)
     return storage.load_performance(spark, readings_root).select(*ingest.READING_COLUMNS)
 
@@ -62,17 +72,19 @@ def refresh_performance(spark: SparkSession, lines: DataFrame, store: str, work:
 
     The delivery is parsed once into a staging folder, then its valid rows
     are written into the store with dynamic partition overwrite.  Other
-    systems' partitions are never rewritten.
+    systems' partitions are never rewritten.  ``work`` keeps what was staged
+    of each delivery, so one folder serves any number of them.
     """
+    work = _sub(work, delivery_name(lines))
     judged = stage_delivery(spark, lines, _sub(work, "judged"), _sub(work, "quarantine"))
     batch = ingest.readings_of(judged)
     storage.write_performance(batch.select(*[f.name for f in PERFORMANCE.fields]), store)
     return storage.load_performance(spark, store).select(*[f.name for f in PERFORMANCE.fields])
 
 
-def delivered_systems(spark: SparkSession, work: str) -> DataFrame:
-    """Systems with at least one valid reading in the staged delivery of a refresh."""
-    judged = spark.read.parquet(_sub(work, "judged"))
+def delivered_systems(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
+    """Systems with at least one valid reading in a delivery that a refresh has staged in ``work``."""
+    judged = spark.read.parquet(_sub(_sub(work, delivery_name(lines)), "judged"))
     return ingest.readings_of(judged).select("system_id").distinct()
 
 
@@ -106,20 +118,24 @@ def report_bucket(system_id) -> F.Column:
 
 def write_bucketed_report(report: DataFrame, path: str) -> None:
     """Store a report in system buckets, each bucket's rows ordered by system, year and month."""
+    _write_buckets(report.withColumn("bucket", report_bucket(F.col("system_id"))), path)
+    mark_committed(report.sparkSession, path)
+
+
+def _write_buckets(rows: DataFrame, path: str) -> None:
     (
-        report.withColumn("bucket", report_bucket(F.col("system_id")))
-        .hint("rebalance", "bucket")
+        rows.hint("rebalance", "bucket")
         .sortWithinPartitions(*MONTH_KEY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(path)
     )
-    mark_committed(report.sparkSession, path)
 
 
 def read_bucketed_report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+    """The stored report without the rows that only hold a bucket's place."""
+    return spark.read.parquet(path).filter("system_id is not null").select(*REPORT_COLUMNS)
 
 
 def upsert_report(
@@ -132,23 +148,18 @@ def upsert_report(
     which updates changed keys, inserts new keys and deletes keys that no
     longer occur.  The merged buckets are staged first, then swapped in with
     dynamic partition overwrite; buckets without touched systems are not
-    rewritten.  Repeating the merge yields the same table.
+    rewritten.  Each rewritten bucket gets a row without system_id, so that
+    one left without report rows replaces its old content too.  Repeating the
+    merge yields the same table.
     """
     touched_ids = touched.select("system_id").distinct()
     touched_buckets = touched_ids.select(report_bucket(F.col("system_id")).alias("bucket")).distinct()
     current = spark.read.parquet(report_path)
-    in_touched_buckets = current.join(touched_buckets, "bucket", "left_semi")
+    in_touched_buckets = current.filter("system_id is not null").join(touched_buckets, "bucket", "left_semi")
     kept = in_touched_buckets.join(touched_ids, "system_id", "left_anti").select(*REPORT_COLUMNS)
     fresh = recomputed.join(touched_ids, "system_id", "left_semi").select(*REPORT_COLUMNS)
-    merged = kept.unionByName(fresh)
-    write_bucketed_report(merged, staging)
-    staged = spark.read.parquet(staging)
-    (
-        staged.hint("rebalance", "bucket")
-        .sortWithinPartitions(*MONTH_KEY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(report_path)
-    )
+    merged = kept.unionByName(fresh).withColumn("bucket", report_bucket(F.col("system_id")))
+    merged = merged.unionByName(touched_buckets, allowMissingColumns=True)
+    _write_buckets(merged, staging)
+    _write_buckets(spark.read.schema(merged.schema).parquet(staging), report_path)
     return read_bucketed_report(spark, report_path)

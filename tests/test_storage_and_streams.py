@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sunledger import jobs
 from sunledger.operators import compliance
+from sunledger.plans import batch
 from sunledger.sources import tables
 from sunledger.streaming import jobs as stream_jobs
 
@@ -275,3 +276,36 @@ def test_stream_report_equals_batch_report(spark, small, tmp_path):
     got = stream_jobs.stream_compliance_report(spark, folder)
     want = jobs._report(spark, small)
     assert_same_rows(rows_of(got.toPandas()), rows_of(want.toPandas()))
+
+
+def _lines(spark, system_id, *times):
+    """A made-up delivery of one file for one system."""
+    text = ["measured_on,system_id,ac_power__1", *(f"{t},{system_id},4.0" for t in times)]
+    rows = [(f"raw/system_id={system_id}/year=2020/a.csv", i, line) for i, line in enumerate(text, 1)]
+    return spark.createDataFrame(rows, "file_path string, line_no int, line string")
+
+
+def test_every_delivery_to_one_store_is_taken_in(spark, tmp_path):
+    places = [str(tmp_path / leaf) for leaf in ("readings", "quarantine", "judged")]
+    first = _lines(spark, 1, "2020-01-01 00:00:00", "no time")
+    second = _lines(spark, 2, "2020-01-01 00:00:00", "2020-01-02 00:00:00", "never")
+    for lines in (first, second, first, second):
+        stored = batch.ingest_delivery(spark, lines, *places)
+    assert sorted(r.system_id for r in stored.collect()) == [1, 2, 2]
+    assert spark.read.parquet(places[1]).count() == 2
+    store, work = str(tmp_path / "store"), str(tmp_path / "work")
+    batch.refresh_performance(spark, first, store, work)
+    assert batch.refresh_performance(spark, second, store, work).count() == 3
+    assert [r.system_id for r in batch.delivered_systems(spark, second, work).collect()] == [2]
+
+
+def test_merge_deletes_systems_without_recomputed_rows(spark, small, tmp_path):
+    report = jobs.compliance_report(spark, small).cache()
+    path, gone = str(tmp_path / "report"), report.select("system_id").limit(1)
+    batch.write_bucketed_report(report, path)
+    merged = batch.upsert_report(spark, path, report.limit(0), gone, str(tmp_path / "a"))
+    left = report.join(gone, "system_id", "left_anti")
+    assert 0 < left.count() < report.count()
+    assert multiset(merged) == multiset(left)
+    unchanged = batch.upsert_report(spark, path, report.limit(0), gone.limit(0), str(tmp_path / "b"))
+    assert multiset(unchanged) == multiset(left)
