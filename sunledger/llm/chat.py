@@ -50,9 +50,11 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         steps.append(jumps.filter("up is not null").select(*key, "up"))
         further = jumps.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
                                F.col("total").alias("more"), F.col("depth").alias("deeper"))
-        jumps = stored(jumps.join(further, ["tree_id", "up"], "left").select(
-            *key, F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("deeper", F.lit(0))).alias("depth")), "reply-jumps")
+        # Messages that have reached their root take no part any more.
+        jumped = jumps.filter("up is not null").join(further, ["tree_id", "up"]).select(
+            *key, F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("depth") + F.col("deeper")).alias("depth"))
+        jumps = stored(jumps.filter("up is null").unionByName(jumped), "reply-jumps")
 
     leaves = jumps.filter("up is null").join(
         nodes.select("tree_id", F.col("parent_id").alias("message_id")).distinct(), key, "left_anti")
