@@ -75,19 +75,20 @@ class ItemIndex:
     def leaks(self, text: str) -> dict[int, int]:
         """The items within their edit budget of a part of the text, and their distances."""
         found: dict[int, int] = {}
-        measured: dict[int, int] = {}
+        measured: dict[int, range] = {}
         for end, (length, uses) in self._pieces.iter(text):
             for item, at in uses:
                 start = end + 1 - length - at
-                if found.get(item.item_id) == 0 or start <= measured.get(item.item_id, -len(text) - 1):
+                if found.get(item.item_id) == 0 or start in measured.get(item.item_id, ()):
                     continue
                 if text.startswith(item.text, max(0, start)):
                     found[item.item_id] = 0
                     continue
                 # Starts up to twice the budget further on lie in the same stretch.
-                reach = start + 2 * item.budget
-                distance = least_edits(item.text, text[max(0, start - item.budget): reach + len(item.text) + item.budget])
-                measured[item.item_id] = reach
+                starts = range(start, start + 2 * item.budget + 1)
+                stretch = text[max(0, start - item.budget): starts[-1] + len(item.text) + item.budget]
+                distance = least_edits(item.text, stretch)
+                measured[item.item_id] = starts
                 if distance <= item.budget:
                     found[item.item_id] = min(distance, found.get(item.item_id, distance))
         return found

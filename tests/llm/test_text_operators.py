@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sunledger.llm import token_files
-from sunledger.llm.decontamination import benchmark_leaks, least_edits
+from sunledger.llm.decontamination import Item, ItemIndex, benchmark_leaks, least_edits
 from sunledger.llm.language import fit_language_model, identify_languages
 from sunledger.llm.packing import SumOfSquaresPacker, Piece, pack_documents
 from sunledger.llm.quality import judge_quality
@@ -176,6 +176,19 @@ def test_quality_counts_and_hosts(spark):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+def test_item_index_finds_what_measuring_everywhere_finds():
+    rng = random.Random(5)
+    for letters in ["ab", "abc"] * 1500:  # few letters, so that pieces repeat
+        text = "".join(rng.choices(letters, k=rng.randint(20, 60)))
+        start = rng.randint(0, len(text) - 15)
+        item = list(text[start:start + 15])
+        for _ in range(3):
+            item[rng.randrange(15)] = rng.choice(letters + "x")
+        budget = rng.randint(1, 3)
+        distance = least_edits("".join(item), text)
+        assert ItemIndex((Item(1, "".join(item), budget),)).leaks(text) == ({1: distance} if distance <= budget else {})
+
+
 def test_least_edits_and_leaks(spark):
     rng = random.Random(5)
     for _ in range(500):
