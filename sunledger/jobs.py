@@ -15,10 +15,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators import audits, compliance, fleet, incidents, ingest, models, performance, registry, site
-from sunledger.plans import batch, storage
+from sunledger.operators import (
+    audits, compliance, fleet, incidents, ingest, models, outages, performance, registry, site, verdicts,
+)
+from sunledger.plans import batch, dashboard, storage
 from sunledger.plans.workspace import mark_committed, run_folder
 from sunledger.sources import tables
+from sunledger.sources.raw_csv import read_raw_delivery
 
 
 def _report(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,6 +455,82 @@ def report_upsert(spark: SparkSession, folder: str, work: str | None = None) ->
     return batch.upsert_report(spark, report_path, recomputed, touched, run_folder(spark, "report_staging"))
 
 
+def report_restatements(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Report months whose verdict the raw delivery would change, add or remove.
+
+    Only the delivered systems are compared, and nothing stored is touched.
+    """
+    run = work or run_folder(spark, "restatements")
+    judged = batch.stage_delivery(
+        spark, tables.read_telemetry_lines(spark, folder), _sub(run, "judged"), _sub(run, "quarantine")
+    )
+    delivered = ingest.readings_of(judged)
+    replaced = tables.read_readings(spark, folder).join(delivered.select("system_id").distinct(), "system_id", "left_semi")
+    others = [read(spark, folder) for read in (tables.read_sites, tables.read_contracts, tables.read_incidents)]
+    return verdicts.report_restatements(
+        compliance.compliance_report(replaced, *others), compliance.compliance_report(delivered, *others)
+    )
+
+
+def report_from_raw(
+    spark: SparkSession, folder: str, registry_csv: str, raw_root: str | None = None, output: str | None = None
+) -> DataFrame:
+    """From a raw delivery and the registry's CSV export to the written compliance report, in one run.
+
+    The delivery is the CSV tree under raw_root or else the folder's table of
+    raw lines; contracts and tickets come from the folder.  output receives
+    ``readings`` by system, ``quarantine`` with the rejected lines, and
+    ``report``; by default a fresh folder.
+    """
+    out = output or run_folder(spark, "report_from_raw")
+    lines = read_raw_delivery(spark, raw_root) if raw_root else tables.read_telemetry_lines(spark, folder)
+    readings = batch.ingest_delivery(spark, lines, _sub(out, "readings"), _sub(out, "quarantine"), _sub(out, "judged"))
+    report = compliance.compliance_report(
+        readings,
+        tables.read_sites_csv(spark, registry_csv),
+        tables.read_contracts(spark, folder),
+        tables.read_incidents(spark, folder),
+    )
+    storage.write_report(report, _sub(out, "report"))
+    return storage.read_report(spark, _sub(out, "report"))
+
+
+def dashboard_publish(spark: SparkSession, folder: str, report: str | None = None, output: str | None = None) -> DataFrame:
+    """Publish the dashboard's data sets under output and return their row counts and control totals.
+
+    report is the path of a written report; without one it is built first.
+    """
+    out = output or run_folder(spark, "dashboard")
+    if report is None:
+        report = _sub(out, "compliance_report")
+        storage.write_report(_report(spark, folder), report)
+    return dashboard.publish(spark.read.parquet(report), tables.read_incidents(spark, folder), out)
+
+
+# Outages, credits and doubtful verdicts -----------------------------------------------------
+
+
+def outage_energy_loss(spark: SparkSession, folder: str) -> DataFrame:
+    return outages.outage_energy_loss(tables.read_readings(spark, folder))
+
+
+def outage_ticket_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return outages.outage_ticket_coverage(tables.read_readings(spark, folder), tables.read_incidents(spark, folder))
+
+
+def interval_corrected_energy(spark: SparkSession, folder: str) -> DataFrame:
+    return verdicts.interval_corrected_energy(tables.read_readings(spark, folder), tables.read_contracts(spark, folder))
+
+
+def sla_credit_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return verdicts.sla_credit_estimate(
+        _report(spark, folder),
+        tables.read_contracts(spark, folder),
+        tables.read_incidents(spark, folder),
+        tables.read_credit_terms(spark, folder),
+    )
+
+
 # Learned views ------------------------------------------------------------------------------
 
 
@@ -478,8 +557,6 @@ def ingest_csv_tree(spark: SparkSession, raw_root: str, output: str) -> DataFram
     Same rules as ``ingest_telemetry``: readings go to ``<output>/readings``
     partitioned by system, rejects to ``<output>/quarantine``.
     """
-    from sunledger.sources.raw_csv import read_raw_delivery
-
     lines = read_raw_delivery(spark, raw_root)
     return batch.ingest_delivery(
         spark, lines, _sub(output, "readings"), _sub(output, "quarantine"), _sub(output, "judged")

@@ -193,12 +193,15 @@ def report_from_monthly(
 ) -> DataFrame:
     """The compliance report from monthly figures already rolled up (by a batch or a stream)."""
     months = classify_months(monthly, contracts, policy)
+    return scored_report(months.join(ticket_metrics(incidents, contracts), MONTH_KEY, "left"), sites, policy)
+
+
+def scored_report(months: DataFrame, sites: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The compliance report from classified months that carry their ticket metrics, null for none."""
     registry = sites.select(
         "system_id", F.col("system_public_name").alias("system_name"), "site_location", "dc_capacity_kw"
     )
-    tickets = ticket_metrics(incidents, contracts)
-    enriched = months.join(registry, "system_id", "inner").join(tickets, MONTH_KEY, "left")
-    filled = enriched.select(
+    filled = months.join(registry, "system_id", "inner").select(
         *[c for c in REPORT_COLUMNS if c not in (
             "total_incidents", "open_incidents", "response_breach_rate", "resolution_breach_rate",
             "fleet_risk_score")],

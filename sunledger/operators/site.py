@@ -75,11 +75,16 @@ def site_series(report: DataFrame, system_id: int | None = None) -> DataFrame:
     Uptime and SLA are shown as percentages.  Without an id the system with the
     most report months is shown.
     """
-    rows = with_period(_chosen(report, system_id, None))
-    return rows.select(
+    return all_site_series(_chosen(report, system_id, None)).drop("system_id").orderBy("period")
+
+
+def all_site_series(report: DataFrame) -> DataFrame:
+    """The monthly series of every system, unordered."""
+    return with_period(report).select(
+        "system_id",
         "period",
         (F.col("uptime_pct") * F.lit(100.0)).alias("uptime_pct_100"),
         (F.col("uptime_sla_pct") * F.lit(100.0)).alias("sla_pct_100"),
         "energy_actual_kwh",
         "energy_expected_kwh",
-    ).orderBy("period")
+    )

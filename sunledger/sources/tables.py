@@ -72,12 +72,23 @@ TELEMETRY_LINES = T.StructType(
     ]
 )
 
+CREDIT_TERMS = T.StructType(
+    [
+        T.StructField("system_id", T.LongType()),
+        T.StructField("monthly_fee", T.DoubleType()),
+        T.StructField("uptime_breach_pct", T.DoubleType()),
+        T.StructField("energy_breach_pct", T.DoubleType()),
+        T.StructField("ticket_breach_pct", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "sites": SITES,
     "contracts": CONTRACTS,
     "incidents": INCIDENTS,
     "performance": PERFORMANCE,
     "telemetry_lines": TELEMETRY_LINES,
+    "credit_terms": CREDIT_TERMS,
 }
 
 
@@ -116,6 +127,10 @@ def read_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet_table(spark, table_path(folder, "incidents"), INCIDENTS)
 
 
+def read_credit_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return read_parquet_table(spark, table_path(folder, "credit_terms"), CREDIT_TERMS)
+
+
 def read_readings(spark: SparkSession, folder: str, extra_channels: bool = False) -> DataFrame:
     """Stored readings.  With extra_channels, columns beyond the normalised six are kept."""
     path = table_path(folder, "readings")
@@ -135,9 +150,11 @@ def read_sites_csv(spark: SparkSession, path: str, timestamp_format: str = "yyyy
 
     Columns are matched by name (ignoring case), so extra or reordered columns
     in the export do not matter; values are cast to the registry schema and
-    timestamps parsed as zone-free local times.
+    timestamps parsed as zone-free local times.  Quoted values may hold quotes,
+    written twice, and line ends.  Reading fails on a system_id that is not an
+    integer, as its system would silently drop out of every report.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
     present = {c.lower(): c for c in raw.columns}
     missing = [f.name for f in SITES.fields if f.name.lower() not in present]
     if missing:
@@ -147,6 +164,9 @@ def read_sites_csv(spark: SparkSession, path: str, timestamp_format: str = "yyyy
         col = raw[present[f.name.lower()]]
         if isinstance(f.dataType, T.TimestampNTZType):
             out.append(F.to_timestamp_ntz(col, F.lit(timestamp_format)).alias(f.name))
+        elif f.name == "system_id":
+            wrong = F.raise_error(F.concat(F.lit("system_id in the registry is not an integer: "), col))
+            out.append(F.when(col.isNull() | col.try_cast("long").isNotNull(), col.try_cast("long")).otherwise(wrong).alias(f.name))
         else:
             out.append(col.try_cast(f.dataType).alias(f.name))
     return raw.select(*out)

@@ -92,6 +92,31 @@ def stream_compliance_report(spark: SparkSession, folder: str, work: str | None
     )
 
 
+def stream_ticket_report_refresh(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The compliance report kept current while both readings and tickets stream in.
+
+    Both streams feed one monthly state under one checkpoint, so neither has
+    to wait for the other and a restart resumes both.  Each micro-batch
+    rewrites the report rows of the months it changed.  Tickets of a month
+    without readings stay in the state until its first reading arrives.
+    """
+    run = work or run_folder(spark, "stream_ticket_report")
+    sites, contracts = tables.read_sites(spark, folder), tables.read_contracts(spark, folder)
+    state = ops.month_and_ticket_state(
+        table_stream(spark, folder, "readings", tables.PERFORMANCE),
+        table_stream(spark, folder, "incidents", tables.INCIDENTS),
+        contracts,
+    )
+
+    def report_rows(months: DataFrame) -> DataFrame:
+        reported = ops.with_uptime(months.where("total_intervals > 0"))
+        return compliance.scored_report(compliance.classify_months(reported, contracts), sites)
+
+    log = KeyedLog(_sub(run, "report"), MONTH_KEY, report_rows(state).schema)
+    _run(state, change_log_writer(log, report_rows), _sub(run, "checkpoint"))
+    return log.current(spark)
+
+
 def _hourly_rows(df: DataFrame) -> DataFrame:
     return df.select("system_id", F.col("w.start").alias("window_start"), "energy_kwh", "readings", "online")
 

@@ -58,6 +58,40 @@ def ticket_state(incidents: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+def month_and_ticket_state(
+    readings: DataFrame, incidents: DataFrame, contracts: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Per system and month: energy, reading counts and ticket metrics, from two streams in one state."""
+    terms = contracts.select("system_id", "response_time_hrs", "resolution_time_hrs")
+    created = F.col("created_at")
+    tickets = incidents.join(terms, "system_id", "inner").select(
+        "system_id",
+        created.alias("at"),
+        F.lit(True).alias("is_ticket"),
+        F.coalesce(F.col("status") == F.lit("open"), F.lit(False)).alias("is_open"),
+        rules.exceeds_hours(created, F.col("responded_at"), F.col("response_time_hrs")).cast("double").alias("late_response"),
+        rules.exceeds_hours(created, F.col("resolved_at"), F.col("resolution_time_hrs")).cast("double").alias("late_resolution"),
+    )
+    points = readings.select(
+        "system_id",
+        F.col("measured_on").alias("at"),
+        F.lit(False).alias("is_ticket"),
+        rules.energy_kwh(F.col("ac_power"), policy).alias("energy"),
+        _online().alias("is_online"),
+    )
+    return points.unionByName(tickets, allowMissingColumns=True).groupBy(
+        "system_id", F.year("at").alias("year"), F.month("at").alias("month")
+    ).agg(
+        F.sum("energy").alias("total_ac_energy_kwh"),
+        F.count_if(~F.col("is_ticket")).alias("total_intervals"),
+        F.count_if("is_online").alias("online_intervals"),
+        F.count_if("is_ticket").alias("total_incidents"),
+        F.count_if("is_open").alias("open_incidents"),
+        F.avg("late_response").alias("response_breach_rate"),
+        F.avg("late_resolution").alias("resolution_breach_rate"),
+    )
+
+
 def contracted_monthly_state(readings: DataFrame, contracts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Monthly energy and counts of contracted systems, carrying their targets.
 

@@ -12,7 +12,7 @@ from sunledger.streaming import jobs as stream_jobs
 
 from conftest import assert_same_rows, rows_of
 
-TABLES = ["sites", "contracts", "incidents", "readings", "telemetry_lines"]
+TABLES = ["sites", "contracts", "incidents", "readings", "telemetry_lines", "credit_terms"]
 
 # Query name -> job, with the parameters its reference SQL states.
 QUERIES = {
@@ -83,6 +83,13 @@ QUERIES = {
     "stream_monthly_performance": stream_jobs.stream_monthly_performance,
     "stream_ticket_metrics": stream_jobs.stream_ticket_metrics,
     "degradation_trend": jobs.degradation_trend,
+    "outage_energy_loss": jobs.outage_energy_loss,
+    "outage_ticket_coverage": jobs.outage_ticket_coverage,
+    "interval_corrected_energy": jobs.interval_corrected_energy,
+    "sla_credit_estimate": jobs.sla_credit_estimate,
+    "report_restatements": jobs.report_restatements,
+    "dashboard_publish": jobs.dashboard_publish,
+    "stream_ticket_report_refresh": stream_jobs.stream_ticket_report_refresh,
 }
 
 ORDERED = {"compliance_report", "compliance_refresh", "fleet_status_table", "system_directory", "incident_systems",
