@@ -5,7 +5,8 @@ Every job takes a SparkSession and the folder holding the tables
 one Parquet file or dataset each) and returns a DataFrame.  Jobs that write
 tables put them in a fresh folder under the session's checkpoint folder and
 return what they wrote, read back.  Parameters default to the product's own
-defaults; callers pass others by keyword.
+defaults; callers pass others by keyword.  Views of the compliance report take
+the path of a written one as ``report``; without it they build it from the tables.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ from sunledger.sources import tables
 from sunledger.sources.raw_csv import read_raw_delivery
 
 
-def _report(spark: SparkSession, folder: str) -> DataFrame:
+def _report(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    """The report written at the path ``stored``, or else a new one from the folder's tables."""
+    if stored is not None:
+        return spark.read.parquet(stored)
     return compliance.compliance_report(
         tables.read_readings(spark, folder),
         tables.read_sites(spark, folder),
@@ -70,32 +74,32 @@ def compliance_report(spark: SparkSession, folder: str, output: str | None = Non
 # Fleet views --------------------------------------------------------------------------------
 
 
-def status_share(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.status_share(_report(spark, folder))
+def status_share(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    return fleet.status_share(_report(spark, folder, report))
 
 
-def worst_systems(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    return fleet.worst_systems(_report(spark, folder), k)
+def worst_systems(spark: SparkSession, folder: str, k: int = 5, report: str | None = None) -> DataFrame:
+    return fleet.worst_systems(_report(spark, folder, report), k)
 
 
-def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.latest_snapshot(_report(spark, folder))
+def latest_snapshot(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    return fleet.latest_snapshot(_report(spark, folder, report))
 
 
-def fleet_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.fleet_kpis(fleet.latest_snapshot(_report(spark, folder)))
+def fleet_kpis(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    return fleet.fleet_kpis(fleet.latest_snapshot(_report(spark, folder, report)))
 
 
-def fleet_status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.fleet_status_counts(fleet.latest_snapshot(_report(spark, folder)))
+def fleet_status_counts(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    return fleet.fleet_status_counts(fleet.latest_snapshot(_report(spark, folder, report)))
 
 
-def fleet_status_table(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.fleet_status_table(fleet.latest_snapshot(_report(spark, folder)))
+def fleet_status_table(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    return fleet.fleet_status_table(fleet.latest_snapshot(_report(spark, folder, report)))
 
 
-def period_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.period_bounds(_report(spark, folder))
+def period_bounds(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    return fleet.period_bounds(_report(spark, folder, report))
 
 
 def compliance_trends(
@@ -103,62 +107,63 @@ def compliance_trends(
     folder: str,
     date_from: dt.date | str | None = None,
     date_to: dt.date | str | None = None,
+    report: str | None = None,
 ) -> DataFrame:
-    return fleet.compliance_trends(_report(spark, folder), date_from, date_to)
+    return fleet.compliance_trends(_report(spark, folder, report), date_from, date_to)
 
 
-def risk_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.risk_heatmap(_report(spark, folder))
+def risk_heatmap(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    return fleet.risk_heatmap(_report(spark, folder, report))
 
 
-def risk_heatmap_wide(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.risk_heatmap_wide(_report(spark, folder))
+def risk_heatmap_wide(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    return fleet.risk_heatmap_wide(_report(spark, folder, report))
 
 
-def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.score_distribution(_report(spark, folder))
+def score_distribution(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    return fleet.score_distribution(_report(spark, folder, report))
 
 
-def score_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.score_changes(_report(spark, folder))
+def score_changes(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    return fleet.score_changes(_report(spark, folder, report))
 
 
-def breach_streaks(spark: SparkSession, folder: str, min_months: int = 3) -> DataFrame:
-    return fleet.breach_streaks(_report(spark, folder), min_months)
+def breach_streaks(spark: SparkSession, folder: str, min_months: int = 3, report: str | None = None) -> DataFrame:
+    return fleet.breach_streaks(_report(spark, folder, report), min_months)
 
 
-def location_monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.location_monthly_rollup(_report(spark, folder))
+def location_monthly_rollup(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    return fleet.location_monthly_rollup(_report(spark, folder, report))
 
 
-def fleet_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_monthly_scorecard(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
     """Month-by-month fleet summary: systems, score, compliance, breaches, energy, tickets."""
-    return fleet.fleet_monthly_scorecard(_report(spark, folder))
+    return fleet.fleet_monthly_scorecard(_report(spark, folder, report))
 
 
 def contract_renewal_watch(
-    spark: SparkSession, folder: str, as_of: dt.date | str | None = None, horizon_months: int = 12
+    spark: SparkSession, folder: str, as_of: dt.date | str | None = None, horizon_months: int = 12, report: str | None = None
 ) -> DataFrame:
     """Contracts expiring within the horizon after as_of (default: the last report month), with recent record."""
     return fleet.contract_renewal_watch(
-        _report(spark, folder), tables.read_contracts(spark, folder), as_of, horizon_months
+        _report(spark, folder, report), tables.read_contracts(spark, folder), as_of, horizon_months
     )
 
 
-def capacity_class_compliance(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.capacity_class_compliance(_report(spark, folder))
+def capacity_class_compliance(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    return fleet.capacity_class_compliance(_report(spark, folder, report))
 
 
 # Site drilldown -----------------------------------------------------------------------------
 
 
-def system_directory(spark: SparkSession, folder: str) -> DataFrame:
-    return site.system_directory(_report(spark, folder))
+def system_directory(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    return site.system_directory(_report(spark, folder, report))
 
 
-def system_lookup_by_name(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+def system_lookup_by_name(spark: SparkSession, folder: str, name: str | None = None, report: str | None = None) -> DataFrame:
     """Systems carrying a name; without a name, the name of the report's lowest system id."""
-    report = _report(spark, folder)
+    report = _report(spark, folder, report)
     if name is None:
         first = report.orderBy("system_id").select("system_name").limit(1)
         return (
@@ -170,13 +175,13 @@ def system_lookup_by_name(spark: SparkSession, folder: str, name: str | None = N
 
 
 def site_profile(
-    spark: SparkSession, folder: str, system_id: int | None = None, name: str | None = None
+    spark: SparkSession, folder: str, system_id: int | None = None, name: str | None = None, report: str | None = None
 ) -> DataFrame:
-    return site.site_profile(_report(spark, folder), system_id, name)
+    return site.site_profile(_report(spark, folder, report), system_id, name)
 
 
-def site_series(spark: SparkSession, folder: str, system_id: int | None = None) -> DataFrame:
-    return site.site_series(_report(spark, folder), system_id)
+def site_series(spark: SparkSession, folder: str, system_id: int | None = None, report: str | None = None) -> DataFrame:
+    return site.site_series(_report(spark, folder, report), system_id)
 
 
 # Incidents ----------------------------------------------------------------------------------
@@ -260,9 +265,9 @@ def orphan_systems(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def tickets_outside_report(spark: SparkSession, folder: str) -> DataFrame:
+def tickets_outside_report(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
     return audits.tickets_outside_report(
-        _report(spark, folder),
+        _report(spark, folder, report),
         tables.read_readings(spark, folder),
         tables.read_sites(spark, folder),
         tables.read_contracts(spark, folder),
@@ -270,8 +275,8 @@ def tickets_outside_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def contract_term_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.contract_term_gaps(_report(spark, folder), tables.read_contracts(spark, folder))
+def contract_term_gaps(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    return audits.contract_term_gaps(_report(spark, folder, report), tables.read_contracts(spark, folder))
 
 
 def error_code_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -522,9 +527,9 @@ def interval_corrected_energy(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.interval_corrected_energy(tables.read_readings(spark, folder), tables.read_contracts(spark, folder))
 
 
-def sla_credit_estimate(spark: SparkSession, folder: str) -> DataFrame:
+def sla_credit_estimate(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
     return verdicts.sla_credit_estimate(
-        _report(spark, folder),
+        _report(spark, folder, report),
         tables.read_contracts(spark, folder),
         tables.read_incidents(spark, folder),
         tables.read_credit_terms(spark, folder),
@@ -546,9 +551,9 @@ def system_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return models.system_clusters(tables.read_readings(spark, folder), tables.read_sites(spark, folder), k)
 
 
-def breach_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def breach_forecast(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
     """Most likely overall status of each system's next month."""
-    return models.breach_forecast(_report(spark, folder))
+    return models.breach_forecast(_report(spark, folder, report))
 
 
 def ingest_csv_tree(spark: SparkSession, raw_root: str, output: str) -> DataFrame:

@@ -7,7 +7,7 @@ a contract's term.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.operators.compliance import MONTH_KEY
@@ -169,21 +169,10 @@ def contract_term_gaps(report: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def error_code_counts(readings: DataFrame) -> DataFrame:
     """Non-zero inverter error codes per system with first and last occurrence and share of rows."""
-    totals = readings.groupBy("system_id").agg(F.count(F.lit(1)).alias("all_rows"))
-    faults = (
-        readings.where(F.col("inverter_error_code").isNotNull() & (F.col("inverter_error_code") != 0))
-        .groupBy("system_id", "inverter_error_code")
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.min("measured_on").alias("first_seen"),
-            F.max("measured_on").alias("last_seen"),
-        )
-    )
-    return faults.join(totals, "system_id", "inner").select(
-        "system_id",
-        "inverter_error_code",
-        "readings",
-        "first_seen",
-        "last_seen",
-        (F.col("readings") / F.col("all_rows")).alias("share"),
+    codes = readings.groupBy("system_id", "inverter_error_code").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("measured_on").alias("first_seen"),
+        F.max("measured_on").alias("last_seen"),
     )
+    all_rows = F.sum("readings").over(Window.partitionBy("system_id"))
+    return codes.withColumn("share", F.col("readings") / all_rows).where(F.col("inverter_error_code") != 0)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sunledger.functions import rules
 from sunledger.functions.rules import AT_RISK, BREACH, COMPLIANT, STATUS_ORDER
 from sunledger.operators.compliance import REPORT_COLUMNS
+from sunledger.plans.lineage import cut_lineage
 
 
 def with_period(report: DataFrame) -> DataFrame:
@@ -162,6 +163,7 @@ def risk_heatmap_wide(report: DataFrame, labels: list[str] | None = None) -> Dat
     """
     cells = risk_heatmap(report)
     if labels is None:
+        cells = cut_lineage(cells)
         labels = [r[0] for r in cells.select("period_label").distinct().orderBy("period_label").collect()]
     return (
         cells.groupBy("system_name")
@@ -281,22 +283,23 @@ def contract_renewal_watch(
     A contract is listed when its expiry lies in [as_of, as_of + horizon).
     The recent record is the system's report months in the lookback window
     ending with as_of's month: months reported, compliant share, breaches and
-    mean score (null when none).  as_of defaults to the report's last month.
+    mean score (null when none).  as_of defaults to the report's last month;
+    an empty report has none and lists no contract.
     """
-    dated = with_period(report)
+    dated = with_period(report).select("system_id", "period", "overall_status", "fleet_risk_score")
     at = _as_date(as_of)
     if at is None:
+        dated = cut_lineage(dated)
         at = dated.agg(F.max("period")).first()[0]
-    if at is None:
-        at = dt.date(1970, 1, 1)
-    start = F.lit(at).cast("timestamp_ntz")
-    end = F.add_months(F.lit(at), horizon_months).cast("timestamp_ntz")
+    today = F.lit(at).cast("date")
+    start = today.cast("timestamp_ntz")
+    end = F.add_months(today, horizon_months).cast("timestamp_ntz")
     expiring = contracts.where((F.col("expiry_date") >= start) & (F.col("expiry_date") < end)).select(
         "system_id", "contract_id", "expiry_date"
     )
-    window_start = F.add_months(F.trunc(F.lit(at), "month"), 1 - lookback_months)
+    window_start = F.add_months(F.trunc(today, "month"), 1 - lookback_months)
     recent = (
-        dated.where((F.col("period") >= window_start) & (F.col("period") <= F.lit(at)))
+        dated.where((F.col("period") >= window_start) & (F.col("period") <= today))
         .groupBy("system_id")
         .agg(
             F.count(F.lit(1)).alias("recent_months"),
@@ -309,7 +312,7 @@ def contract_renewal_watch(
         "system_id",
         "contract_id",
         "expiry_date",
-        F.datediff(F.to_date("expiry_date"), F.lit(at)).alias("days_to_expiry"),
+        F.datediff(F.to_date("expiry_date"), today).alias("days_to_expiry"),
         F.coalesce("recent_months", F.lit(0).cast("long")).alias("recent_months"),
         "compliant_share",
         F.coalesce("breaches", F.lit(0).cast("long")).alias("breaches"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sunledger.functions import rules
 from sunledger.functions.rules import DEFAULT_POLICY, STATUS_ORDER, Policy
 from sunledger.operators.compliance import monthly_performance
+from sunledger.plans.lineage import cut_lineage
 
 
 def daily_production(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -88,21 +89,20 @@ def system_clusters(readings: DataFrame, sites: DataFrame, k: int = 3, seed: int
     """K-means clusters of systems by their standardised uptime and yield profiles.
 
     Uses Spark ML's distributed k-means; features are standardised so uptime
-    fractions and yields weigh alike.  k is capped by the number of systems.
+    fractions and yields weigh alike.  Fewer systems than k give fewer clusters.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    profiles = system_profiles(readings, sites, policy)
+    profiles = cut_lineage(system_profiles(readings, sites, policy))
     feats = ["mean_uptime", "uptime_spread", "mean_yield", "yield_spread"]
     columns = ["system_id", F.lit(0).alias("cluster"), *feats, "months"]
-    if profiles.limit(1).count() == 0:
+    if profiles.isEmpty():
         return profiles.select(*columns)
     assembled = VectorAssembler(inputCols=feats, outputCol="raw").transform(profiles)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
     data = scaled.transform(assembled)
-    n = data.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
     return model.transform(data).select("system_id", F.col("cluster").cast("int"), *feats, "months")
 
 

@@ -58,18 +58,11 @@ def energy_year_over_year(readings: DataFrame, policy: Policy = DEFAULT_POLICY)
     monthly = monthly_performance(readings, policy).select(
         *MONTH_KEY, F.col("total_ac_energy_kwh").alias("energy_kwh")
     )
-    prev = monthly.select(
-        "system_id",
-        (F.col("year") + 1).alias("year"),
-        "month",
-        F.col("energy_kwh").alias("prev_year_energy_kwh"),
-    )
-    joined = monthly.join(prev, MONTH_KEY, "left")
-    ratio = F.when(
-        F.col("prev_year_energy_kwh").isNotNull() & (F.col("prev_year_energy_kwh") != 0),
-        F.col("energy_kwh") / F.col("prev_year_energy_kwh"),
+    year_before = Window.partitionBy("system_id").orderBy(_month_index()).rangeBetween(-12, -12)
+    before = F.col("prev_year_energy_kwh")
+    return monthly.withColumn("prev_year_energy_kwh", F.max("energy_kwh").over(year_before)).withColumn(
+        "yoy_ratio", F.when(before != 0, F.col("energy_kwh") / before)
     )
-    return joined.select(*MONTH_KEY, "energy_kwh", "prev_year_energy_kwh", ratio.alias("yoy_ratio"))
 
 
 def _yields(readings: DataFrame, sites: DataFrame, policy: Policy) -> DataFrame:
@@ -119,27 +112,15 @@ def monthly_uptime_quantiles(readings: DataFrame, accuracy: int = 10000, policy:
     )
 
 
-def approx_active_systems(readings: DataFrame, exact_below: int = 20, rsd: float = 0.01) -> DataFrame:
-    """Readings and an estimate of distinct reporting systems per year.
+def approx_active_systems(readings: DataFrame) -> DataFrame:
+    """Readings and distinct reporting systems per year.
 
-    The estimate is a HyperLogLog++ sketch merged across tasks.  Small years
-    are counted exactly: a second sketch-free count is cheap there because it
-    runs on the (year, system) pairs left after a partial distinct.
+    Readings are first counted per year and system within each task, so only
+    these few counts are shuffled and the number of systems comes out exact.
     """
-    per_year = readings.groupBy(F.year("measured_on").alias("year")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.approx_count_distinct("system_id", rsd).alias("estimate"),
-    )
-    small = (
-        readings.select(F.year("measured_on").alias("year"), "system_id")
-        .distinct()
-        .groupBy("year")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return per_year.join(small, "year", "left").select(
-        "year",
-        "readings",
-        F.when(F.col("exact") < exact_below, F.col("exact")).otherwise(F.col("estimate")).alias("active_systems"),
+    per_system = readings.groupBy(F.year("measured_on").alias("year"), "system_id").agg(F.count(F.lit(1)).alias("rows"))
+    return per_system.groupBy("year").agg(
+        F.sum("rows").alias("readings"), F.count("system_id").alias("active_systems")
     )
 
 
@@ -207,40 +188,35 @@ def site_energy_forecast(readings: DataFrame, recent_months: int = 3, policy: Po
     over its history; the level ratio is the mean of actual over seasonal
     energy across its last ``recent_months`` calendar months with readings
     (1 when unknown).  forecast = seasonal mean x level ratio; null when the
-    calendar month has no history.  Built from aggregates and joins on the
+    calendar month has no history.  Built from windows over each system's
     monthly roll-up.
     """
+    months, same_month = Window.partitionBy("system_id"), Window.partitionBy("system_id", "month")
     monthly = (
         monthly_performance(readings, policy)
         .where(F.col("total_ac_energy_kwh").isNotNull())
-        .select(*MONTH_KEY, F.col("total_ac_energy_kwh").alias("energy"), _month_index().alias("mi"))
+        .select("system_id", "month", F.col("total_ac_energy_kwh").alias("energy"), _month_index().alias("mi"))
+        .withColumn("last_mi", F.max("mi").over(months))
+        .withColumn("seasonal", F.avg("energy").over(same_month))
     )
-    seasonal = monthly.groupBy("system_id", "month").agg(
-        F.avg("energy").alias("seasonal_mean_kwh"), F.count(F.lit(1)).alias("history_years")
-    )
-    last = monthly.groupBy("system_id").agg(F.max("mi").alias("last_mi"))
-    recent = (
-        monthly.join(last, "system_id")
-        .where(F.col("mi") > F.col("last_mi") - F.lit(recent_months))
-        .join(seasonal, ["system_id", "month"])
-        .where(F.col("seasonal_mean_kwh") != 0)
-        .groupBy("system_id")
-        .agg(F.avg(F.col("energy") / F.col("seasonal_mean_kwh")).alias("level_ratio"))
-    )
-    nxt = last.select(
-        "system_id",
-        F.floor(F.col("last_mi") / 12).cast("int").alias("year"),
-        (F.col("last_mi") % 12 + 1).cast("int").alias("month"),
-    )
-    out = nxt.join(seasonal, ["system_id", "month"], "left").join(recent, "system_id", "left")
-    return out.select(
-        "system_id",
-        "year",
-        "month",
-        "seasonal_mean_kwh",
-        F.coalesce("history_years", F.lit(0).cast("long")).alias("history_years"),
-        "level_ratio",
-        (F.col("seasonal_mean_kwh") * F.coalesce("level_ratio", F.lit(1.0))).alias("forecast_kwh"),
+    is_next = F.col("month") == F.col("last_mi") % 12 + 1
+    is_recent = (F.col("mi") > F.col("last_mi") - F.lit(recent_months)) & (F.col("seasonal") != 0)
+    return (
+        monthly.groupBy("system_id", "last_mi")
+        .agg(
+            F.max(F.when(is_next, F.col("seasonal"))).alias("seasonal_mean_kwh"),
+            F.count_if(is_next).alias("history_years"),
+            F.avg(F.when(is_recent, F.col("energy") / F.col("seasonal"))).alias("level_ratio"),
+        )
+        .select(
+            "system_id",
+            F.floor(F.col("last_mi") / 12).cast("int").alias("year"),
+            (F.col("last_mi") % 12 + 1).cast("int").alias("month"),
+            "seasonal_mean_kwh",
+            "history_years",
+            "level_ratio",
+            (F.col("seasonal_mean_kwh") * F.coalesce("level_ratio", F.lit(1.0))).alias("forecast_kwh"),
+        )
     )
 
 

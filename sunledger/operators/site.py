@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.operators.fleet import with_period
+from sunledger.plans.lineage import cut_lineage
 
 
 def system_directory(report: DataFrame) -> DataFrame:
@@ -44,6 +45,7 @@ def _chosen(report: DataFrame, system_id: int | None, name: str | None) -> DataF
     if name is not None:
         ids = system_lookup_by_name(report, name).select("system_id")
         return report.join(ids, "system_id", "left_semi")
+    report = cut_lineage(report)  # both sides of the join read it
     return report.join(busiest_system(report), "system_id", "left_semi")
 
 

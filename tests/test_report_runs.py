@@ -85,3 +85,24 @@ def test_restatements_of_the_same_and_of_a_changed_delivery(spark, small):
     score = report.withColumn("fleet_risk_score", F.when(same, -1).otherwise(F.col("fleet_risk_score")))
     for old, new, change in ((report, score, "changed"), (report, report.where(~same), "removed"), (report.where(~same), report, "added")):
         assert [r.change for r in report_restatements(old, new).collect()] == [change]
+
+
+def _scans_of_readings(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("FileScan" in line and "readings.parquet" in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize("job", [
+    jobs.approx_active_systems, jobs.energy_year_over_year, jobs.error_code_counts, jobs.interval_corrected_energy,
+    jobs.monthly_performance, jobs.site_energy_forecast])
+def test_readings_are_scanned_once(spark, small, job):
+    assert _scans_of_readings(job(spark, small)) == 1
+
+
+def test_views_of_a_stored_report_leave_the_readings_alone(spark, small, tmp_path):
+    stored = str(tmp_path / "report")
+    jobs.compliance_report(spark, small, output=stored)
+    for view in (jobs.latest_snapshot, jobs.worst_systems, jobs.compliance_trends, jobs.risk_heatmap, jobs.site_series):
+        from_report = view(spark, small, report=stored)
+        assert _scans_of_readings(from_report) == 0
+        assert_same_rows(rows_of(from_report.toPandas()), rows_of(view(spark, small).toPandas()))
