@@ -20,7 +20,7 @@ from sunledger.operators import (
     audits, compliance, fleet, incidents, ingest, models, outages, performance, registry, site, verdicts,
 )
 from sunledger.plans import batch, dashboard, storage
-from sunledger.plans.workspace import mark_committed, run_folder
+from sunledger.plans.workspace import run_folder
 from sunledger.sources import tables
 from sunledger.sources.raw_csv import read_raw_delivery
 
@@ -398,36 +398,24 @@ def load_performance(spark: SparkSession, folder: str, output: str | None = None
     return storage.load_performance(spark, store)
 
 
-def _seed_store(spark: SparkSession, folder: str, store: str) -> None:
-    """Store the folder's readings, without extra channels, as the performance dataset."""
-    storage.write_performance(tables.read_readings(spark, folder), store)
-    mark_committed(spark, store)
-
-
-def performance_refresh_systems(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Stored readings with every system of the raw delivery replaced by its ingested rows."""
-    run = work or run_folder(spark, "refresh")
-    store = _sub(run, "performance")
-    if not batch.committed(spark, store):
-        _seed_store(spark, folder, store)
-    return batch.refresh_performance(spark, tables.read_telemetry_lines(spark, folder), store, _sub(run, "work"))
+def performance_refresh_systems(spark: SparkSession, folder: str, store: str, work: str | None = None) -> DataFrame:
+    """Replace every system of the raw delivery in store, the readings that ``load_performance`` wrote."""
+    lines = tables.read_telemetry_lines(spark, folder)
+    return batch.refresh_performance(spark, lines, store, work or run_folder(spark, "refresh"))
 
 
-def compliance_refresh(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """The whole batch: ingest the delivery, refresh stored performance, write the report.
+def compliance_refresh(spark: SparkSession, folder: str, store: str, work: str | None = None) -> DataFrame:
+    """The whole batch: take the delivery into the stored readings, then write the report.
 
     Rerunning with the same work folder after a stop resumes and yields the
     same stored performance, quarantine and report.
     """
     run = work or run_folder(spark, "compliance_refresh")
-    store = _sub(run, "performance")
-    if not batch.committed(spark, store):
-        _seed_store(spark, folder, store)
     return batch.refresh_report(
         spark,
         tables.read_telemetry_lines(spark, folder),
         store,
-        _sub(run, "work"),
+        run,
         tables.read_sites(spark, folder),
         tables.read_contracts(spark, folder),
         tables.read_incidents(spark, folder),
@@ -435,29 +423,22 @@ def compliance_refresh(spark: SparkSession, folder: str, work: str | None = None
     )
 
 
-def report_upsert(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Merge report rows of the delivery's systems, recomputed on refreshed performance, into the report.
+def report_upsert(spark: SparkSession, folder: str, store: str, report: str, work: str | None = None) -> DataFrame:
+    """Take the delivery into the stored readings and merge its systems' recomputed months into the stored report.
 
-    The existing report is built from the folder's readings and stored in
-    system buckets; the merge rewrites only buckets holding touched systems.
+    report is the path of a report kept in system buckets; the merge rewrites
+    only buckets that hold delivered systems.  The first run writes the whole
+    report there, from the readings stored before the delivery.
     """
     run = work or run_folder(spark, "report_upsert")
-    sites = tables.read_sites(spark, folder)
-    contracts = tables.read_contracts(spark, folder)
-    tickets = tables.read_incidents(spark, folder)
-    report_path = _sub(run, "report")
-    if not batch.committed(spark, report_path):
-        batch.write_bucketed_report(_report(spark, folder), report_path)
-    store = _sub(run, "performance")
-    if not batch.committed(spark, store):
-        _seed_store(spark, folder, store)
+    others = [read(spark, folder) for read in (tables.read_sites, tables.read_contracts, tables.read_incidents)]
+    if not batch.committed(spark, report):
+        batch.write_bucketed_report(compliance.compliance_report(storage.load_performance(spark, store), *others), report)
     lines = tables.read_telemetry_lines(spark, folder)
-    refreshed = batch.refresh_performance(spark, lines, store, _sub(run, "work"))
-    touched = batch.delivered_systems(spark, lines, _sub(run, "work"))
-    recomputed = compliance.compliance_report(
-        refreshed.join(touched, "system_id", "left_semi"), sites, contracts, tickets
-    )
-    return batch.upsert_report(spark, report_path, recomputed, touched, run_folder(spark, "report_staging"))
+    refreshed = batch.refresh_performance(spark, lines, store, run)
+    touched = batch.delivered_systems(spark, lines, run)
+    recomputed = compliance.compliance_report(refreshed.join(touched, "system_id", "left_semi"), *others)
+    return batch.upsert_report(spark, report, recomputed, touched, run_folder(spark, "report_staging"))
 
 
 def report_restatements(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

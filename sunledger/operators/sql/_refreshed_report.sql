@@ -1,3 +1,3 @@
-WITH readings AS (@performance_refresh_systems@)
+WITH readings AS (@_refreshed_readings@)
 SELECT * FROM (@compliance_report@)
 ORDER BY system_id, year, month

@@ -1,5 +1,5 @@
 WITH new_months AS (
-    SELECT * FROM (@compliance_refresh@)
+    SELECT * FROM (@_refreshed_report@)
 ),
 changes AS (
     SELECT coalesce(o.system_id, n.system_id) AS system_id, coalesce(o.year, n.year) AS year,

@@ -79,7 +79,7 @@ def refresh_performance(spark: SparkSession, lines: DataFrame, store: str, work:
     judged = stage_delivery(spark, lines, _sub(work, "judged"), _sub(work, "quarantine"))
     batch = ingest.readings_of(judged)
     storage.write_performance(batch.select(*[f.name for f in PERFORMANCE.fields]), store)
-    return storage.load_performance(spark, store).select(*[f.name for f in PERFORMANCE.fields])
+    return storage.load_performance(spark, store, PERFORMANCE)
 
 
 def delivered_systems(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:

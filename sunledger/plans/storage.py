@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from sunledger.operators.compliance import MONTH_KEY
@@ -35,12 +36,15 @@ def write_performance(readings: DataFrame, root: str) -> None:
     )
 
 
-def load_performance(spark: SparkSession, root: str) -> DataFrame:
+def load_performance(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """Read the stored readings back as one table, merging file schemas by column name.
 
     A column missing from some files reads as null there.  Fails when the
-    dataset holds no data files.
+    dataset holds no data files.  With a schema only its columns are read, and
+    no file is opened to learn what others there are.
     """
+    if schema is not None:
+        return spark.read.schema(schema).parquet(root).select(*schema.names)
     try:
         df = spark.read.option("mergeSchema", "true").parquet(root)
     except AnalysisException as err:

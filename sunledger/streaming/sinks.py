@@ -8,10 +8,12 @@ outage sessions); the current rows of a key are those of the latest epoch
 that wrote it.
 
 Every ``compact_every`` epochs the current table is folded into a snapshot
-``v=<epoch>``; readers start from the latest committed snapshot and apply
-only later epochs, so reads stay proportional to the number of keys plus the
-recent log, however long the stream has run.  A snapshot is derived only from
-epochs up to its own, so replaying that epoch rewrites it identically.
+``v=<epoch>``.  The log is kept in sections ``until=<epoch>`` that each end
+with a snapshot.  Readers open the latest committed snapshot and only the
+sections after it, so reads stay proportional to the number of keys plus the
+recent log, however long the stream has run; older sections and snapshots are
+no longer read and may be archived.  A snapshot is derived only from epochs up
+to its own, so replaying that epoch rewrites it identically.
 """
 
 from __future__ import annotations
@@ -25,6 +27,11 @@ from pyspark.sql import types as T
 from sunledger.plans.workspace import child_folders, exists
 
 
+def _numbers(folders: list[str], prefix: str) -> list[int]:
+    """The numbers after the prefix in folder names, in ascending order."""
+    return sorted(int(name.removeprefix(prefix)) for name in folders if name.startswith(prefix))
+
+
 class KeyedLog:
     """A keyed table kept as an epoch-partitioned change log plus snapshots."""
 
@@ -35,25 +42,25 @@ class KeyedLog:
         self.columns = [f.name for f in schema.fields]
         self.compact_every = compact_every
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/log"
-
     def _snapshot(self, version: int) -> str:
         return f"{self.root}/snapshot/v={version}"
 
-    def _snapshots(self, spark: SparkSession) -> list[int]:
-        out = []
-        for name in child_folders(spark, f"{self.root}/snapshot"):
-            if name.startswith("v=") and name[2:].isdigit() and exists(spark, f"{self._snapshot(int(name[2:]))}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def _section(self, epoch: int) -> str:
+        """The part of the log that holds an epoch, named after the snapshot that takes it in."""
+        return f"{self.root}/log/until={max(1, -(-epoch // self.compact_every)) * self.compact_every}"
+
+    def _latest_snapshot(self, spark: SparkSession, limit: int | None) -> int | None:
+        versions = _numbers(child_folders(spark, f"{self.root}/snapshot"), "v=")
+        older = (v for v in reversed(versions) if limit is None or v < limit)
+        return next((v for v in older if exists(spark, f"{self._snapshot(v)}/_SUCCESS")), None)
 
-    def _log(self, spark: SparkSession) -> DataFrame | None:
-        if not exists(spark, self.log_path):
+    def _log_after(self, spark: SparkSession, start: int) -> DataFrame | None:
+        ends = [end for end in _numbers(child_folders(spark, f"{self.root}/log"), "until=") if end > start]
+        if not ends:
             return None
         with_epoch = T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType())])
-        return spark.read.schema(with_epoch).parquet(self.log_path)
+        log = spark.read.schema(with_epoch).option("basePath", f"{self.root}/log")
+        return log.parquet(*map(self._section, ends)).where(F.col("epoch") > F.lit(start))
 
     def current(self, spark: SparkSession, below: int | None = None, snapshots_before: int | None = None) -> DataFrame:
         """The current rows, as of all epochs (or only those before ``below``).
@@ -62,16 +69,12 @@ class KeyedLog:
         rebuilt without reading itself.
         """
         limit = snapshots_before if snapshots_before is not None else below
-        snaps = [v for v in self._snapshots(spark) if limit is None or v < limit]
+        start = self._latest_snapshot(spark, limit)
         parts = []
-        start = -1
-        if snaps:
-            start = snaps[-1]
-            snap = spark.read.schema(self.schema).parquet(self._snapshot(start))
-            parts.append(snap.withColumn("epoch", F.lit(start).cast("long")))
-        log = self._log(spark)
-        if log is not None:
-            recent = log.where(F.col("epoch") > F.lit(start))
+        if start is not None:
+            parts.append(spark.read.schema(self.schema).parquet(self._snapshot(start)).withColumn("epoch", F.lit(start).cast("long")))
+        recent = self._log_after(spark, -1 if start is None else start)
+        if recent is not None:
             if below is not None:
                 recent = recent.where(F.col("epoch") < F.lit(below))
             parts.append(recent.select(*self.columns, F.col("epoch").cast("long")))
@@ -92,9 +95,9 @@ class KeyedLog:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("epoch")
-            .parquet(self.log_path)
+            .parquet(self._section(epoch))
         )
-        if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
+        if epoch > 0 and epoch % self.compact_every == 0:
             folded = self.current(rows.sparkSession, below=epoch + 1, snapshots_before=epoch)
             folded.write.mode("overwrite").parquet(self._snapshot(epoch))
 

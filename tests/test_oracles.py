@@ -8,6 +8,8 @@ import pytest
 
 from sunledger import jobs
 from sunledger.operators import reference_sql
+from sunledger.plans import storage
+from sunledger.sources import tables
 from sunledger.streaming import jobs as stream_jobs
 
 from conftest import assert_same_rows, rows_of
@@ -74,9 +76,6 @@ QUERIES = {
     "outage_episodes": jobs.outage_episodes,
     "load_performance": jobs.load_performance,
     "approx_active_systems": jobs.approx_active_systems,
-    "performance_refresh_systems": jobs.performance_refresh_systems,
-    "compliance_refresh": jobs.compliance_refresh,
-    "report_upsert": jobs.report_upsert,
     "stream_outage_sessions": stream_jobs.stream_outage_sessions,
     "stream_hourly_energy": stream_jobs.stream_hourly_energy,
     "stream_breach_alerts": stream_jobs.stream_breach_alerts,
@@ -92,7 +91,7 @@ QUERIES = {
     "stream_ticket_report_refresh": stream_jobs.stream_ticket_report_refresh,
 }
 
-ORDERED = {"compliance_report", "compliance_refresh", "fleet_status_table", "system_directory", "incident_systems",
+ORDERED = {"compliance_report", "fleet_status_table", "system_directory", "incident_systems",
            "incident_board", "site_series", "site_incidents", "status_share", "fleet_status_counts",
            "worst_systems"}
 
@@ -128,3 +127,20 @@ def test_query_matches_reference_sql(spark, folder, name):
     actual = result.toPandas()
     assert list(actual.columns) == list(expected.columns)
     assert_same_rows(rows_of(actual), rows_of(expected), ordered=name in ORDERED, rel=1e-7)
+
+
+@pytest.mark.parametrize("name, statement", [
+    ("performance_refresh_systems", "_refreshed_readings"),
+    ("compliance_refresh", "_refreshed_report"),
+    ("report_upsert", "_refreshed_report"),
+])
+def test_refresh_of_stored_readings_matches_reference_sql(spark, folder, tmp_path, name, statement):
+    if not os.path.isdir(folder):
+        pytest.skip(f"no tables at {folder}")
+    store = str(tmp_path / "store")
+    storage.write_performance(tables.read_readings(spark, folder), store)
+    places = {"report": str(tmp_path / "report")} if name == "report_upsert" else {}
+    expected = _duck(folder).execute(reference_sql.statement(statement)).df()
+    actual = getattr(jobs, name)(spark, folder, store, **places).toPandas()
+    assert list(actual.columns) == list(expected.columns)
+    assert_same_rows(rows_of(actual), rows_of(expected), ordered=name == "compliance_refresh", rel=1e-7)

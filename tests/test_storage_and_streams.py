@@ -31,30 +31,35 @@ def test_load_performance_round_trip(spark, small):
     assert multiset(back) == multiset(readings)
 
 
+def _stored_readings(spark, folder, store):
+    jobs.load_performance(spark, folder, output=str(store))
+    return str(store)
+
+
 def test_refresh_replaces_only_delivered_systems(spark, small, tmp_path):
-    work = str(tmp_path / "refresh")
-    out = jobs.performance_refresh_systems(spark, small, work=work)
+    store, work = _stored_readings(spark, small, tmp_path / "store"), str(tmp_path / "refresh")
+    out = jobs.performance_refresh_systems(spark, small, store, work=work)
     batch = jobs.ingest_telemetry(spark, small).drop("source_file")
     delivered = batch.select("system_id").distinct()
     kept = tables.read_readings(spark, small).join(delivered, "system_id", "left_anti")
     first = multiset(out)
     assert first == multiset(kept.unionByName(batch))
-    again = jobs.performance_refresh_systems(spark, small, work=work)
+    again = jobs.performance_refresh_systems(spark, small, store, work=work)
     assert multiset(again) == first
 
 
 def test_refresh_and_merge_equal_a_report_from_scratch(spark, small, tmp_path):
-    refreshed = jobs.performance_refresh_systems(spark, small, work=str(tmp_path / "p"))
+    refreshed = jobs.performance_refresh_systems(spark, small, _stored_readings(spark, small, tmp_path / "p"))
     expected = compliance.compliance_report(
         refreshed, tables.read_sites(spark, small), tables.read_contracts(spark, small),
         tables.read_incidents(spark, small))
-    full = jobs.compliance_refresh(spark, small, work=str(tmp_path / "c"))
+    full = jobs.compliance_refresh(spark, small, _stored_readings(spark, small, tmp_path / "c"))
     assert_same_rows(rows_of(full.toPandas()), rows_of(expected.toPandas()))
-    work = str(tmp_path / "u")
+    places = _stored_readings(spark, small, tmp_path / "u"), str(tmp_path / "report")
     want = rows_of(expected.toPandas())
-    merged = jobs.report_upsert(spark, small, work=work)
+    merged = jobs.report_upsert(spark, small, *places)
     assert_same_rows(rows_of(merged.toPandas()), want)
-    repeated = jobs.report_upsert(spark, small, work=work)
+    repeated = jobs.report_upsert(spark, small, *places)
     assert_same_rows(rows_of(repeated.toPandas()), want)
 
 
@@ -264,6 +269,8 @@ def test_keyed_log_compacts_and_replays_idempotently(spark, tmp_path):
     assert sorted(map(tuple, log.current(spark).collect())) == want
     assert sorted(map(tuple, log.current(spark, below=3).collect())) == [(1, 11), (2, 20), (3, 30), (3, 31)]
     assert (tmp_path / "log" / "snapshot" / "v=4" / "_SUCCESS").exists()
+    read = log.current(spark).inputFiles()
+    assert read and all("/snapshot/v=4/" in path or "/epoch=5/" in path for path in read)
     log.write(spark.createDataFrame(updates[4], schema), 4)
     assert sorted(map(tuple, log.current(spark).collect())) == want
 
