@@ -107,6 +107,7 @@ def test_raw_files_on_disk_round_trip(spark, tmp_path):
     assert any("re sent" in p for p in paths)
     parsed = ingest.parse_delivery(lines)
     assert parsed.count() == 5
+    assert "Join" not in parsed._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_csv_tree_ingest_stores_readings_and_rejects(spark, tmp_path):
