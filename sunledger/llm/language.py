@@ -46,17 +46,26 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, max_rows: int = 2000) -> LanguageModel:
-    """Learn trigram frequencies from rows of doc_id, text and lang.
+    """Learn trigram frequencies of every language in rows of doc_id, text and lang.
 
-    At most ``max_rows`` rows are used, those whose ids have the least hashes.
+    Of each language about ``max_rows`` rows are used, those with the least
+    hashes, or all rows if it has no more.  Equal rows count once.  Rows
+    without text, letters or lang teach nothing.
     """
-    usable = labelled.dropna(subset=["doc_id", "text", "lang"])
-    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    ids = [r.doc_id for r in chosen.collect()]
+    usable = labelled.filter("lang is not null").filter(F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.xxhash64("doc_id", "text").alias("hash"))
+    sizes = usable.select("lang", "hash").distinct().groupBy("lang").agg(
+        F.count("*").alias("n_rows"), F.min("hash").alias("least"))
+    # Hashes spread evenly, so the rows below a share of their range are that share of all rows.
+    below = F.col("hash") / 2.0**64 + 0.5
+    chosen = (usable.join(F.broadcast(sizes), "lang")
+              .filter((below * F.col("n_rows") <= max_rows) | (F.col("hash") == F.col("least")))
+              .dropDuplicates(["lang", "hash"]))
     counts: dict[str, np.ndarray] = {}
-    for text, lang in usable.filter(F.col("doc_id").isin(ids)).select("text", "lang").toLocalIterator():
-        counts.setdefault(lang, np.zeros(CELLS))
-        counts[lang] += np.bincount(trigram_cells(text), minlength=CELLS)
+    for text, lang in chosen.select("text", "lang").toLocalIterator():
+        if len(cells := trigram_cells(text)):
+            counts.setdefault(lang, np.zeros(CELLS))
+            counts[lang] += np.bincount(cells, minlength=CELLS)
     languages = sorted(counts)
     table = np.array([counts[x] for x in languages] + [np.zeros(CELLS)]) + 0.5
     return LanguageModel((*languages, UNKNOWN), np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32))

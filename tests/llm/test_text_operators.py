@@ -232,6 +232,15 @@ def test_other_evidence_decides_where_the_text_does_not(spark):
     assert {r.n: (r.lang, r.kept) for r in found} == {1: ("de", True), 2: ("en", True), 3: ("und", False), 4: ("und", False)}
 
 
+def test_rare_languages_are_learnt_however_many_rows_there_are(spark):
+    """Made-up labels: two rows of a rare language, one of them without id, among thousands of a common one."""
+    rows = [(i, f"yes no and the this that is not {i}", "en") for i in range(6000)]
+    rows += [(6000, "kyllä ei ja tämä tuo on", "fi"), (None, "ja ei ole se mikä tuo on", "fi"), (6001, "12", "xx")]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for max_rows in (2000, 1):
+        assert fit_language_model(labelled, max_rows).languages == ("en", "fi", "und")
+
+
 def test_archives_in_small_ranges(spark, tmp_path):
     """Payloads hold whole records made up for the test; reading must not mistake them for real ones."""
     inner = record(9, "http://x", b"inner", None, "2020-01-01T00:00:00Z").decode()
