@@ -20,7 +20,7 @@ from sunledger.llm.simhash import near_duplicates
 from sunledger.llm.storage import shared_folder
 from sunledger.llm.token_files import read_document_digests, write_token_files
 from sunledger.llm.tokens import vocabulary
-from sunledger.llm.url_rules import HostRule, TextRule, address_parts, judge_urls
+from sunledger.llm.url_rules import HostRule, HostWordRule, TextRule, address_parts, judge_urls
 from sunledger.llm.warc import read_archives, write_archives
 
 HOST_RULES = [
@@ -38,6 +38,17 @@ TEXT_RULES = [
     TextRule("block", "?phpsessid="),
     TextRule("block", "&phpsessid="),
 ]
+# Words that name gambling, pill, advertising, adult and loan hosts.  Only those
+# that no common word contains may stand inside a longer one: "bespoke rugs"
+# holds poker, "specialist" cialis and "alphabet" bet.
+JUNK_WORDS = [
+    "*casino*", "*jackpot*", "*roulette*", "*gambling*", "*sportsbook*", "poker*", "blackjack", "bet", "bets", "betting", "bookmakers",
+    "*viagra*", "cialis", "pill", "pills",
+    "ads", "adserver", "adservice", "adtrack", "adtracker", "popunder",
+    "porn", "porno", "xxx", "escorts",
+    "payday", "warez",
+]
+JUNK_RULES = [HostWordRule("block", word) for word in JUNK_WORDS]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,7 +87,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict for every page's url."""
-    judged = judge_urls(table(spark, folder, "pages").select("page_id", "url"), HOST_RULES, TEXT_RULES)
+    judged = judge_urls(table(spark, folder, "pages").select("page_id", "url"), HOST_RULES, TEXT_RULES + JUNK_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -49,6 +49,23 @@ class TextRule(NamedTuple):
         return {t for part in self.text.lower().split("*") for t in re.findall(f"(?<=[^a-z0-9]){TOKEN}(?=[^a-z0-9])", part)}
 
 
+class HostWordRule(NamedTuple):
+    """Fits hosts that hold ``word`` as a whole word, in which * stands for any letters and digits."""
+
+    verdict: str
+    word: str
+
+    @property
+    def name(self) -> None:
+        return None
+
+    def pattern(self) -> str:
+        return rf"(?i)^(?:[^/?#]*[^a-z0-9/?#])?{self.word.replace('*', '[a-z0-9]*')}(?![a-z0-9])"
+
+    def tokens(self) -> set[str]:
+        return set() if "*" in self.word else {self.word.lower()}
+
+
 def address_parts(url: Column) -> tuple[Column, Column, Column]:
     """Host, path and the rest of a url; all empty for a null url or one without ``://``.
 
@@ -58,8 +75,8 @@ def address_parts(url: Column) -> tuple[Column, Column, Column]:
     return F.translate(parts[0], UPPER, LOWER), parts[1], parts[2]
 
 
-def judge_urls(pages: DataFrame, host_rules: Sequence[HostRule], text_rules: Sequence[TextRule] = ()) -> DataFrame:
-    """Judge every page's url by the longest host rule that fits, else by the text rules.
+def judge_urls(pages: DataFrame, host_rules: Sequence[HostRule], text_rules: Sequence[TextRule | HostWordRule] = ()) -> DataFrame:
+    """Judge every page's url by the longest host rule that fits, else by the text and word rules.
 
     Each rule is filed under that of its tokens which the urls hold least
     often.  A url's tokens then fetch the few rules that can fit it, and only
@@ -68,8 +85,8 @@ def judge_urls(pages: DataFrame, host_rules: Sequence[HostRule], text_rules: Seq
 
     Returns the columns of ``pages`` with ``host``, ``path``, ``rule`` (the
     host rule's host and path, else null) and ``verdict``; columns of these
-    names are replaced.  Of equally long host rules that fit, or of text
-    rules, one that blocks wins.  Urls that no rule fits are allowed, among
+    names are replaced.  Of equally long host rules that fit, or of the
+    other rules, one that blocks wins.  Urls that no rule fits are allowed, among
     them null urls.  Rows may repeat.
     """
     spark = pages.sparkSession

@@ -2,6 +2,7 @@
 
 from sunledger.llm.chat import best_paths, format_conversations, read_loss_text, read_turns, threads
 from sunledger.llm.components import connected_components
+from sunledger.llm.queries import url_verdicts
 from sunledger.llm.sharding import shard_by_bytes
 from sunledger.llm.url_rules import HostRule, TextRule, judge_urls
 from pyspark.sql import functions as F
@@ -31,6 +32,18 @@ def test_urls_follow_the_longest_rule(spark):
         8: ("b.net", "/", None, "allow"), 9: ("b.net", "/login.php", None, "block"), 10: ("b.net", "/xlogin.phpx", None, "allow")}
 
 
+def test_junk_hosts_are_blocked_and_clean_ones_left(spark, tmp_path):
+    """Addresses made up for the test."""
+    junk = ["http://m.casino-win.example.com/en/1", "https://free-bets.example.com/en/2#top", "http://BestCasino24.net", "http://pokerroom.net/x",
+            "http://win.bet/", "https://www.cheap-pills.example.com/en/3", "http://ads.example.net:80/x", "http://my-jackpots.info?x"]
+    clean = ["http://alphabet.com/en/1", "http://tibet.net/", "http://bespokerugs.com/", "http://specialist.net/x", "http://downloads.net/",
+             "http://news.net/en/casino-closes", "http://news.net?q=free-bets", "http://news.net/a.bet/"]
+    pages = spark.createDataFrame(list(enumerate(junk + clean)), "page_id long, url string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    blocked = {r.page_id for r in url_verdicts(spark, str(tmp_path)).filter("verdict = 'block'").collect()}
+    assert blocked == set(range(len(junk)))
+
+
 def test_shards_of_equal_bytes_with_a_hot_text(spark):
     rows = [(i, "copy" * 20 if i % 3 == 0 else f"text {i}" * (i % 17)) for i in range(3000)] + [(9999, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("slot", F.lit("clash"))
