@@ -85,9 +85,10 @@ def judge_urls(pages: DataFrame, host_rules: Sequence[HostRule], text_rules: Seq
 
     Returns the columns of ``pages`` with ``host``, ``path``, ``rule`` (the
     host rule's host and path, else null) and ``verdict``; columns of these
-    names are replaced.  Of equally long host rules that fit, or of the
-    other rules, one that blocks wins.  Urls that no rule fits are allowed, among
-    them null urls.  Rows may repeat.
+    names are replaced.  Of equally long host rules that fit, or of the other
+    rules, one that blocks wins.  A url without ``://`` has no host for host
+    rules; the other rules are tried on all of it.  Urls that no rule fits are
+    allowed, among them null urls.  Rows may repeat.
     """
     spark = pages.sparkSession
     ranked = sorted(text_rules, key=lambda r: r.verdict == "block")
@@ -96,7 +97,9 @@ def judge_urls(pages: DataFrame, host_rules: Sequence[HostRule], text_rules: Seq
     rows = pages.drop("host", "path", "rule", "verdict").select(
         F.struct("*").alias("page"), host.alias("host"), path.alias("path"), rest.alias("rest"))
     rows = rows.withColumn("row", F.monotonically_increasing_id())
-    address = F.concat("host", "path", "rest")
+    # Only rules of a host need one; the others see the whole of a url without ://.
+    url = F.coalesce("page.url", F.lit(""))
+    address = F.when(url.contains("://"), F.concat("host", "path", "rest")).otherwise(url)
     tokens = F.array_distinct(F.regexp_extract_all(F.lower(address), F.lit(f"({TOKEN})"), 1))
 
     known = sorted(set().union(*(r.tokens() for r in ranked)))
@@ -106,9 +109,9 @@ def judge_urls(pages: DataFrame, host_rules: Sequence[HostRule], text_rules: Seq
              for rank, r in enumerate(ranked)]
     index = spark.createDataFrame(filed, "token string, pattern string, rank int, rule string, verdict string")
 
-    asked = rows.select("row", address.alias("address"), F.explode(F.array_append(tokens, F.lit(""))).alias("token"))
-    fitting = (asked.join(F.broadcast(index.select("token", "pattern", "rank")), "token")
-               .filter(F.expr("address rlike pattern")).groupBy("row").agg(F.max("rank").alias("rank")))
+    asked = rows.select("row", "host", address.alias("address"), F.explode(F.array_append(tokens, F.lit(""))).alias("token"))
+    fitting = (asked.join(F.broadcast(index.select("token", "pattern", "rank", "rule")), "token")
+               .filter("(rule is null or host != '') and address rlike pattern").groupBy("row").agg(F.max("rank").alias("rank")))
     won = fitting.join(F.broadcast(index.select("rank", "rule", "verdict")), "rank").drop("rank")
     return rows.join(won, "row", "left").select(
         "page.*", "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"))

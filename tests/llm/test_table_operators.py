@@ -4,7 +4,7 @@ from sunledger.llm.chat import best_paths, format_conversations, read_loss_text,
 from sunledger.llm.components import connected_components
 from sunledger.llm.queries import url_verdicts
 from sunledger.llm.sharding import shard_by_bytes
-from sunledger.llm.url_rules import HostRule, TextRule, judge_urls
+from sunledger.llm.url_rules import HostRule, HostWordRule, TextRule, judge_urls
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,15 @@ def test_urls_follow_the_longest_rule(spark):
         8: ("b.net", "/", None, "allow"), 9: ("b.net", "/login.php", None, "block"), 10: ("b.net", "/xlogin.phpx", None, "allow")}
 
 
+def test_urls_without_scheme_meet_all_but_host_rules(spark):
+    urls = ["example.org/wp-login.php", "m.casino-win.example.com/x", "example.org/es/x", "/es/WP-login.php?x", "example.org/en"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [TextRule("block", "/wp-login.php"), HostWordRule("block", "casino")]
+    judged = judge_urls(pages, [HostRule("block", "example.org", "/es/")], rules).orderBy("page_id").collect()
+    assert [r.verdict for r in judged] == ["block", "block", "allow", "block", "allow"]
+    assert {(r.host, r.path, r.rule) for r in judged} == {("", "", None)}
+
+
 def test_junk_hosts_are_blocked_and_clean_ones_left(spark, tmp_path):
     """Addresses made up for the test."""
     junk = ["http://m.casino-win.example.com/en/1", "https://free-bets.example.com/en/2#top", "http://BestCasino24.net", "http://pokerroom.net/x",
