@@ -1,11 +1,11 @@
 """From raw documents to training windows: filter, deduplicate, decontaminate and pack.
 
 ``run(spark, folder)`` applies all stages to the folder's documents.  Each
-stage is a function of the session, the documents that the one before kept,
-and the folder, whose other tables it may read.  All but the last return the
-columns of documents.  Nulls, empty texts and repeated rows are treated as the
-operators' docstrings say; rows that repeat a doc_id stay or go together where
-a stage decides by id.
+stage is a function of the session, the documents that the one before kept, as
+read from files, and the folder, whose other tables it may read.  All but the
+last return the columns of documents.  Nulls, empty texts and repeated rows are
+treated as the operators' docstrings say.  Every row is judged by itself,
+whether its doc_id is null, repeated or its own.
 """
 
 from __future__ import annotations
@@ -34,16 +34,37 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return identify_languages(texts, fit_language_model(docs)).filter("kept").select("doc.*")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Documents read from files, with a number in ``row_key`` that no other row has.
+
+    It is made of the row's file and place therein, so every reading gives the
+    same, however the files are split among tasks.
+    """
+    paths = sorted(r.file_path for r in docs.select("_metadata.file_path").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "row_file long, row_path string")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("row_path"), F.col("_metadata.row_index").alias("row_index"))
+    return placed.join(F.broadcast(files), "row_path").select(
+        *docs.columns, (F.shiftleft("row_file", 40) + F.col("row_index")).alias("row_key"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep of each group of near duplicates the document with the smallest id; those without id stay."""
-    groups = near_duplicates(docs, shingle_words=4, distance=4)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates: that with the smallest id, or any if none has one."""
+    rows = with_row_key(docs)
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=4, distance=4)
+    groups = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id")
+                    .join(rows.select("row_key", "doc_id"), "row_key"), "duplicate-groups")
+    order = F.struct(F.isnull("doc_id").alias("without_id"), "doc_id", "row_key")
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
+    others = stored(groups.select("row_key").join(first, "row_key", "left_anti"), "duplicates")
+    return rows.join(others, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain an item of the folder's benchmark."""
-    leaks = benchmark_leaks(docs, table(spark, folder, "benchmark"))
-    return docs.join(stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs)
+    leaks = benchmark_leaks(rows.select(F.col("row_key").alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    leaks = stored(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "leaks")
+    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
