@@ -22,6 +22,7 @@ class Item(NamedTuple):
     item_id: int
     text: str
     budget: int
+    whole_words: bool = False
 
     def pieces(self) -> Iterator[tuple[int, str]]:
         """One piece more than edits allowed, so that one of them is intact."""
@@ -59,6 +60,11 @@ def least_edits(pattern: str, text: str) -> int:
     return least
 
 
+def _word_edge(text: str, at: int) -> bool:
+    """Whether no word goes on across this place in the text."""
+    return not (text[max(0, at - 1):at].isalnum() and text[at:at + 1].isalnum())
+
+
 class ItemIndex:
     """Finds in a text the pieces of all items at once, then measures what lies around them."""
 
@@ -81,6 +87,8 @@ class ItemIndex:
                 start = end + 1 - length - at
                 if found.get(item.item_id) == 0 or start in measured.get(item.item_id, ()):
                     continue
+                if item.whole_words and not (_word_edge(text, start) and _word_edge(text, end + 1)):
+                    continue
                 if text.startswith(item.text, max(0, start)):
                     found[item.item_id] = 0
                     continue
@@ -104,9 +112,10 @@ def _blocks(items: DataFrame, error_rate: float, min_chars: int, block_chars: in
     block, size = [], 0
     for item_id, text in items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator():
         text = plain(text)
-        if item_id is None or len(text) < min_chars:
+        if item_id is None or not text:
             continue
-        block.append(Item(item_id, text, int(error_rate * len(text))))
+        short = len(text) < min_chars
+        block.append(Item(item_id, text, 0 if short else int(error_rate * len(text)), short))
         size += len(text)
         if size >= block_chars:
             yield tuple(block)
@@ -126,9 +135,10 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, *, error_rate: float = 0.
     decides.  Benchmarks beyond ``block_chars`` are searched for in blocks.
 
     Returns doc_id, item_id and distance, one row for each document and item,
-    with the least distance found.  Null texts and null ids of items leak
-    nothing, nor do items under ``min_chars``, which say too little.  Repeated
-    documents and items give repeated rows.
+    with the least distance found.  Items under ``min_chars`` say little, so
+    they must occur without edits and as whole words.  Null and blank texts and
+    null ids of items leak nothing.  Repeated documents and items give repeated
+    rows.
     """
     def search(block):
         def run(batches):

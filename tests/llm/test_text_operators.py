@@ -205,11 +205,20 @@ def test_least_edits_and_leaks(spark):
     texts = [None, "", "before " + item + " after", edited, item[: len(item) // 2], edited * 2]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(1, item), (2, None), (3, "a"), (None, item)], "item_id long, text string")
-    assert sorted(map(tuple, benchmark_leaks(docs, items).collect())) == [(2, 1, 0), (3, 1, 2), (5, 1, 2)]
-    assert benchmark_leaks(docs, items, block_chars=1).count() == 3
+    expected = [(2, 1, 0), (2, 3, 0), (3, 1, 2), (3, 3, 0), (5, 1, 2), (5, 3, 0)]
+    assert sorted(map(tuple, benchmark_leaks(docs, items).collect())) == expected
+    assert sorted(map(tuple, benchmark_leaks(docs, items, block_chars=1).collect())) == expected
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["So: WHAT is\npi?", "what is pi?", "what is pie?", "somewhat is pi?", "what was pi?", "what is pi?x somewhat is pi? (what is pi?)", "the sum"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is pi?"), (2, "is pi"), (3, " "), (4, "sum")], "item_id long, text string")
+    found = sorted(map(tuple, benchmark_leaks(docs, items).collect()))
+    assert found == [(0, 1, 0), (0, 2, 0), (1, 1, 0), (1, 2, 0), (3, 2, 0), (5, 1, 0), (5, 2, 0), (6, 4, 0)]
+
+
 def test_languages_of_held_back_texts(spark, data_root):
     """At least 95 % right on documents that the model has not seen, without any other evidence."""
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
