@@ -8,8 +8,11 @@ from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, functions as F
 
+from sunledger.llm.storage import located, stored
+
 ARROW_LEAKS = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("distance", pa.int64())])
 
 
@@ -80,6 +83,8 @@ class ItemIndex:
 
     def leaks(self, text: str) -> dict[int, int]:
         """The items within their edit budget of a part of the text, and their distances."""
+        if not len(self._pieces):
+            return {}
         found: dict[int, int] = {}
         measured: dict[int, range] = {}
         for end, (length, uses) in self._pieces.iter(text):
@@ -103,25 +108,33 @@ class ItemIndex:
 
 
 @lru_cache(maxsize=2)
-def _index(items: tuple[Item, ...]) -> ItemIndex:
-    return ItemIndex(items)
+def _index(path: str, error_rate: float, min_chars: int) -> ItemIndex:
+    """The index of one block of the benchmark."""
+    files, place = located(path)
+    with files.open_input_file(place) as file:
+        block = pq.ParquetFile(file).read(["item_id", "text"])
+    items = []
+    for item_id, text in zip(*(c.to_pylist() for c in block.columns)):
+        short = len(text) < min_chars
+        items.append(Item(item_id, text, 0 if short else int(error_rate * len(text)), short))
+    return ItemIndex(tuple(items))
 
 
-def _blocks(items: DataFrame, error_rate: float, min_chars: int, block_chars: int) -> Iterator[tuple[Item, ...]]:
-    """The benchmark in blocks small enough for every machine."""
-    block, size = [], 0
-    for item_id, text in items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator():
-        text = plain(text)
-        if item_id is None or not text:
-            continue
-        short = len(text) < min_chars
-        block.append(Item(item_id, text, 0 if short else int(error_rate * len(text)), short))
-        size += len(text)
-        if size >= block_chars:
-            yield tuple(block)
-            block, size = [], 0
-    if block:
-        yield tuple(block)
+def _blocks(items: DataFrame, block_chars: int) -> list[str]:
+    """Write the benchmark to shared files of about ``block_chars``, small enough for every machine."""
+    def read(batches):
+        for batch in batches:
+            rows = [(item_id, plain(text)) for item_id, text in zip(*(c.to_pylist() for c in batch.columns))]
+            rows = [r for r in rows if r[0] is not None and r[1]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())], ["item_id", "text"])
+
+    texts = items.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    texts = stored(texts.mapInArrow(read, "item_id long, text string"), "benchmark-items")
+    n_items, size = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
+    if not n_items:
+        return []
+    return stored(texts.repartition(min(n_items, -(-size // block_chars))), "benchmark-blocks").inputFiles()
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, *, error_rate: float = 0.05, min_chars: int = 20,
@@ -132,7 +145,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, *, error_rate: float = 0.
     ``error_rate`` edits per character.  It is cut into one piece more than
     edits are allowed: wherever it occurs, one piece is intact.  Documents are
     searched for all pieces at once, and around each hit the edit distance
-    decides.  Benchmarks beyond ``block_chars`` are searched for in blocks.
+    decides.  Benchmarks beyond ``block_chars`` are searched for in blocks, which
+    tasks read from shared storage.
 
     Returns doc_id, item_id and distance, one row for each document and item,
     with the least distance found.  Items under ``min_chars`` say little, so
@@ -140,9 +154,9 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, *, error_rate: float = 0.
     null ids of items leak nothing.  Repeated documents and items give repeated
     rows.
     """
-    def search(block):
+    def search(path):
         def run(batches):
-            index = _index(block)
+            index = _index(path, error_rate, min_chars)
             for batch in batches:
                 rows = [(doc_id, item_id, distance)
                         for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)) if text
@@ -154,6 +168,6 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, *, error_rate: float = 0.
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, item_id long, distance long"
     found = docs.sparkSession.createDataFrame([], schema)
-    for block in _blocks(items, error_rate, min_chars, block_chars):
-        found = found.unionByName(texts.mapInArrow(search(block), schema))
+    for path in _blocks(items, block_chars):
+        found = found.unionByName(texts.mapInArrow(search(path), schema))
     return found

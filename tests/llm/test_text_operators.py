@@ -219,6 +219,24 @@ def test_short_items_are_found_as_whole_words(spark):
     assert found == [(0, 1, 0), (0, 2, 0), (1, 1, 0), (1, 2, 0), (3, 2, 0), (5, 1, 0), (5, 2, 0), (6, 4, 0)]
 
 
+def test_benchmark_items_do_not_pass_through_the_driver(spark, monkeypatch):
+    items = spark.createDataFrame([(i, f"which panel yields the most on day {i} of the year") for i in range(100, 150)], "item_id long, text string")
+    frame, fetched = type(items), []
+
+    def watched(fetch):
+        def run(self, *args, **options):
+            rows = list(fetch(self, *args, **options))
+            fetched.append(len(rows))
+            return rows
+        return run
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toLocalIterator"):
+            patch.setattr(frame, name, watched(getattr(frame, name)))
+        leaks = benchmark_leaks(items.withColumnRenamed("item_id", "doc_id"), items, error_rate=0, block_chars=500)
+    assert max(fetched, default=0) <= 1
+    assert sorted(map(tuple, leaks.collect())) == [(i, i, 0) for i in range(100, 150)]
+
+
 def test_languages_of_held_back_texts(spark, data_root):
     """At least 95 % right on documents that the model has not seen, without any other evidence."""
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
