@@ -107,8 +107,10 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
 def threads(conversations: DataFrame) -> DataFrame:
     """Conversations (conv_id, turn, role, text) as reply trees in which each turn answers the one before.
 
-    Turns without a number come first, equal ones by role and text.
+    Turns without a number come first, equal ones by role and text.  The
+    tree_id holds the conv_id as its only field, so that the turns without
+    conv_id make a tree too.
     """
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text")).cast("long")
-    return conversations.select(F.col("conv_id").alias("tree_id"), number.alias("message_id"),
+    return conversations.select(F.struct("conv_id").alias("tree_id"), number.alias("message_id"),
                                 F.when(number > 1, number - 1).alias("parent_id"), F.lit(0.0).alias("score"), "role", "text")

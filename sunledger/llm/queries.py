@@ -106,7 +106,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                         read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("learnt"))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(
-        F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        F.col("tree_id.conv_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
         F.sha2(lines, 256).alias("turns_sha256"), F.length("learnt").cast("long").alias("loss_chars"),
         F.sha2("learnt", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
 

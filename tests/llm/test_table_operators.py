@@ -92,3 +92,11 @@ def test_control_strings_come_back(spark):
     assert [tuple(t) for t in row.turns] == [(r, t or "") for _, _, r, t in rows]
     assert row.learnt == "".join(t or "" for _, _, r, t in rows if r == "assistant")
     assert row.formatted.count("</s>") == len(texts)
+
+
+def test_turns_without_conversation_id_are_formatted(spark):
+    """Made-up turns, some without conv_id."""
+    rows = [(1, 1, "user", "hi"), (None, 2, "assistant", "yes"), (None, 1, "user", "there?"), (None, 3, "user", "good"), (1, 2, "assistant", "hello")]
+    chats = format_conversations(best_paths(threads(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))))
+    found = {r.conv_id: [t.text for t in r.turns] for r in chats.select("tree_id.conv_id", read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert found == {1: ["hi", "hello"], None: ["there?", "yes", "good"]}
