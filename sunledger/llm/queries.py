@@ -6,10 +6,12 @@ package to a whole table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sunledger.llm.centroids import cluster_vectors
 from sunledger.llm.chat import best_paths, format_conversations, read_loss_text, read_turns, threads
 from sunledger.llm.decontamination import benchmark_leaks
 from sunledger.llm.language import declared_language, fit_language_model, identify_languages, markup_text
@@ -17,7 +19,7 @@ from sunledger.llm.packing import pack_documents
 from sunledger.llm.quality import judge_quality
 from sunledger.llm.sharding import document_size, shard_by_bytes
 from sunledger.llm.simhash import near_duplicates
-from sunledger.llm.storage import shared_folder
+from sunledger.llm.storage import shared_folder, stored
 from sunledger.llm.token_files import read_document_digests, write_token_files
 from sunledger.llm.tokens import vocabulary
 from sunledger.llm.url_rules import HostRule, HostWordRule, TextRule, address_parts, judge_urls
@@ -139,3 +141,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     paths = write_archives(pages, shared_folder(spark, "archives"))
     return read_archives(spark, paths).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, with components in steps of a 64th.
+
+    Vectors with other than 64 components, or with null or non-finite ones, are
+    left out.  The first centroids are the vectors whose ids have the least
+    SHA-256 digests, so they depend on nothing but the ids.
+    """
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("long"))
+    vectors = stored(table(spark, folder, "embeddings").filter((F.size("embedding") == 64) & usable)
+                     .select("vec_id", whole.alias("vector")), "whole-vectors")
+    digest = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    starts = [r.vector for r in vectors.orderBy(F.asc_nulls_last(digest), "vector").limit(16).collect()]
+    found, centroids = cluster_vectors(vectors, starts, rounds=3)
+    inertia = dict(map(tuple, found.groupBy("cluster").agg(F.sum("distance")).collect()))  # a row a cluster
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    about = spark.createDataFrame([(i, n, sum(inertia.values()), digests[i]) for i, n in inertia.items()],
+                                  "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
