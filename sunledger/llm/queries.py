@@ -16,6 +16,7 @@ from sunledger.llm.chat import best_paths, format_conversations, read_loss_text,
 from sunledger.llm.decontamination import benchmark_leaks
 from sunledger.llm.language import declared_language, fit_language_model, identify_languages, markup_text
 from sunledger.llm.packing import pack_documents
+from sunledger.llm.phrases import collocations
 from sunledger.llm.quality import judge_quality
 from sunledger.llm.sharding import document_size, shard_by_bytes
 from sunledger.llm.simhash import near_duplicates
@@ -163,3 +164,8 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
                                   "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return found.join(F.broadcast(about), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, folder, "documents"))
