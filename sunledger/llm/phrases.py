@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from sunledger.llm.quotient_filter import MOST_ID_BITS, Packing, Run, counted, merged, runs
+from sunledger.llm.quotient_filter import MOST_ID_BITS, Packing, Run, byte_columns, counted, from_byte_columns, merged, runs
 from sunledger.llm.storage import stored
 
 LONGEST = 4
@@ -19,7 +19,8 @@ END = b"."
 MARKS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"." * 9 + b" ")
 CHUNK_BYTES = 8 << 20
 RUN_PHRASES = 1 << 20
-RUN_TYPES = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+NUMBER_BITS = 32
+RUN_TYPES = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
 CHUNKS = "chunk string, tokens binary, words array<struct<lang string, word string, n bigint>>"
 
 
@@ -39,19 +40,21 @@ class _Numbers(dict):
 def numbered_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Cut the texts of ``docs`` (lang, text) into chunks of numbered words, whole texts each.
 
-    ``tokens`` are 32-bit numbers, 0 at the end of each piece; number i is
-    word i - 1 of ``words``, which tells how often it occurs in the chunk.
+    ``tokens`` are numbers of four bytes, all first bytes before all second
+    ones; 0 ends a piece, and number i is word i - 1 of ``words``, which tells
+    how often it occurs in the chunk.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, words, numbers, size = array("i"), [], {}, 0
 
         def chunk() -> pa.RecordBatch:
-            times = np.bincount(np.frombuffer(tokens, np.int32), minlength=len(words) + 1)[1:]
+            numbers = np.frombuffer(tokens, np.int32)
+            times = np.bincount(numbers, minlength=len(words) + 1)[1:]
             langs, texts = zip(*words) if words else ((), ())
             listed = pa.StructArray.from_arrays(
                 [pa.array(langs, pa.string()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(times, pa.int64())], ["lang", "word", "n"])
             return pa.RecordBatch.from_arrays(
-                [pa.array([uuid.uuid4().hex]), pa.array([tokens.tobytes()], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), listed)],
+                [pa.array([uuid.uuid4().hex]), pa.array([byte_columns(numbers, NUMBER_BITS).tobytes()], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), listed)],
                 ["chunk", "tokens", "words"])
 
         for batch in batches:
@@ -95,24 +98,27 @@ def frequent_phrases(chunks: DataFrame, vocabulary: DataFrame, least: int) -> Da
     id_bits = max(8, int(size).bit_length())
     if id_bits > MOST_ID_BITS:
         raise ValueError(f"the vocabulary has more than {1 << MOST_ID_BITS} words; raise the least count")
-    packing = Packing(id_bits, min(2 * id_bits - 1, int((LONGEST - 1) * (n_words or 0) // RUN_PHRASES).bit_length()))
+    quotient_bits = min(id_bits - 1, int((n_words or 0) // RUN_PHRASES).bit_length())
+    packings = {n: Packing(n, id_bits, quotient_bits) for n in range(2, LONGEST + 1)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens, known in zip(batch["tokens"], batch["known"]):
-                numbers = np.frombuffer(tokens.as_buffer(), np.int32)
+                numbers = from_byte_columns(np.frombuffer(tokens.as_buffer(), np.uint8).reshape(NUMBER_BITS // 8, -1))
                 ids = np.zeros(int(numbers.max()) + 1, np.uint32)
                 ids[known.values.field("number").to_numpy()] = known.values.field("id").to_numpy()
-                a, b = _phrases(np.pad(ids[numbers], (0, LONGEST)), packing)
-                found = runs(packing, *counted(a, b, np.ones(len(a), np.int64)))
-                columns = zip(*found) if found else ((),) * len(RUN_TYPES)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, RUN_TYPES)], list(Run._fields))
+                ids = ids[numbers]
+                for packing in packings.values():
+                    a, b = packing.permuted(_phrases(ids, packing.words))
+                    found = runs(packing, *counted(a, b, np.ones(len(a), np.int64)))
+                    columns = zip(*found) if found else ((),) * len(RUN_TYPES)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, RUN_TYPES)], list(Run._fields))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Run] = []
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if held and row[0] != held[-1].quotient:
+                if held and row[:2] != held[-1][:2]:
                     yield frequent(held)
                     held = []
                 held.append(Run(*row))
@@ -120,32 +126,26 @@ def frequent_phrases(chunks: DataFrame, vocabulary: DataFrame, least: int) -> Da
             yield frequent(held)
 
     def frequent(parts: list[Run]) -> pa.RecordBatch:
+        packing = packings[parts[0].words]
         a, b, n = merged(packing, parts)
         enough = n >= least
         ids = packing.restored(a[enough], b[enough])
-        lengths = (ids > 0).sum(axis=1)
-        offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
-        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[ids > 0])), pa.array(n[enough])], ["ids", "n"])
+        offsets = np.arange(0, ids.size + 1, packing.words, np.int32)
+        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.ravel())), pa.array(n[enough])], ["ids", "n"])
 
     listed = chunks.select("chunk", F.posexplode("words").alias("at", "entry")).select("chunk", (F.col("at") + 1).alias("number"), "entry.lang", "entry.word")
     known = listed.join(vocabulary.select("lang", "word", "id"), ["lang", "word"]).groupBy("chunk").agg(
         F.collect_list(F.struct("number", "id")).alias("known"))  # at most the words of one chunk
     filters = chunks.select("chunk", "tokens").join(known, "chunk").select("tokens", "known").mapInArrow(
-        count, "quotient long, remainders binary, counters binary, large binary")
-    return stored(filters.repartition("quotient").sortWithinPartitions("quotient").mapInArrow(merge, "ids array<long>, n long"), "phrases")
-
-
-def _phrases(ids: np.ndarray, packing: Packing) -> tuple[np.ndarray, np.ndarray]:
-    """The permuted numbers of all runs of two to four ids without a 0 between them."""
-    found = []
-    whole = ids > 0
-    for n in range(2, LONGEST + 1):
-        starts = np.flatnonzero(np.logical_and.reduce([whole[i: len(ids) - n + 1 + i] for i in range(n)]))
-        rows = np.zeros((len(starts), LONGEST), np.uint64)
-        for i in range(n):
-            rows[:, i] = ids[starts + i]
-        found.append(packing.permuted(rows))
-    return tuple(np.concatenate(half) for half in zip(*found))
+        count, "words int, quotient long, remainders binary, counters binary, large binary")
+    return stored(filters.repartition("words", "quotient").sortWithinPartitions("words", "quotient").mapInArrow(merge, "ids array<long>, n long"), "phrases")
+
+
+def _phrases(ids: np.ndarray, words: int) -> list[np.ndarray]:
+    """The first, second and further ids of all runs of so many ids without a 0 among them."""
+    places = [ids[i: max(0, len(ids) - words + 1) + i] for i in range(words)]
+    whole = np.logical_and.reduce([x > 0 for x in places])
+    return [x[whole] for x in places]
 
 
 def _inner(ids: Column) -> Column:

@@ -8,17 +8,19 @@ import numpy as np
 import pytest
 
 from sunledger.llm.phrases import collocations, numbered_chunks
-from sunledger.llm.quotient_filter import Packing, counted, merged, runs
+from sunledger.llm.quotient_filter import Packing, counted, from_byte_columns, merged, runs
 
 
+@pytest.mark.parametrize("words", [2, 3, 4])
 @pytest.mark.parametrize("bits", [(8, 0), (17, 9), (31, 24)])
-def test_filters_give_back_every_phrase_and_count(bits):
-    packing = Packing(*bits)
+def test_filters_give_back_every_phrase_and_count(words, bits):
+    packing = Packing(words, *bits)
     rng = np.random.default_rng(1)
-    ids = rng.integers(0, 1 << packing.id_bits, (4000, 4))
-    ids[:50] = [(1 << packing.id_bits) - 1, 0, 1, 2]
-    a, b = packing.permuted(ids)
+    ids = rng.integers(0, 1 << packing.id_bits, (4000, words))
+    ids[:50] = [(1 << packing.id_bits) - 1, 0, 1, 2][:words]
+    a, b = packing.permuted(ids.T)
     assert packing.restored(a, b).tolist() == ids.tolist()
+    assert max(a.max(), b.max()) < 1 << packing.half_bits
     parts, expected = [], Counter()
     for own in np.split(np.arange(4000), 4):
         own = np.concatenate((own, own[:100]))
@@ -26,8 +28,11 @@ def test_filters_give_back_every_phrase_and_count(bits):
         parts += runs(packing, *counted(a[own], b[own], times))
         for phrase, n in zip(map(tuple, ids[own].tolist()), times.tolist()):
             expected[phrase] += n
-    left, right, n = merged(packing, parts)
-    assert dict(zip(map(tuple, packing.restored(left, right).tolist()), n.tolist())) == expected
+    found = {}
+    for quotient in {p.quotient for p in parts}:
+        left, right, n = merged(packing, [p for p in parts if p.quotient == quotient])
+        found |= zip(map(tuple, packing.restored(left, right).tolist()), n.tolist())
+    assert found == expected
     assert [len(x) for x in counted(a[:0], b[:0], a[:0])] == [0, 0, 0] and runs(packing, a[:0], b[:0], a[:0]) == []
 
 
@@ -75,5 +80,5 @@ def test_chunks_are_bounded_and_lose_no_word(spark):
     assert 8 <= len(chunks) <= 12
     assert sum(w.n for c in chunks for w in c.words if w.word == "two") == 200
     for c in chunks:
-        spelt = [c.words[i - 1].word if i else "" for i in np.frombuffer(c.tokens, np.int32)]
+        spelt = [c.words[i - 1].word if i else "" for i in from_byte_columns(np.frombuffer(c.tokens, np.uint8).reshape(4, -1)).tolist()]
         assert spelt[:5] == ["one", "two", c.words[2].word, "", "two"]
