@@ -72,39 +72,41 @@ class ItemIndex:
     """Finds in a text the pieces of all items at once, then measures what lies around them."""
 
     def __init__(self, items: tuple[Item, ...]):
-        pieces: dict[str, list[tuple[Item, int]]] = {}
-        for item in items:
+        self._items = items
+        pieces: dict[str, list[tuple[int, int]]] = {}
+        for number, item in enumerate(items):
             for at, piece in item.pieces():
-                pieces.setdefault(piece, []).append((item, at))
+                pieces.setdefault(piece, []).append((number, at))
         self._pieces = ahocorasick.Automaton()
         for piece, uses in pieces.items():
             self._pieces.add_word(piece, (len(piece), uses))
         self._pieces.make_automaton()
 
-    def leaks(self, text: str) -> dict[int, int]:
-        """The items within their edit budget of a part of the text, and their distances."""
+    def leaks(self, text: str) -> list[tuple[int, int]]:
+        """The ids of all items within their edit budget of a part of the text, and their distances."""
         if not len(self._pieces):
-            return {}
+            return []
         found: dict[int, int] = {}
         measured: dict[int, range] = {}
         for end, (length, uses) in self._pieces.iter(text):
-            for item, at in uses:
+            for number, at in uses:
+                item = self._items[number]  # items may share an id
                 start = end + 1 - length - at
-                if found.get(item.item_id) == 0 or start in measured.get(item.item_id, ()):
+                if found.get(number) == 0 or start in measured.get(number, ()):
                     continue
                 if item.whole_words and not (_word_edge(text, start) and _word_edge(text, end + 1)):
                     continue
                 if text.startswith(item.text, max(0, start)):
-                    found[item.item_id] = 0
+                    found[number] = 0
                     continue
                 # Starts up to twice the budget further on lie in the same stretch.
                 starts = range(start, start + 2 * item.budget + 1)
                 stretch = text[max(0, start - item.budget): starts[-1] + len(item.text) + item.budget]
                 distance = least_edits(item.text, stretch)
-                measured[item.item_id] = starts
+                measured[number] = starts
                 if distance <= item.budget:
-                    found[item.item_id] = min(distance, found.get(item.item_id, distance))
-        return found
+                    found[number] = min(distance, found.get(number, distance))
+        return [(self._items[number].item_id, distance) for number, distance in found.items()]
 
 
 @lru_cache(maxsize=2)
@@ -149,7 +151,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, *, error_rate: float = 0.
     tasks read from shared storage.
 
     Returns doc_id, item_id and distance, one row for each document and item,
-    with the least distance found.  Items under ``min_chars`` say little, so
+    with the least distance found.  Items are told apart by their rows, not
+    their ids: several texts under one id are all searched for.  Items under ``min_chars`` say little, so
     they must occur without edits and as whole words.  Null and blank texts and
     null ids of items leak nothing.  Repeated documents and items give repeated
     rows.
@@ -160,7 +163,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, *, error_rate: float = 0.
             for batch in batches:
                 rows = [(doc_id, item_id, distance)
                         for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)) if text
-                        for item_id, distance in index.leaks(plain(text)).items()]
+                        for item_id, distance in index.leaks(plain(text))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], schema=ARROW_LEAKS)
         return run

@@ -186,7 +186,7 @@ def test_item_index_finds_what_measuring_everywhere_finds():
             item[rng.randrange(15)] = rng.choice(letters + "x")
         budget = rng.randint(1, 3)
         distance = least_edits("".join(item), text)
-        assert ItemIndex((Item(1, "".join(item), budget),)).leaks(text) == ({1: distance} if distance <= budget else {})
+        assert ItemIndex((Item(1, "".join(item), budget),)).leaks(text) == ([(1, distance)] if distance <= budget else [])
 
 
 def test_least_edits_and_leaks(spark):
@@ -211,6 +211,19 @@ def test_least_edits_and_leaks(spark):
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block_chars", [1, 300, 4_000_000])
+def test_every_text_under_one_item_id_is_found(spark, block_chars):
+    """Made-up items that share ids and pieces, some repeated, against the distance to every one of them."""
+    rng = random.Random(8)
+    base = [" ".join(rng.choices(WORDS, k=8)) for _ in range(4)]
+    items = [(i % 3, text) for i, text in enumerate(base + [b[:-3] + "xyz" for b in base] + base[:2])]
+    docs = [(i, f"{rng.choice(base)} {b.replace('e', 'u', 1)} {rng.choice(base)[5:]}") for i, b in enumerate(base * 3)]
+    expected = sorted((d, i, n) for d, text in docs for i, item in items if (n := least_edits(item, text)) <= int(0.05 * len(item)))
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string"), block_chars=block_chars)
+    assert sorted(map(tuple, found.collect())) == expected and len({n for *_, n in expected}) > 1
+
+
 def test_short_items_are_found_as_whole_words(spark):
     texts = ["So: WHAT is\npi?", "what is pi?", "what is pie?", "somewhat is pi?", "what was pi?", "what is pi?x somewhat is pi? (what is pi?)", "the sum"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
