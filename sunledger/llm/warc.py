@@ -135,7 +135,7 @@ class Archive:
 def _candidates(batches):
     """For each place that looks like a record: where its chain leaves the range."""
     for batch in batches:
-        for path, low, high in zip(*(c.to_pylist() for c in batch.columns)):
+        for number, path, low, high in zip(*(c.to_pylist() for c in batch.columns)):
             archive = Archive(path)
             data = archive.read(low, high - low + 10)
             leaves: dict[int, int] = {}
@@ -145,13 +145,16 @@ def _candidates(batches):
                     leaves[at] = leaves.get(head.next, head.next)  # a broken chain ends at no candidate
             n = len(leaves)
             yield pa.RecordBatch.from_arrays([pa.array([path] * n, pa.string()), pa.array(leaves.keys(), pa.int64()),
-                                              pa.array(leaves.values(), pa.int64()), pa.array([high] * n, pa.int64())],
-                                             ["path", "at", "next", "high"])
+                                              pa.array(leaves.values(), pa.int64()), pa.array([high] * n, pa.int64()),
+                                              pa.array([number] * n, pa.int32())],
+                                             ["path", "at", "next", "high", "range"])
 
 
 def chain_starts(spark: SparkSession, paths: list[str], range_bytes: int) -> DataFrame:
     """The first true record in each range of the files, as path, at and the range's end ``high``.
 
+    Each range has a partition of its own, as its few bytes here stand for much reading.
+
     Tasks look through one range each and give for every candidate the place
     where its chain leaves the range.  Those pointers are joined with
     themselves, so that each round doubles their reach, while the places
@@ -160,8 +163,9 @@ def chain_starts(spark: SparkSession, paths: list[str], range_bytes: int) -> Dat
     """
     sizes = [(path, Archive(path).size) for path in paths]
     ranges = [(path, low, min(low + range_bytes, size)) for path, size in sizes for low in range(0, size, range_bytes)]
-    tasks = spark.createDataFrame(ranges, "path string, low long, high long").repartition(max(1, len(ranges)))
-    found = stored(tasks.mapInArrow(_candidates, "path string, at long, next long, high long"), "archive-candidates")
+    numbered = [(i, *r) for i, r in enumerate(ranges)]
+    tasks = spark.createDataFrame(numbered, "range int, path string, low long, high long").repartitionById(max(1, len(ranges)), F.col("range"))
+    found = stored(tasks.mapInArrow(_candidates, "path string, at long, next long, high long, range int"), "archive-candidates")
     pointers = found.select("path", "at", "next")
     reached = found.filter("at = 0").select("path", "at")
     for _ in range(max((size // range_bytes for _, size in sizes), default=0).bit_length()):
@@ -169,7 +173,8 @@ def chain_starts(spark: SparkSession, paths: list[str], range_bytes: int) -> Dat
         reached = stored(reached.union(ahead).distinct(), "archive-reached")
         further = pointers.select("path", F.col("at").alias("next"), F.col("next").alias("after"))
         pointers = stored(pointers.join(further, ["path", "next"]).select("path", "at", F.col("after").alias("next")), "archive-pointers")
-    return found.join(reached, ["path", "at"]).select("path", "at", "high")
+    starts = found.join(reached, ["path", "at"]).repartitionById(max(1, len(ranges)), F.col("range"))
+    return starts.select("path", "at", "high")
 
 
 def read_archives(spark: SparkSession, paths: list[str], *, range_bytes: int = 64 << 20) -> DataFrame:
@@ -195,8 +200,7 @@ def read_archives(spark: SparkSession, paths: list[str], *, range_bytes: int = 6
                         rows, size = [], 0
                 yield _pages(rows)
 
-    starts = chain_starts(spark, paths, range_bytes)
-    return starts.repartition("path", "at").mapInArrow(read, PAGES)
+    return chain_starts(spark, paths, range_bytes).mapInArrow(read, PAGES)
 
 
 PAGES = ("page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long")
