@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,19 +13,24 @@ from pyspark.sql import Column, DataFrame, functions as F
 from sunledger.llm.storage import stored
 
 CELLS = 1 << 16
+SLICE = 1 << 20
+TEXTS_AT_ONCE = 256
 UNKNOWN = "und"
 BLANK = ord(" ")
 LETTERS = np.array([b if b >= 0x80 or chr(b).isalpha() else BLANK for b in range(256)], np.uint32)
 
 
-def trigram_cells(text: str) -> np.ndarray:
+def trigram_cells(text: str) -> Iterator[np.ndarray]:
     """The cell of each run of three bytes around a letter's byte, in lower case.
 
-    Digits, marks and white space all count as a blank.
+    Digits, marks and white space all count as a blank.  The cells come in
+    slices of the text, so a long one takes little more memory than a short one.
     """
-    data = LETTERS[np.frombuffer(text.lower().encode(), np.uint8)]
-    runs = (data[:-2] << 16 | data[1:-1] << 8 | data[2:])[data[1:-1] != BLANK]
-    return (runs * np.uint32(2654435761)) >> np.uint32(16)  # multiplicative hashing to 16 bits
+    for start in range(0, len(text), SLICE):
+        after = text[start + SLICE: start + SLICE + 2].lower().encode()[:2]  # ends the runs that begin in this slice
+        data = LETTERS[np.frombuffer(text[start: start + SLICE].lower().encode() + after, np.uint8)]
+        runs = (data[:-2] << 16 | data[1:-1] << 8 | data[2:])[data[1:-1] != BLANK]
+        yield (runs * np.uint32(2654435761)) >> np.uint32(16)  # multiplicative hashing to 16 bits
 
 
 @dataclass(frozen=True)
@@ -39,9 +45,9 @@ class LanguageModel:
 
         Trigrams overlap, so each counts for a third.
         """
-        if not text or not re.search(r"[^\W\d_]", text) or len(cells := trigram_cells(text)) == 0:
+        if not text or not re.search(r"[^\W\d_]", text):
             return [0.0] * len(self.languages)
-        total = self.weights[:, cells].sum(axis=1, dtype=np.float64) / 3
+        total = sum(self.weights[:, cells].sum(axis=1, dtype=np.float64) for cells in trigram_cells(text)) / 3
         return (total - total.max()).tolist()
 
 
@@ -63,9 +69,8 @@ def fit_language_model(labelled: DataFrame, max_rows: int = 2000) -> LanguageMod
               .dropDuplicates(["lang", "hash"]))
     counts: dict[str, np.ndarray] = {}
     for text, lang in chosen.select("text", "lang").toLocalIterator():
-        if len(cells := trigram_cells(text)):
-            counts.setdefault(lang, np.zeros(CELLS))
-            counts[lang] += np.bincount(cells, minlength=CELLS)
+        for cells in trigram_cells(text):
+            counts[lang] = counts.get(lang, 0.0) + np.bincount(cells, minlength=CELLS)
     languages = sorted(counts)
     table = np.array([counts[x] for x in languages] + [np.zeros(CELLS)]) + 0.5
     return LanguageModel((*languages, UNKNOWN), np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32))
@@ -106,7 +111,7 @@ def identify_languages(texts: DataFrame, model: LanguageModel, *, weight: float
                           F.array(F.lit(0.0)).alias("evidence")).schema
 
     def read(batches):
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
             row, text = batch.columns
             values = text.to_pylist()
             letters = [bool(t and re.search(r"[^\W\d_]", t)) for t in values]

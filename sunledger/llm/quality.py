@@ -91,12 +91,15 @@ def failure_prior(hosts: DataFrame) -> BetaPrior:
     return BetaPrior(mean * weight, (1 - mean) * weight)
 
 
-def judge_quality(docs: DataFrame, *, host: str = "source", most_failures: float = 0.5) -> DataFrame:
+def judge_quality(docs: DataFrame, *, host: str = "source", most_failures: float = 0.5, doubt: float = 3.0) -> DataFrame:
     """Judge documents by the base rules and by how often their host fails all rules.
 
     A host's failure rate is drawn towards that of the other hosts, the more
     so the fewer documents it has.  All documents of a host whose rate is then
-    above ``most_failures`` go.
+    above ``most_failures`` go.  Documents that pass the base rules but fail
+    another one go if their host is worse than the rest: its rate lies more
+    than ``doubt`` standard deviations above the general one.  Hosts that
+    differ only by chance are never that far apart.
 
     Returns the columns of ``docs`` without its text, the counts of
     ``text_measures``, ``base_failed`` and ``kept``.  Columns of ``docs`` with
@@ -109,6 +112,9 @@ def judge_quality(docs: DataFrame, *, host: str = "source", most_failures: float
                    .agg(F.count("*").alias("n_docs"), F.count_if("_failed").alias("n_failed")), "quality-hosts")
     prior = failure_prior(hosts)
     rate = (F.col("n_failed") + prior.failed) / (F.col("n_docs") + prior.failed + prior.passed)
-    rejected = hosts.filter(rate > most_failures).select(host, F.lit(True).alias("_host_rejected"))
-    judged = measured.join(rejected, host, "left")
-    return judged.withColumn("kept", ~F.col("base_failed") & F.col("_host_rejected").isNull()).drop("_host_rejected", "_failed")
+    general = prior.failed / (prior.failed + prior.passed)
+    error = F.sqrt(rate * (1 - rate) / (F.col("n_docs") + prior.failed + prior.passed + 1))
+    verdicts = hosts.select(host, (rate > most_failures).alias("_rejected"), (rate - general > doubt * error).alias("_doubted"))
+    judged = measured.join(verdicts, host, "left")
+    refused = F.coalesce(F.col("_rejected") | (F.col("_failed") & F.col("_doubted")), F.lit(False))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~refused).drop("_rejected", "_doubted", "_failed")

@@ -29,4 +29,16 @@ def shared_folder(spark: SparkSession, name: str) -> str:
 
 def located(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that serves a path or URI, and the path within it."""
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(arrow_uri(path))
+
+
+def arrow_uri(path: str) -> str:
+    """A path as Spark names it in the form that Arrow understands."""
+    scheme, colon, rest = path.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return "s3:" + rest
+    if scheme == "dbfs":  # mounted as a local folder on every machine
+        return "/dbfs/" + rest.lstrip("/")
+    if scheme == "file" and not rest.startswith("//"):
+        return "file://" + rest
+    return path

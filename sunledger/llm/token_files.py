@@ -16,6 +16,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -73,34 +74,37 @@ class SequenceWriter:
 
 
 class SequenceReader:
-    """Random access to the sequences and documents of one pair of files."""
+    """Random access to the sequences and documents of one pair of files.
+
+    A local file is mapped into memory, so only what is looked at is read and
+    nothing is copied.  Of files elsewhere a whole batch is read at a time.
+    """
 
     def __init__(self, path: str):
         files, at = located(path)
-        self._file = pa.ipc.open_file(files.open_input_file(at))
+        local = isinstance(files, fs.LocalFileSystem)
+        self._file = pa.ipc.open_file(pa.memory_map(at) if local else files.open_input_file(at))
         self._index = pa.ipc.open_file(files.open_input_file(at + ".documents"))
         self.length = self._file.schema.field("ids").type.list_size
-        self._held = (-1, *(np.empty(0),) * 2)
+        self._held: tuple[int, pa.RecordBatch | None] = (-1, None)
 
-    def _batch(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of batch i, a view of the file's bytes, and their mask."""
+    def _batch(self, i: int) -> tuple[pa.Array, pa.Array]:
+        """All ids of batch i and their mask, as views of the file's bytes."""
         if self._held[0] != i:
-            ids, mask = (c.values for c in self._file.get_batch(i).columns)
-            self._held = i, ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
-        return self._held[1:]
+            self._held = i, self._file.get_batch(i)
+        return tuple(c.values for c in self._held[1].columns)
 
     def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of sequence i, and its mask, which is false where it is padded."""
+        """The ids of sequence i, a view of the file, and its mask, which is false where it is padded."""
         batch, row = divmod(i, SEQUENCES_PER_BATCH)
-        at = slice(row * self.length, (row + 1) * self.length)
-        ids, mask = self._batch(batch)
-        return ids[at], mask[at]
+        ids, mask = (c.slice(row * self.length, self.length) for c in self._batch(batch))
+        return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
 
     def span(self, start: int, length: int):
         """The ids from start on, as views of one batch after another."""
         while length > 0:
             batch, at = divmod(start, self.length * SEQUENCES_PER_BATCH)
-            ids = self._batch(batch)[0][at: at + length]
+            ids = self._batch(batch)[0].slice(at, length).to_numpy()
             yield ids
             start, length = start + len(ids), length - len(ids)
 

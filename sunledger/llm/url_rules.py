@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)(.*)$"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TOKEN = "[a-z0-9]+"
+PIECE = "*"  # marks three letters of a host, which rules with a star are filed under
 
 
 class HostRule(NamedTuple):
@@ -63,7 +64,11 @@ class HostWordRule(NamedTuple):
         return rf"(?i)^(?:[^/?#]*[^a-z0-9/?#])?{self.word.replace('*', '[a-z0-9]*')}(?![a-z0-9])"
 
     def tokens(self) -> set[str]:
-        return set() if "*" in self.word else {self.word.lower()}
+        """The word itself, or the three-letter pieces of what stands between its stars."""
+        if "*" not in self.word:
+            return {self.word.lower()}
+        parts = self.word.lower().split("*")
+        return {PIECE + part[i:i + 3] for part in parts for i in range(len(part) - 2)}
 
 
 def address_parts(url: Column) -> tuple[Column, Column, Column]:
@@ -75,13 +80,34 @@ def address_parts(url: Column) -> tuple[Column, Column, Column]:
     return F.translate(parts[0], UPPER, LOWER), parts[1], parts[2]
 
 
+def load_rules(rows: DataFrame) -> list[HostRule | TextRule | HostWordRule]:
+    """Rules from a table of kind (host, text or word), verdict, value and, for host rules, path.
+
+    Rows without verdict or value are no rules.  A host rule without path holds for the whole host.
+    """
+    found = []
+    for kind, verdict, value, path in rows.select("kind", "verdict", "value", "path").dropna(subset=["verdict", "value"]).distinct().toLocalIterator():
+        found.append(HostRule(verdict, value, path or "/") if kind == "host" else {"text": TextRule, "word": HostWordRule}[kind](verdict, value))
+    return found
+
+
+def asked_keys(address: Column) -> Column:
+    """All that rules fitting an address can be filed under: its tokens, and the three-letter pieces of its host."""
+    lower = F.lower(address)
+    host = F.regexp_extract(lower, "^[^/?#]*", 0)
+    pieces = F.when(F.length(host) > 2, F.transform(F.sequence(F.lit(1), F.length(host) - 2), lambda i: F.concat(F.lit(PIECE), F.substring(host, i, F.lit(3)))))
+    return F.concat(F.regexp_extract_all(lower, F.lit(f"({TOKEN})"), 1), F.coalesce(pieces, F.array().cast("array<string>")))
+
+
 def judge_urls(pages: DataFrame, host_rules: Sequence[HostRule], text_rules: Sequence[TextRule | HostWordRule] = ()) -> DataFrame:
     """Judge every page's url by the longest host rule that fits, else by the text and word rules.
 
     Each rule is filed under that of its tokens which the urls hold least
-    often.  A url's tokens then fetch the few rules that can fit it, and only
-    their patterns run.  Rules without a whole token are tried on every url.
-    Rules come as a list from the caller, so they fit every machine's memory.
+    often; one with a star, under three letters of its word.  A url's own
+    tokens then fetch the few rules that can fit it, and only their patterns
+    run.  Only a rule without any whole token, such as a bare ``?``, is tried on
+    every url.  Rules come as a list from the caller, so they fit every
+    machine's memory.  Equal urls are judged once.
 
     Returns the columns of ``pages`` with ``host``, ``path``, ``rule`` (the
     host rule's host and path, else null) and ``verdict``; columns of these
@@ -94,24 +120,23 @@ def judge_urls(pages: DataFrame, host_rules: Sequence[HostRule], text_rules: Seq
     ranked = sorted(text_rules, key=lambda r: r.verdict == "block")
     ranked += sorted(host_rules, key=lambda r: (len(r.name), r.verdict == "block", r.name))
     host, path, rest = address_parts(F.col("url"))
-    rows = pages.drop("host", "path", "rule", "verdict").select(
-        F.struct("*").alias("page"), host.alias("host"), path.alias("path"), rest.alias("rest"))
-    rows = rows.withColumn("row", F.monotonically_increasing_id())
     # Only rules of a host need one; the others see the whole of a url without ://.
-    url = F.coalesce("page.url", F.lit(""))
-    address = F.when(url.contains("://"), F.concat("host", "path", "rest")).otherwise(url)
-    tokens = F.array_distinct(F.regexp_extract_all(F.lower(address), F.lit(f"({TOKEN})"), 1))
+    address = F.when(F.col("url").contains("://"), F.concat(host, path, rest)).otherwise(F.col("url"))
+    filed_under = sorted(set().union(*(r.tokens() for r in ranked)))
+    known = F.array(*map(F.lit, filed_under)).cast("array<string>")
+    urls = pages.select("url").dropna().distinct().select("url", host.alias("host"), address.alias("address"))
+    urls = urls.withColumn("keys", F.array_intersect(asked_keys(F.col("address")), known))
 
-    known = sorted(set().union(*(r.tokens() for r in ranked)))
-    seen = rows.select(F.explode(tokens).alias("token")).filter(F.col("token").isin(known)).groupBy("token").count()
+    seen = urls.select(F.explode("keys").alias("key")).groupBy("key").count()
     counts = dict(map(tuple, seen.collect()))  # at most the rules' own tokens
     filed = [(min(r.tokens(), key=lambda t: (counts.get(t, 0), t), default=""), r.pattern(), rank, r.name, r.verdict)
              for rank, r in enumerate(ranked)]
-    index = spark.createDataFrame(filed, "token string, pattern string, rank int, rule string, verdict string")
+    index = spark.createDataFrame(filed, "key string, pattern string, rank int, rule string, verdict string")
 
-    asked = rows.select("row", "host", address.alias("address"), F.explode(F.array_append(tokens, F.lit(""))).alias("token"))
-    fitting = (asked.join(F.broadcast(index.select("token", "pattern", "rank", "rule")), "token")
-               .filter("(rule is null or host != '') and address rlike pattern").groupBy("row").agg(F.max("rank").alias("rank")))
+    asked = urls.select("url", "host", "address", F.explode(F.array_append("keys", F.lit(""))).alias("key"))
+    fitting = (asked.join(F.broadcast(index.select("key", "pattern", "rank", "rule")), "key")
+               .filter("(rule is null or host != '') and address rlike pattern").groupBy("url").agg(F.max("rank").alias("rank")))
     won = fitting.join(F.broadcast(index.select("rank", "rule", "verdict")), "rank").drop("rank")
-    return rows.join(won, "row", "left").select(
+    rows = pages.drop("host", "path", "rule", "verdict").select(F.struct("*").alias("page"), "url", host.alias("host"), path.alias("path"))
+    return rows.join(won, "url", "left").select(
         "page.*", "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"))

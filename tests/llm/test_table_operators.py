@@ -1,10 +1,15 @@
 """Operators made of DataFrame functions alone, against plain versions of their definitions."""
 
+import random
+import re
+
 from sunledger.llm.chat import best_paths, format_conversations, read_loss_text, read_turns, threads
 from sunledger.llm.components import connected_components
 from sunledger.llm.queries import url_verdicts
 from sunledger.llm.sharding import shard_by_bytes
-from sunledger.llm.url_rules import HostRule, HostWordRule, TextRule, judge_urls
+from sunledger.llm.quality import judge_quality
+from sunledger.llm.storage import arrow_uri
+from sunledger.llm.url_rules import HostRule, HostWordRule, TextRule, judge_urls, load_rules
 from pyspark.sql import functions as F
 
 
@@ -100,3 +105,44 @@ def test_turns_without_conversation_id_are_formatted(spark):
     chats = format_conversations(best_paths(threads(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))))
     found = {r.conv_id: [t.text for t in r.turns] for r in chats.select("tree_id.conv_id", read_turns(F.col("formatted")).alias("turns")).collect()}
     assert found == {1: ["hi", "hello"], None: ["there?", "yes", "good"]}
+
+
+def test_indexed_rules_equal_trying_every_rule(spark):
+    """Made-up addresses and rules, loaded from a table; wildcard words are filed like all others."""
+    rng = random.Random(6)
+    words = ["casino", "win", "bestcasino24", "news", "en", "poker", "pokerroom", "x", "shop"]
+    urls = ["/".join([f"http://{rng.choice(words)}.{rng.choice(words)}.{rng.choice(['org', 'com'])}", *rng.choices(words, k=2)]) for _ in range(300)] + [None, "casino.org/x"]
+    table = [("host", "block", "news.com", "/en/"), ("host", "allow", "com", None), ("word", "block", "*casino*", None), ("word", "allow", "poker*", None),
+             ("text", "block", "/shop", None), ("text", "block", "/win/*x", None), ("word", "block", None, None)]
+    rules = load_rules(spark.createDataFrame(table, "kind string, verdict string, value string, path string"))
+    hosts, others = [r for r in rules if isinstance(r, HostRule)], [r for r in rules if not isinstance(r, HostRule)]
+    assert len(rules) == 6 and all(r.tokens() for r in rules if r != TextRule("block", "/shop"))
+
+    def plain(url):
+        if url is None:
+            return "allow"
+        address = url.partition("://")[2] or url
+        fits = [r for r in hosts if "://" in url and re.search(r.pattern(), address)] or [r for r in others if re.search(r.pattern(), address)]
+        return max(fits, key=lambda r: (len(r.name or ""), r.verdict == "block")).verdict if fits else "allow"
+
+    judged = judge_urls(spark.createDataFrame([(u, i) for i, u in enumerate(urls + urls[:9])], "url string, page_id long"), hosts, others).collect()
+    assert len(judged) == len(urls) + 9
+    assert all(r.verdict == plain(r.url) for r in judged) and {r.verdict for r in judged} == {"allow", "block"}
+
+
+def test_hosts_decide_on_doubtful_documents(spark):
+    """Made-up documents: clean ones, and ones with many symbols, which pass the base rules."""
+    clean = "the sun rises over a quiet field and warms every panel until evening falls again while nobody looks at it today"
+    doubtful = clean + " ### $$$"
+    rows = [(i, clean if i % 50 else doubtful, f"host{i % 8}") for i in range(1600)] + [(2000 + i, doubtful if i % 3 == 0 else clean, "bad") for i in range(300)]
+    rows += [(3000 + i, doubtful, "worst") for i in range(200)] + [(4000, doubtful, None), (4001, None, "bad"), (4002, doubtful, "new"), (4003, clean, "new")]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    gone = {r.doc_id for r in judged if not r.kept}
+    assert gone == {i for i, text, host in rows if text is None or host == "worst" or host == "bad" and text == doubtful}
+
+
+def test_paths_as_arrow_names_them():
+    assert arrow_uri("s3a://bucket/a b") == "s3://bucket/a b"
+    assert arrow_uri("dbfs:/tmp/x") == "/dbfs/tmp/x"
+    assert arrow_uri("file:/tmp/x") == "file:///tmp/x"
+    assert [arrow_uri(p) for p in ("/tmp/x", "file:///tmp/x", "hdfs://h:1/x", "gs://b/x")] == ["/tmp/x", "file:///tmp/x", "hdfs://h:1/x", "gs://b/x"]
