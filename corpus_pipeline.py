@@ -21,50 +21,59 @@ from sunledger.llm.simhash import near_duplicates
 from sunledger.llm.storage import stored
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Documents read from files, each in ``doc``, with a number in ``row_key`` that no other row has.
+
+    The key is made of the row's file and place therein, so every reading gives
+    the same, however the files are split among tasks.
+    """
+    paths = sorted(r.file_path for r in docs.select("_metadata.file_path").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "file long, path string")
+    placed = docs.select(F.struct(*docs.columns).alias("doc"), F.struct("_metadata.file_path", "_metadata.row_index").alias("place"))
+    return placed.join(F.broadcast(files), F.col("place.file_path") == F.col("path")).select(
+        "doc", (F.shiftleft("file", 40) + F.col("place.row_index")).alias("row_key"))
+
+
+def without(rows: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    """The documents among ``rows`` whose row_key is not in ``rejected``.
+
+    The keys are written first.  Spark then knows their size and sends them to
+    all tasks while they are few, so that texts need not be moved.
+    """
+    return rows.join(stored(rejected.select("row_key"), name), "row_key", "left_anti").select("doc.*")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop short and repetitive documents, and those of hosts where most fail."""
-    judged = judge_quality(docs.select(F.struct("*").alias("doc"), "text", "source"))
-    return judged.filter("kept").select("doc.*")
+    rows = with_row_key(docs)
+    judged = judge_quality(rows.select("row_key", "doc.text", "doc.source"))
+    return without(rows, judged.filter("not kept"), "poor-documents")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in none of the languages that the documents declare."""
-    texts = docs.select(F.struct("*").alias("doc"), "text", F.col("lang").alias("declared"),
-                        F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"))
-    return identify_languages(texts, fit_language_model(docs)).filter("kept").select("doc.*")
-
-
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Documents read from files, with a number in ``row_key`` that no other row has.
-
-    It is made of the row's file and place therein, so every reading gives the
-    same, however the files are split among tasks.
-    """
-    paths = sorted(r.file_path for r in docs.select("_metadata.file_path").distinct().collect())
-    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "row_file long, row_path string")
-    placed = docs.select("*", F.col("_metadata.file_path").alias("row_path"), F.col("_metadata.row_index").alias("row_index"))
-    return placed.join(F.broadcast(files), "row_path").select(
-        *docs.columns, (F.shiftleft("row_file", 40) + F.col("row_index")).alias("row_key"))
+    rows = with_row_key(docs)
+    texts = rows.select("row_key", "doc.text", F.col("doc.lang").alias("declared"),
+                        F.lit(None).cast("string").alias("suffix"), F.col("doc.source").alias("host"))
+    return without(rows, identify_languages(texts, fit_language_model(docs)).filter("not kept"), "unknown-languages")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the smallest id, or any if none has one."""
     rows = with_row_key(docs)
-    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=4, distance=4)
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "doc.text"), shingle_words=4, distance=4)
     groups = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id")
-                    .join(rows.select("row_key", "doc_id"), "row_key"), "duplicate-groups")
+                    .join(rows.select("row_key", "doc.doc_id"), "row_key"), "duplicate-groups")
     order = F.struct(F.isnull("doc_id").alias("without_id"), "doc_id", "row_key")
     first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
-    others = stored(groups.select("row_key").join(first, "row_key", "left_anti"), "duplicates")
-    return rows.join(others, "row_key", "left_anti").select(docs.columns)
+    return without(rows, groups.join(first, "row_key", "left_anti"), "duplicates")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain an item of the folder's benchmark."""
     rows = with_row_key(docs)
-    leaks = benchmark_leaks(rows.select(F.col("row_key").alias("doc_id"), "text"), table(spark, folder, "benchmark"))
-    leaks = stored(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "leaks")
-    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
+    leaks = benchmark_leaks(rows.select(F.col("row_key").alias("doc_id"), "doc.text"), table(spark, folder, "benchmark"))
+    return without(rows, leaks.select(F.col("doc_id").alias("row_key")).distinct(), "leaks")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
