@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.operators import (
     audits, compliance, fleet, incidents, ingest, models, outages, performance, registry, site, verdicts,
 )
-from sunledger.plans import batch, dashboard, storage
+from sunledger.plans import batch, dashboard, history, storage
 from sunledger.plans.workspace import run_folder
 from sunledger.sources import tables
 from sunledger.sources.raw_csv import read_raw_delivery
@@ -355,11 +355,16 @@ def _sub(path: str, leaf: str) -> str:
     return path.rstrip("/") + "/" + leaf
 
 
-def ingest_telemetry(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+FRESH = "delivery"  # names the only delivery of a folder that no other run uses
+
+
+def ingest_telemetry(spark: SparkSession, folder: str, output: str | None = None, delivery: str | None = None) -> DataFrame:
     """Normalise the raw delivery into readings stored by system, with a quarantine of rejects.
 
     Returns the stored readings.  output is the folder that receives
-    ``readings`` and ``quarantine``; by default a fresh folder.
+    ``readings`` and ``quarantine``; by default a fresh folder.  delivery names
+    what the folder's raw lines hold now; a delivery taken in under its name is
+    not taken in again.  Without a name the text is read once more to make one.
     """
     out = output or run_folder(spark, "ingest")
     return batch.ingest_delivery(
@@ -368,6 +373,7 @@ def ingest_telemetry(spark: SparkSession, folder: str, output: str | None = None
         _sub(out, "readings"),
         _sub(out, "quarantine"),
         _sub(out, "judged"),
+        delivery if output else FRESH,
     )
 
 
@@ -398,15 +404,21 @@ def load_performance(spark: SparkSession, folder: str, output: str | None = None
     return storage.load_performance(spark, store)
 
 
-def performance_refresh_systems(spark: SparkSession, folder: str, store: str, work: str | None = None) -> DataFrame:
+def performance_refresh_systems(
+    spark: SparkSession, folder: str, store: str, work: str | None = None, delivery: str | None = None
+) -> DataFrame:
     """Replace every system of the raw delivery in store, the readings that ``load_performance`` wrote."""
     lines = tables.read_telemetry_lines(spark, folder)
-    return batch.refresh_performance(spark, lines, store, work or run_folder(spark, "refresh"))
+    return batch.refresh_performance(spark, lines, store, work or run_folder(spark, "refresh"), delivery)
 
 
-def compliance_refresh(spark: SparkSession, folder: str, store: str, work: str | None = None) -> DataFrame:
+def compliance_refresh(
+    spark: SparkSession, folder: str, store: str, work: str | None = None, delivery: str | None = None
+) -> DataFrame:
     """The whole batch: take the delivery into the stored readings, then write the report.
 
+    Of the stored readings only the delivered ones are read: the report comes
+    from the monthly sums kept beside them.
     Rerunning with the same work folder after a stop resumes and yields the
     same stored performance, quarantine and report.
     """
@@ -420,10 +432,13 @@ def compliance_refresh(spark: SparkSession, folder: str, store: str, work: str |
         tables.read_contracts(spark, folder),
         tables.read_incidents(spark, folder),
         _sub(run, "report"),
+        delivery,
     )
 
 
-def report_upsert(spark: SparkSession, folder: str, store: str, report: str, work: str | None = None) -> DataFrame:
+def report_upsert(
+    spark: SparkSession, folder: str, store: str, report: str, work: str | None = None, delivery: str | None = None
+) -> DataFrame:
     """Take the delivery into the stored readings and merge its systems' recomputed months into the stored report.
 
     report is the path of a report kept in system buckets; the merge rewrites
@@ -433,23 +448,40 @@ def report_upsert(spark: SparkSession, folder: str, store: str, report: str, wor
     run = work or run_folder(spark, "report_upsert")
     others = [read(spark, folder) for read in (tables.read_sites, tables.read_contracts, tables.read_incidents)]
     if not batch.committed(spark, report):
-        batch.write_bucketed_report(compliance.compliance_report(storage.load_performance(spark, store), *others), report)
+        batch.write_bucketed_report(compliance.report_from_monthly(storage.stored_months(spark, store), *others), report)
     lines = tables.read_telemetry_lines(spark, folder)
-    refreshed = batch.refresh_performance(spark, lines, store, run)
-    touched = batch.delivered_systems(spark, lines, run)
-    recomputed = compliance.compliance_report(refreshed.join(touched, "system_id", "left_semi"), *others)
+    delivery = delivery or batch.delivery_name(lines)
+    batch.refresh_performance(spark, lines, store, run, delivery)
+    touched = batch.delivered_systems(spark, lines, run, delivery)
+    months = storage.stored_months(spark, store).join(touched, "system_id", "left_semi")
+    recomputed = compliance.report_from_monthly(months, *others)
     return batch.upsert_report(spark, report, recomputed, touched, run_folder(spark, "report_staging"))
 
 
+def publish_report(spark: SparkSession, folder: str, store: str, published: str, name: str | None = None) -> DataFrame:
+    """Publish the report over the stored readings as the next version under ``published``; returns all versions' figures.
+
+    Publishing again under the newest version's name changes nothing.
+    """
+    others = [read(spark, folder) for read in (tables.read_sites, tables.read_contracts, tables.read_incidents)]
+    history.publish_report(compliance.report_from_monthly(storage.stored_months(spark, store), *others), published, name)
+    return report_history(spark, published)
+
+
+def report_history(spark: SparkSession, published: str) -> DataFrame:
+    """Each month's main figures in every published version of the report."""
+    return history.read_history(spark, published).select(
+        "version", *compliance.MONTH_KEY, "uptime_pct", "energy_actual_kwh", "overall_status", "fleet_risk_score")
+
+
 def report_restatements(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Report months whose verdict the raw delivery would change, add or remove.
 
     Only the delivered systems are compared, and nothing stored is touched.
     """
-    run = work or run_folder(spark, "restatements")
-    judged = batch.stage_delivery(
-        spark, tables.read_telemetry_lines(spark, folder), _sub(run, "judged"), _sub(run, "quarantine")
-    )
+    lines = tables.read_telemetry_lines(spark, folder)
+    run = _sub(work, batch.delivery_name(lines)) if work else run_folder(spark, "restatements")
+    judged = batch.stage_delivery(spark, lines, _sub(run, "judged"), _sub(run, "quarantine"))
     delivered = ingest.readings_of(judged)
     replaced = tables.read_readings(spark, folder).join(delivered.select("system_id").distinct(), "system_id", "left_semi")
     others = [read(spark, folder) for read in (tables.read_sites, tables.read_contracts, tables.read_incidents)]
@@ -470,7 +502,8 @@ def report_from_raw(
     """
     out = output or run_folder(spark, "report_from_raw")
     lines = read_raw_delivery(spark, raw_root) if raw_root else tables.read_telemetry_lines(spark, folder)
-    readings = batch.ingest_delivery(spark, lines, _sub(out, "readings"), _sub(out, "quarantine"), _sub(out, "judged"))
+    readings = batch.ingest_delivery(spark, lines, _sub(out, "readings"), _sub(out, "quarantine"), _sub(out, "judged"),
+                                     None if output else FRESH)
     report = compliance.compliance_report(
         readings,
         tables.read_sites_csv(spark, registry_csv),

@@ -48,6 +48,31 @@ def monthly_performance(readings: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     )
 
 
+def monthly_sums(readings: DataFrame) -> DataFrame:
+    """What monthly performance is made of: sums and counts per system and calendar month, which can be stored and added up."""
+    online = F.coalesce(F.col("status") == F.lit("online"), F.lit(False))
+    month = [F.year("measured_on").alias("year"), F.month("measured_on").alias("month")]
+    return readings.select("system_id", *month, "ac_power", "poa_irradiance", online.alias("online")).groupBy(*MONTH_KEY).agg(
+        F.sum("ac_power").alias("power_sum"),
+        F.sum("poa_irradiance").alias("irradiance_sum"),
+        F.count("poa_irradiance").alias("irradiance_count"),
+        F.count(F.lit(1)).alias("total_intervals"),
+        F.count_if("online").alias("online_intervals"),
+    )
+
+
+def figures_of_sums(sums: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Monthly performance from stored sums, one row per system and month."""
+    return sums.select(
+        *MONTH_KEY,
+        rules.energy_kwh(F.col("power_sum"), policy).alias("total_ac_energy_kwh"),
+        F.try_divide("irradiance_sum", "irradiance_count").alias("avg_irradiance"),
+        "total_intervals",
+        "online_intervals",
+        (F.col("online_intervals") / F.col("total_intervals")).alias("uptime_pct"),
+    )
+
+
 def classify_months(monthly: DataFrame, contracts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Monthly figures joined to contract terms, with the three statuses.
 

@@ -10,26 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sunledger.operators import ingest
-from sunledger.operators.compliance import MONTH_KEY, REPORT_COLUMNS, compliance_report
+from sunledger.operators.compliance import MONTH_KEY, REPORT_COLUMNS, report_from_monthly
 from sunledger.plans import storage
 from sunledger.plans.workspace import is_committed, mark_committed
 from sunledger.sources.tables import PERFORMANCE
 
+READINGS = StructType([*PERFORMANCE.fields, StructField("source_file", StringType())])
+
 
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a write to path finished (Spark's or our own commit marker exists)."""
     return is_committed(spark, path)
 
 
-def check_headers(lines: DataFrame) -> None:
-    """Raise for the first file whose header lacks measured_on."""
-    bad = ingest.header_errors(lines).select("file_path").limit(1).collect()
-    if bad:
-        raise ValueError(f"header lacks measured_on in {bad[0]['file_path']}")
-
-
 def delivery_name(lines: DataFrame) -> str:
     """A name that stands for the delivery's content, equal for equal lines in any order."""
     digest = F.xxhash64("file_path", "line_no", "line").cast("decimal(38,0)")
@@ -44,47 +40,48 @@ def stage_delivery(spark: SparkSession, lines: DataFrame, staging: str, quaranti
     Skipped when a previous run already committed both, so a restarted job
     does not parse again.  Returns the staged, judged lines.
     """
+    judged = ingest.judge_delivery(lines)
     if not (committed(spark, staging) and committed(spark, quarantine)):
-        check_headers(lines)
-        ingest.judge_delivery(lines).write.mode("overwrite").parquet(staging)
-        ingest.rejects_of(spark.read.parquet(staging)).write.mode("overwrite").parquet(quarantine)
-    return spark.read.parquet(staging)
+        judged.write.mode("overwrite").parquet(staging)
+        ingest.rejects_of(spark.read.schema(judged.schema).parquet(staging)).write.mode("overwrite").parquet(quarantine)
+    return spark.read.schema(judged.schema).parquet(staging)
 
 
 def ingest_delivery(
-    spark: SparkSession, lines: DataFrame, readings_root: str, quarantine: str, staging: str
+    spark: SparkSession, lines: DataFrame, readings_root: str, quarantine: str, staging: str, name: str | None = None
 ) -> DataFrame:
     """Parse a raw delivery, store its readings by system and its rejects in the quarantine.
 
-    Only the partitions of systems present in the delivery are replaced.  The
+    Only the readings of systems present in the delivery are replaced.  The
     quarantine keeps the rejects of every delivery, partitioned by ``delivery``.
     Further channels are stored as raw text in the map column ``channels``.
-    Returns the stored readings in the typed columns.
+    With a name for the delivery its text is read once; without one, once more
+    to name it by its content.  Returns the stored readings in the typed columns.
     """
-    name = delivery_name(lines)
+    name = name or delivery_name(lines)
     judged = stage_delivery(spark, lines, _sub(staging, name), _sub(quarantine, f"delivery={name}"))
-    storage.write_performance(ingest.readings_of(judged, with_channels=True), readings_root)
-    return storage.load_performance(spark, readings_root).select(*ingest.READING_COLUMNS)
+    storage.write_performance(ingest.readings_of(judged, with_channels=True), readings_root, name)
+    return storage.load_performance(spark, readings_root, READINGS)
 
 
-def refresh_performance(spark: SparkSession, lines: DataFrame, store: str, work: str) -> DataFrame:
+def refresh_performance(spark: SparkSession, lines: DataFrame, store: str, work: str, name: str | None = None) -> DataFrame:
     """Replace the stored readings of every system present in a delivery.
 
     The delivery is parsed once into a staging folder, then its valid rows
-    are written into the store with dynamic partition overwrite.  Other
-    systems' partitions are never rewritten.  ``work`` keeps what was staged
-    of each delivery, so one folder serves any number of them.
+    become the store's next version.  Other systems' files are never
+    rewritten.  ``work`` keeps what was staged of each delivery, so one folder
+    serves any number of them.  ``name`` is as in ``ingest_delivery``.
     """
-    work = _sub(work, delivery_name(lines))
+    name = name or delivery_name(lines)
+    work = _sub(work, name)
     judged = stage_delivery(spark, lines, _sub(work, "judged"), _sub(work, "quarantine"))
-    batch = ingest.readings_of(judged)
-    storage.write_performance(batch.select(*[f.name for f in PERFORMANCE.fields]), store)
+    storage.write_performance(ingest.readings_of(judged).select(*PERFORMANCE.names), store, name)
     return storage.load_performance(spark, store, PERFORMANCE)
 
 
-def delivered_systems(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
+def delivered_systems(spark: SparkSession, lines: DataFrame, work: str, name: str | None = None) -> DataFrame:
     """Systems with at least one valid reading in a delivery that a refresh has staged in ``work``."""
-    judged = spark.read.parquet(_sub(_sub(work, delivery_name(lines)), "judged"))
+    judged = spark.read.parquet(_sub(_sub(work, name or delivery_name(lines)), "judged"))
     return ingest.readings_of(judged).select("system_id").distinct()
 
 
@@ -101,10 +98,16 @@ def refresh_report(
     contracts: DataFrame,
     incidents: DataFrame,
     report_path: str,
+    name: str | None = None,
 ) -> DataFrame:
-    """The whole batch: ingest, refresh stored performance, rebuild and write the report."""
-    performance = refresh_performance(spark, lines, store, work)
-    storage.write_report(compliance_report(performance, sites, contracts, incidents), report_path)
+    """The whole batch: ingest, refresh stored performance, rebuild and write the report.
+
+    The report comes from the monthly sums stored with each batch, so of all
+    readings only the delivered ones are read.
+    """
+    refresh_performance(spark, lines, store, work, name)
+    months = storage.stored_months(spark, store)
+    storage.write_report(report_from_monthly(months, sites, contracts, incidents), report_path)
     return storage.read_report(spark, report_path)
 
 

@@ -1,57 +1,53 @@
 """Parquet storage of readings and of the report.
 
-Readings are stored as one dataset partitioned by system_id.  Writing a batch
-uses dynamic partition overwrite, so only the partitions of systems present
-in the batch are replaced and every other system's files stay untouched.
-Spark stages a dynamic overwrite in a hidden folder and swaps whole
-partitions in at job commit, so a run stopped part-way leaves the previous
-partitions in place and a rerun converges to the same stored data.
+Readings are kept in a store of versions, partitioned by system_id (see
+``versions``).  A batch replaces all readings of the systems present in it and
+leaves every other system's files untouched.  A run stopped part-way publishes
+nothing, and a rerun gives the version that it would have given.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
-from sunledger.operators.compliance import MONTH_KEY
+from sunledger.functions.rules import DEFAULT_POLICY, Policy
+from sunledger.operators.compliance import MONTH_KEY, figures_of_sums
+from sunledger.plans import versions
 
 
-def write_performance(readings: DataFrame, root: str) -> None:
+def write_performance(readings: DataFrame, root: str, name: str | None = None) -> None:
     """Store readings under root partitioned by system_id, replacing only the systems present.
 
-    The rebalance hint lets adaptive execution cut the shuffle into tasks of
-    the advisory size: a system holding a large share of the rows is split
-    over many write tasks, small systems are packed together, and each task
-    writes files sorted by system and time for range filters on time.
+    With a name, a batch that the store already holds under it is not written again.
     """
-    (
-        readings.hint("rebalance", "system_id")
-        .sortWithinPartitions("system_id", "measured_on")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("system_id")
-        .parquet(root)
-    )
-
-
-def load_performance(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    """Read the stored readings back as one table, merging file schemas by column name.
-
-    A column missing from some files reads as null there.  Fails when the
-    dataset holds no data files.  With a schema only its columns are read, and
-    no file is opened to learn what others there are.
+    versions.add_batch(readings, root, name or uuid.uuid4().hex)
+
+
+def load_performance(spark: SparkSession, root: str, schema: StructType | None = None, version: int | None = None) -> DataFrame:
+    """One version of the stored readings as one table, by default the newest.
+
+    Later writes do not change what the returned frame reads.  It has the
+    columns of all batches by name, null where a batch lacks one; with a
+    schema, only that one's.  Fails when the store holds no readings.
     """
-    if schema is not None:
-        return spark.read.schema(schema).parquet(root).select(*schema.names)
-    try:
-        df = spark.read.option("mergeSchema", "true").parquet(root)
-    except AnalysisException as err:
-        raise FileNotFoundError(f"stored readings at {root} hold no Parquet files") from err
-    df = df.withColumn("system_id", F.col("system_id").cast("long"))
-    first = ["system_id", "measured_on"]
-    return df.select(*first, *[c for c in df.columns if c not in first])
+    found = versions.read_version(spark, root, version)
+    if found is None:
+        if schema is not None:
+            return spark.createDataFrame([], schema)
+        raise FileNotFoundError(f"there are no stored readings at {root}")
+    df = versions.read_readings(spark, root, found)
+    return df if schema is None else df.select(*schema.names)
+
+
+def stored_months(spark: SparkSession, root: str, version: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Monthly performance of the stored readings, from the sums kept beside them."""
+    found = versions.read_version(spark, root, version)
+    if found is None:
+        raise FileNotFoundError(f"there are no stored readings at {root}")
+    return figures_of_sums(versions.read_months(spark, root, found), policy)
 
 
 def write_report(report: DataFrame, path: str) -> None:

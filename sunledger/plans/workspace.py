@@ -89,3 +89,30 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a write to path finished: Spark's _SUCCESS or our commit marker is there."""
     root = path.rstrip("/")
     return exists(spark, root + "/_SUCCESS") or exists(spark, root + "/" + MARKER)
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under path; empty when path does not exist."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile()]
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that others see complete or not at all; raise FileExistsError if it exists."""
+    folder, _, name = path.rpartition("/")
+    fs, draft = _fs(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    no_options = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration()).rename(draft, hadoop.Path(path), no_options)
+    except Exception as err:
+        fs.delete(draft, False)
+        if "AlreadyExists" in str(err):
+            raise FileExistsError(f"{path} was written by another job; run this one again") from err
+        raise
