@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import rules
 from sunledger.functions.rules import DEFAULT_POLICY, Policy
-from sunledger.operators.performance import outage_episodes, sequence_numbers
+from sunledger.operators.performance import daily_runs, offline_flag, outage_episodes, outages_of_runs
+from sunledger.plans.lineage import cut_lineage
 
 
 def outage_energy_loss(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -18,30 +19,25 @@ def outage_energy_loss(readings: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     online points in daylight.  Outages without known irradiance, and systems
     without a yield, have no estimate.
     """
-    online = F.coalesce(F.col("status") == F.lit("online"), F.lit(False))
     points = readings.groupBy("system_id", "measured_on").agg(
-        F.max(F.when(online, 0).otherwise(1)).alias("off"),
-        F.avg("ac_power").alias("power"),
-        F.avg("poa_irradiance").alias("irradiance"),
-    )
-    normal = (
-        points.where((F.col("off") == 0) & F.col("power").isNotNull() & (F.col("irradiance") > 0))
-        .groupBy("system_id")
-        .agg((F.sum("power") / F.sum("irradiance")).alias("yield"))
-    )
-    offline = sequence_numbers(points, "system_id", "measured_on", "day", flag="off").where("off = 1")
+        offline_flag(), F.avg("ac_power").alias("power"), F.avg("poa_irradiance").alias("irradiance"))
     lit = F.col("irradiance").isNotNull()
-    episodes = offline.groupBy("system_id", (F.col("pos_all") - F.col("pos_flag")).alias("run")).agg(
-        F.min("measured_on").alias("episode_start"),
-        F.max("measured_on").alias("episode_end"),
+    normal = (F.col("off") == 0) & F.col("power").isNotNull() & (F.col("irradiance") > 0)
+    runs = daily_runs(
+        points,
         F.sum(F.when(lit, F.greatest("irradiance", F.lit(0.0)))).alias("received"),
         F.sum(F.when(lit, F.coalesce("power", F.lit(0.0)))).alias("produced"),
+        F.sum(F.when(normal, F.col("power"))).alias("normal_power"),
+        F.sum(F.when(normal, F.col("irradiance"))).alias("normal_irradiance"),
     )
+    of_system = Window.partitionBy("system_id")
+    with_yield = runs.withColumn("yield", F.sum("normal_power").over(of_system) / F.sum("normal_irradiance").over(of_system))
+    episodes = outages_of_runs(
+        with_yield, F.sum("received").alias("received"), F.sum("produced").alias("produced"), F.first("yield").alias("yield"))
     expected = rules.energy_kwh(F.col("yield") * F.col("received"), policy)
     lost = F.col("expected_kwh") - F.col("actual_kwh")
     return (
-        episodes.join(normal, "system_id", "left")
-        .select(
+        episodes.select(
             "system_id",
             "episode_start",
             "episode_end",
@@ -60,7 +56,7 @@ def outage_ticket_coverage(readings: DataFrame, incidents: DataFrame) -> DataFra
     earlier months, so a plant with many tickets is spread over its months.
     Repeated ticket rows count once.
     """
-    episodes = outage_episodes(readings).select("system_id", "episode_start", "next_online")
+    episodes = cut_lineage(outage_episodes(readings).select("system_id", "episode_start", "next_online"))  # used three times
     tickets = incidents.distinct().select("system_id", F.col("created_at").alias("at"), "created_at", "responded_at")
     begun = episodes.select(
         "system_id", F.col("episode_start").alias("at"), F.struct("episode_start", "next_online").alias("outage")

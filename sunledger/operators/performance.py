@@ -9,7 +9,7 @@ Views over individual readings (outage runs) number rows inside
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions import rules
@@ -220,70 +220,55 @@ def site_energy_forecast(readings: DataFrame, recent_months: int = 3, policy: Po
     )
 
 
-def outage_episodes(readings: DataFrame, bucket: str = "day") -> DataFrame:
+def outage_episodes(readings: DataFrame) -> DataFrame:
     """Maximal runs of consecutive offline timestamps per system, with the next timestamp after each.
 
     A timestamp is offline when any reading at it is not exactly 'online'.
-    Runs are found with the difference of two sequence numbers (position among
-    all of the system's timestamps minus position among its offline ones),
-    which is constant along a run.  The sequence numbers and each timestamp's
-    successor are computed without sorting a whole system in one task: each
-    (system, time bucket) is numbered locally and offset by the counts of the
-    system's earlier buckets.
     """
-    per_ts = readings.groupBy("system_id", "measured_on").agg(
-        F.max(F.when(F.coalesce(F.col("status") == F.lit("online"), F.lit(False)), 0).otherwise(1)).alias("off")
-    )
-    numbered = sequence_numbers(per_ts, "system_id", "measured_on", bucket, flag="off")
-    offline = numbered.where(F.col("off") == 1)
-    return offline.groupBy("system_id", (F.col("pos_all") - F.col("pos_flag")).alias("run")).agg(
-        F.min("measured_on").alias("episode_start"),
-        F.max("measured_on").alias("episode_end"),
-        F.count(F.lit(1)).alias("timestamps"),
-        F.max_by("next_value", "measured_on").alias("next_online"),
-    ).select("system_id", "episode_start", "episode_end", "timestamps", "next_online")
-
-
-def sequence_numbers(df: DataFrame, key: str, order: str, bucket: str, flag: str) -> DataFrame:
-    """Add 1-based positions of rows within key by order, and each row's successor.
-
-    pos_all counts all rows, pos_flag the rows whose flag is 1 (meaningful only
-    on those rows), and next_value is the order value of the next row of the
-    same key (null for the last).  order values must be unique within key.
-    Rows are grouped into time buckets (calendar month or day of order); a
-    window numbers rows inside each (key, bucket), and a window over the
-    per-bucket counts, which has one row per bucket, supplies the offsets and
-    the first value of the following bucket.  A hot key is thus spread over as
-    many tasks as it has buckets.
+    points = readings.groupBy("system_id", "measured_on").agg(offline_flag())
+    return outages_of_runs(daily_runs(points)).select("system_id", "episode_start", "episode_end", "timestamps", "next_online")
+
+
+def offline_flag() -> Column:
+    """1 where any reading of the group is not exactly 'online', else 0."""
+    online = F.coalesce(F.col("status") == F.lit("online"), F.lit(False))
+    return F.max(F.when(online, 0).otherwise(1)).alias("off")
+
+
+def daily_runs(points: DataFrame, *sums: Column) -> DataFrame:
+    """Runs of timestamps that are all online or all offline, within each system's days.
+
+    ``points`` has one row per system and timestamp with the flag ``off``;
+    ``sums`` are further aggregates for each run.  A day is the most that a
+    task sorts at once, so a plant with very many readings is spread over its
+    days, and what follows sees a few rows a day.
     """
-    if bucket == "month":
-        b = F.year(order) * 12 + F.month(order)
-    elif bucket == "day":
-        b = F.unix_date(F.to_date(order))
-    else:
-        raise ValueError(f"unsupported bucket {bucket!r}; use 'month' or 'day'")
-    with_b = df.withColumn("_bucket", b)
-    w_local = Window.partitionBy(key, "_bucket").orderBy(order)
-    local = (
-        with_b.withColumn("_n_all", F.row_number().over(w_local))
-        .withColumn("_n_flag", F.sum(F.col(flag)).over(w_local))
-        .withColumn("_next_local", F.lead(order).over(w_local))
-    )
-    counts = with_b.groupBy(key, "_bucket").agg(
-        F.count(F.lit(1)).alias("_c_all"), F.sum(flag).alias("_c_flag"), F.min(order).alias("_first")
-    )
-    w_buckets = Window.partitionBy(key).orderBy("_bucket")
-    before = w_buckets.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        key,
-        "_bucket",
-        F.coalesce(F.sum("_c_all").over(before), F.lit(0)).alias("_o_all"),
-        F.coalesce(F.sum("_c_flag").over(before), F.lit(0)).alias("_o_flag"),
-        F.lead("_first").over(w_buckets).alias("_next_bucket_first"),
+    in_day = Window.partitionBy("system_id", "day").orderBy("measured_on")
+    turn = F.when(F.col("off") != F.lag("off").over(in_day), 1).otherwise(0)
+    return (
+        points.withColumn("day", F.to_date("measured_on"))
+        .withColumn("turn", turn)
+        .withColumn("run", F.sum("turn").over(in_day))
+        .groupBy("system_id", "day", "off", "run")
+        .agg(F.min("measured_on").alias("start"), F.max("measured_on").alias("end"), F.count(F.lit(1)).alias("timestamps"), *sums)
     )
-    return local.join(offsets, [key, "_bucket"], "inner").select(
-        *df.columns,
-        (F.col("_o_all") + F.col("_n_all")).alias("pos_all"),
-        (F.col("_o_flag") + F.col("_n_flag")).alias("pos_flag"),
-        F.coalesce(F.col("_next_local"), F.col("_next_bucket_first")).alias("next_value"),
+
+
+def outages_of_runs(runs: DataFrame, *sums: Column) -> DataFrame:
+    """Offline runs joined across midnight, with the first timestamp after each; ``sums`` are further aggregates."""
+    in_order = Window.partitionBy("system_id").orderBy("start")
+    turn = F.when(F.col("off") != F.lag("off").over(in_order), 1).otherwise(0)
+    return (
+        runs.withColumn("turn", turn)
+        .withColumn("episode", F.sum("turn").over(in_order))
+        .withColumn("next", F.lead("start").over(in_order))
+        .where(F.col("off") == 1)
+        .groupBy("system_id", "episode")
+        .agg(
+            F.min("start").alias("episode_start"),
+            F.max("end").alias("episode_end"),
+            F.sum("timestamps").alias("timestamps"),
+            F.max_by("next", "start").alias("next_online"),
+            *sums,
+        )
     )

@@ -94,7 +94,7 @@ def _scans_of_readings(df):
 
 @pytest.mark.parametrize("job", [
     jobs.approx_active_systems, jobs.energy_year_over_year, jobs.error_code_counts, jobs.interval_corrected_energy,
-    jobs.monthly_performance, jobs.site_energy_forecast])
+    jobs.monthly_performance, jobs.site_energy_forecast, jobs.outage_episodes, jobs.outage_energy_loss])
 def test_readings_are_scanned_once(spark, small, job):
     assert _scans_of_readings(job(spark, small)) == 1
 
@@ -106,3 +106,13 @@ def test_views_of_a_stored_report_leave_the_readings_alone(spark, small, tmp_pat
         from_report = view(spark, small, report=stored)
         assert _scans_of_readings(from_report) == 0
         assert_same_rows(rows_of(from_report.toPandas()), rows_of(view(spark, small).toPandas()))
+
+
+def test_ticket_coverage_scans_readings_once(spark, small, monkeypatch):
+    from sunledger.operators import outages
+
+    scans = []
+    cut = outages.cut_lineage
+    monkeypatch.setattr(outages, "cut_lineage", lambda df: (scans.append(_scans_of_readings(df)), cut(df))[1])
+    assert _scans_of_readings(jobs.outage_ticket_coverage(spark, small)) == 0
+    assert scans == [1]
