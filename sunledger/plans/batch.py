@@ -54,7 +54,7 @@ def ingest_delivery(
 
     Only the readings of systems present in the delivery are replaced.  The
     quarantine keeps the rejects of every delivery, partitioned by ``delivery``.
-    Further channels are stored as raw text in the map column ``channels``.
+    Further channels are stored with their types in the variant column ``channels``.
     With a name for the delivery its text is read once; without one, once more
     to name it by its content.  Returns the stored readings in the typed columns.
     """

@@ -4,8 +4,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from sunledger.operators import ingest
+from sunledger.plans import batch, storage
 from sunledger.sources.raw_csv import read_raw_delivery
 
 
@@ -151,3 +153,21 @@ def test_differing_headers_roll_up_to_the_expected_month(spark):
     assert (month.year, month.month) == (2020, 1)
     assert (month.total_ac_energy_kwh, month.avg_irradiance) == (90.0, 600.0)
     assert (month.total_intervals, month.online_intervals, month.uptime_pct) == (4, 2, 0.5)
+
+
+def test_further_channels_keep_their_types(spark, tmp_path):
+    """A made-up delivery whose wind channel holds numbers, texts and missing values, and changes its name's case."""
+    files = {"a": ["measured_on,system_id,wind_speed__1,site note__2", "2021-05-01 10:00:00,1,12.5,calm", "2021-05-01 11:00:00,1,NaN,", "2021-05-01 12:00:00,1,E13,7"],
+             "b": ["measured_on,system_id,Wind_Speed__9", "2021-05-01 10:00:00,2,30"], "c": ["measured_on,system_id", "2021-05-01 10:00:00,3"]}
+    lines = spark.createDataFrame([(f"raw/{f}.csv", i, line) for f, text in files.items() for i, line in enumerate(text, 1)],
+                                  "file_path string, line_no int, line string")
+    store = str(tmp_path / "readings")
+    batch.ingest_delivery(spark, lines, store, str(tmp_path / "quarantine"), str(tmp_path / "judged"))
+    stored = storage.load_performance(spark, store)
+    rows = stored.select("system_id", F.hour("measured_on"), ingest.channel("wind_speed"), ingest.channel("wind_speed", "string"),
+                         ingest.channel("site note", "string"), F.schema_of_variant("channels")).collect()
+    assert sorted(map(tuple, rows)) == [
+        (1, 10, 12.5, "12.5", "calm", "OBJECT<`site note`: STRING, wind_speed: DOUBLE>"), (1, 11, None, None, None, "OBJECT<`site note`: VOID, wind_speed: VOID>"),
+        (1, 12, None, "E13", "7.0", "OBJECT<`site note`: DOUBLE, wind_speed: STRING>"), (2, 10, 30.0, "30.0", None, "OBJECT<wind_speed: DOUBLE>"),
+        (3, 10, None, None, None, "OBJECT<>")]
+    assert [r.system_id for r in stored.where(ingest.channel("wind_speed") > 20).collect()] == [2]
