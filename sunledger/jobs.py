@@ -310,6 +310,11 @@ def approx_active_systems(spark: SparkSession, folder: str) -> DataFrame:
     return performance.approx_active_systems(tables.read_readings(spark, folder))
 
 
+def active_systems_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reporting systems per quarter, merged from monthly sketches."""
+    return performance.active_systems_by_quarter(performance.monthly_system_sketches(tables.read_readings(spark, folder)))
+
+
 def degradation_trend(spark: SparkSession, folder: str, min_months: int = 12) -> DataFrame:
     return performance.degradation_trend(
         tables.read_readings(spark, folder), tables.read_sites(spark, folder), min_months

@@ -124,6 +124,21 @@ def approx_active_systems(readings: DataFrame) -> DataFrame:
     )
 
 
+def monthly_system_sketches(readings: DataFrame) -> DataFrame:
+    """One small sketch of the reporting systems per calendar month, which can be stored and merged."""
+    month = F.to_date(F.trunc("measured_on", "month"))
+    return readings.groupBy(month.alias("month")).agg(F.hll_sketch_agg("system_id", F.lit(14)).alias("systems"))
+
+
+def active_systems_by_quarter(sketches: DataFrame) -> DataFrame:
+    """Estimated number of distinct systems that reported in each calendar quarter, from monthly sketches alone.
+
+    The estimate's standard error is below 1 %.
+    """
+    quarters = sketches.groupBy(F.year("month").alias("year"), F.quarter("month").alias("quarter"))
+    return quarters.agg(F.hll_sketch_estimate(F.hll_union_agg("systems")).alias("active_systems"))
+
+
 def degradation_trend(readings: DataFrame, sites: DataFrame, min_months: int = 12,
                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Least-squares slope of monthly yield over time per system, and the implied yearly change.

@@ -54,9 +54,11 @@ def write_report(report: DataFrame, path: str) -> None:
     """Write the report as Parquet ordered by system, year and month, replacing any earlier one.
 
     The global sort range-partitions the rows, so part files hold consecutive
-    key ranges and each file is internally ordered.
+    key ranges and each file is internally ordered.  Names are scattered over
+    that order; Bloom filters let a lookup by name skip what doesn't hold it.
     """
-    report.orderBy(*MONTH_KEY).write.mode("overwrite").parquet(path)
+    by_name = {"parquet.bloom.filter.enabled#system_name": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+    report.orderBy(*MONTH_KEY).write.mode("overwrite").options(**by_name).parquet(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -134,19 +134,20 @@ def stream_hourly_energy(spark: SparkSession, folder: str, work: str | None = No
 def stream_outage_sessions(spark: SparkSession, folder: str, gap_minutes: int = 60, work: str | None = None) -> DataFrame:
     """Outage sessions per system: offline readings closer than the gap form one session.
 
-    Each micro-batch's offline points are folded into the current sessions of
-    the systems they belong to, so a late reading that bridges two sessions
-    merges them; only those systems' sessions are read and rewritten.
+    Sessions are kept in parts by calendar month.  Each micro-batch's offline
+    points are folded into the parts of their systems and months, so a late
+    reading that bridges two sessions merges them, and what a batch reads and
+    rewrites does not grow with the age of the stream.
     """
     run = work or run_folder(spark, "stream_sessions")
     readings = table_stream(spark, folder, "readings", tables.PERFORMANCE)
-    log = KeyedLog(_sub(run, "sessions"), ["system_id"], ops.SESSION_SCHEMA)
+    log = KeyedLog(_sub(run, "sessions"), ["system_id", "month"], ops.SESSION_PARTS, prune_by="month")
 
     def step(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        return ops.merge_sessions(previous, ops.offline_points(batch), gap_minutes)
+        return ops.merge_session_parts(previous, ops.offline_points(batch), gap_minutes)
 
     def touched(batch: DataFrame) -> DataFrame:
-        return ops.offline_points(batch).select("system_id").distinct()
+        return ops.offline_months(ops.offline_points(batch))
 
     _run(readings, folding_writer(log, step, touched), _sub(run, "checkpoint"), mode="append")
-    return log.current(spark)
+    return ops.joined_sessions(log.current(spark), gap_minutes)

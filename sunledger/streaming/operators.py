@@ -7,7 +7,7 @@ in its state store, and update mode emits the keys a micro-batch changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,10 +140,11 @@ def offline_points(readings: DataFrame) -> DataFrame:
     )
 
 
-SESSION_COLUMNS = ["system_id", "session_start", "session_end", "readings"]
-SESSION_SCHEMA = T.StructType(
+# What the stream keeps: a session's part within one calendar month, which is given by its first day.
+SESSION_PARTS = T.StructType(
     [
         T.StructField("system_id", T.LongType()),
+        T.StructField("month", T.DateType()),
         T.StructField("session_start", T.TimestampNTZType()),
         T.StructField("session_end", T.TimestampNTZType()),
         T.StructField("readings", T.LongType()),
@@ -168,29 +169,32 @@ def _sessionize(intervals: DataFrame, partition: list[str], gap: int) -> DataFra
     ).drop("_sid")
 
 
-def merge_sessions(sessions: DataFrame, points: DataFrame, gap_minutes: int = 60) -> DataFrame:
-    """Fold new offline points into existing sessions of their systems.
+def offline_months(points: DataFrame) -> DataFrame:
+    """The distinct systems and months that offline points fall into."""
+    return points.select("system_id", _month_of("measured_on")).distinct()
 
-    Points and the touched systems' sessions become intervals; sorted by
-    start, an interval opens a new session when it starts more than the gap
-    after the latest end before it.  The merge runs in two levels so no
-    system's points meet in one task: intervals are first merged within
-    (system, day of start), which bounds each window by a day's readings,
-    and the resulting day-level sessions, far fewer than points, are then
-    merged per system.  Sessions of untouched systems pass through unchanged.
+
+def _month_of(column: str) -> Column:
+    return F.to_date(F.trunc(column, "month")).alias("month")
+
+
+def merge_session_parts(parts: DataFrame, points: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Fold new offline points into the session parts of their systems and months.
+
+    ``parts`` are all known ones of these months.  Parts of other months can't
+    change, as sessions are only joined across months when they are read.  Both
+    become intervals; sorted by start, one opens a new part when it starts more
+    than the gap after the latest end before it.  Intervals are first merged
+    within days, which bounds what a task sorts, and then within the month.
     """
     gap = gap_minutes * 60 * 1_000_000
-    touched = points.select("system_id").distinct()
-    new = points.select(
-        "system_id",
-        F.col("measured_on").alias("session_start"),
-        F.col("measured_on").alias("session_end"),
-        F.col("readings").cast("long").alias("readings"),
-    )
-    kept = sessions.join(touched, "system_id", "left_anti")
-    intervals = sessions.join(touched, "system_id", "left_semi").select(*SESSION_COLUMNS).unionByName(new)
-    daily = _sessionize(
-        intervals.withColumn("_day", F.to_date("session_start")), ["system_id", "_day"], gap
-    ).drop("_day")
-    merged = _sessionize(daily, ["system_id"], gap)
-    return kept.select(*SESSION_COLUMNS).unionByName(merged.select(*SESSION_COLUMNS))
+    at = F.col("measured_on")
+    new = points.select("system_id", _month_of("measured_on"), at.alias("session_start"), at.alias("session_end"), F.col("readings").cast("long").alias("readings"))
+    intervals = parts.select(*SESSION_PARTS.names).unionByName(new).withColumn("_day", F.to_date("session_start"))
+    daily = _sessionize(intervals, ["system_id", "month", "_day"], gap).drop("_day")
+    return _sessionize(daily, ["system_id", "month"], gap).select(*SESSION_PARTS.names)
+
+
+def joined_sessions(parts: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Whole sessions, with parts of neighbouring months joined where no more than the gap lies between them."""
+    return _sessionize(parts, ["system_id"], gap_minutes * 60 * 1_000_000).select("system_id", "session_start", "session_end", "readings")

@@ -33,14 +33,19 @@ def _numbers(folders: list[str], prefix: str) -> list[int]:
 
 
 class KeyedLog:
-    """A keyed table kept as an epoch-partitioned change log plus snapshots."""
+    """A keyed table kept as an epoch-partitioned change log plus snapshots.
 
-    def __init__(self, root: str, keys: Sequence[str], schema: T.StructType, compact_every: int = 20):
+    Snapshots are ordered by the key column ``prune_by``, if given, so that reads
+    of a few of its values skip most of them.
+    """
+
+    def __init__(self, root: str, keys: Sequence[str], schema: T.StructType, compact_every: int = 20, prune_by: str | None = None):
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.columns = [f.name for f in schema.fields]
         self.compact_every = compact_every
+        self.prune_by = prune_by
 
     def _snapshot(self, version: int) -> str:
         return f"{self.root}/snapshot/v={version}"
@@ -99,7 +104,17 @@ class KeyedLog:
         )
         if epoch > 0 and epoch % self.compact_every == 0:
             folded = self.current(rows.sparkSession, below=epoch + 1, snapshots_before=epoch)
-            folded.write.mode("overwrite").parquet(self._snapshot(epoch))
+            ordered = folded.orderBy(self.prune_by) if self.prune_by else folded
+            ordered.write.mode("overwrite").parquet(self._snapshot(epoch))
+
+    def current_of(self, keys: DataFrame, below: int) -> DataFrame:
+        """The current rows of some keys, as of the epochs before ``below``."""
+        rows = self.current(keys.sparkSession, below=below)
+        if self.prune_by:
+            values = keys.agg(F.collect_set(self.prune_by)).first()[0]  # such as the months of a micro-batch
+            rows = rows.where(F.col(self.prune_by).isin(values))
+        return rows.join(keys, self.keys, "left_semi")
+
 
 
 def change_log_writer(log: KeyedLog, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -122,9 +137,7 @@ def folding_writer(log: KeyedLog, step: Callable[[DataFrame, DataFrame], DataFra
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            keys = touched(batch)
-            previous = log.current(batch.sparkSession, below=int(epoch_id)).join(keys, log.keys, "left_semi")
-            log.write(step(previous, batch), epoch_id)
+            log.write(step(log.current_of(touched(batch), below=int(epoch_id)), batch), epoch_id)
         finally:
             batch.unpersist()
 

@@ -165,11 +165,9 @@ def test_runs_match_plain_python(spark, rows):
     df = spark.createDataFrame([(s, t, 1.0, 1.0, 0.0, st_) for s, t, st_ in rows], READINGS_DDL)
     episodes = [tuple(r) for r in performance.outage_episodes(df).collect()]
     assert_same_rows(episodes, brute_episodes(rows))
-    empty = spark.createDataFrame([], "system_id long, session_start timestamp_ntz, session_end timestamp_ntz, "
-                                      "readings long")
     half = len(rows) // 2
-    first = stream_ops.merge_sessions(empty, stream_ops.offline_points(
-        spark.createDataFrame([(s, t, 1.0, 1.0, 0.0, x) for s, t, x in rows[:half]], READINGS_DDL)))
-    second = stream_ops.merge_sessions(first, stream_ops.offline_points(
-        spark.createDataFrame([(s, t, 1.0, 1.0, 0.0, x) for s, t, x in rows[half:]], READINGS_DDL)))
-    assert_same_rows([tuple(r) for r in second.collect()], brute_sessions(rows))
+    parts = spark.createDataFrame([], stream_ops.SESSION_PARTS)
+    for batch in (rows[:half], rows[half:]):
+        parts = stream_ops.merge_session_parts(parts, stream_ops.offline_points(
+            spark.createDataFrame([(s, t, 1.0, 1.0, 0.0, x) for s, t, x in batch], READINGS_DDL)))
+    assert_same_rows([tuple(r) for r in stream_ops.joined_sessions(parts).collect()], brute_sessions(rows))
