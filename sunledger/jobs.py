@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators import (
-    audits, compliance, fleet, incidents, ingest, models, outages, performance, registry, site, verdicts,
+    audits, compliance, fleet, incidents, ingest, models, outages, performance, registry, site,
+    upkeep, verdicts, what_if,
 )
 from sunledger.plans import batch, dashboard, history, storage
 from sunledger.plans.workspace import run_folder
@@ -555,6 +556,48 @@ def sla_credit_estimate(spark: SparkSession, folder: str, report: str | None = N
     )
 
 
+def energy_breach_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Main cause of each month that missed its energy minimum."""
+    return verdicts.energy_breach_causes(tables.read_readings(spark, folder), tables.read_contracts(spark, folder))
+
+
+def uptime_without_grid_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly uptime and its verdict with and without outages that a grid-fault ticket excuses."""
+    return what_if.uptime_without_grid_faults(
+        tables.read_readings(spark, folder), tables.read_contracts(spark, folder), tables.read_incidents(spark, folder)
+    )
+
+
+def contract_scenarios(
+    spark: SparkSession,
+    folder: str,
+    uptime_targets: Sequence[float] = (0.95, 0.96, 0.97, 0.98, 0.99),
+    kwh_per_kw: Sequence[float] = (60.0, 80.0, 100.0),
+) -> DataFrame:
+    """Breaches and credits of every system's history under candidate contract terms."""
+    return what_if.contract_scenarios(
+        tables.read_readings(spark, folder),
+        tables.read_sites(spark, folder),
+        tables.read_contracts(spark, folder),
+        tables.read_credit_terms(spark, folder),
+        uptime_targets,
+        kwh_per_kw,
+    )
+
+
+# Maintenance --------------------------------------------------------------------------------
+
+
+def repair_effectiveness(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Each resolved ticket with the system's yield before and after, and its repeats."""
+    return upkeep.repair_effectiveness(tables.read_incidents(spark, folder), tables.read_readings(spark, folder), days)
+
+
+def shading_profile(spark: SparkSession, folder: str, min_irradiance: float = 50.0, low: float = 0.8) -> DataFrame:
+    """Each system's yield by calendar month and hour of day against its norm."""
+    return upkeep.shading_profile(tables.read_readings(spark, folder), min_irradiance, low)
+
+
 # Learned views ------------------------------------------------------------------------------
 
 

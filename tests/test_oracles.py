@@ -89,6 +89,11 @@ QUERIES = {
     "report_restatements": jobs.report_restatements,
     "dashboard_publish": jobs.dashboard_publish,
     "stream_ticket_report_refresh": stream_jobs.stream_ticket_report_refresh,
+    "energy_breach_causes": jobs.energy_breach_causes,
+    "uptime_without_grid_faults": jobs.uptime_without_grid_faults,
+    "contract_scenarios": jobs.contract_scenarios,
+    "repair_effectiveness": jobs.repair_effectiveness,
+    "shading_profile": jobs.shading_profile,
 }
 
 ORDERED = {"compliance_report", "fleet_status_table", "system_directory", "incident_systems",
