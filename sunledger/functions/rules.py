@@ -117,9 +117,14 @@ def micros_between(start: Column, end: Column) -> Column:
     """Signed microseconds from start to end; null when either is null.
 
     Works on zone-free timestamps, so daylight saving and the session time zone
-    play no part.
+    play no part.  It takes apart their difference, as functions that count
+    units pass through the session's zone and lose an hour in spring.
     """
-    return F.timestamp_diff("MICROSECOND", start, end)
+    apart = end - start
+    micros = (F.extract(F.lit("SECOND"), apart) * F.lit(1_000_000)).cast("long")  # seconds have a fraction
+    for part, length in {"DAY": 24 * MICROS_PER_HOUR, "HOUR": MICROS_PER_HOUR, "MINUTE": MICROS_PER_HOUR // 60}.items():
+        micros += F.extract(F.lit(part), apart).cast("long") * F.lit(length)
+    return micros
 
 
 def hours_between(start: Column, end: Column) -> Column:

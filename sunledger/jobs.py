@@ -15,12 +15,14 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunledger.operators import (
     audits, compliance, fleet, incidents, ingest, models, outages, performance, registry, site,
-    upkeep, verdicts, what_if,
+    statements, upkeep, verdicts, what_if,
 )
-from sunledger.plans import batch, dashboard, history, storage
+from sunledger.plans import batch, dashboard, history, storage, versions
+from sunledger.plans.lineage import cut_lineage
 from sunledger.plans.workspace import run_folder
 from sunledger.sources import tables
 from sunledger.sources.raw_csv import read_raw_delivery
@@ -464,6 +466,18 @@ def report_upsert(
     return batch.upsert_report(spark, report, recomputed, touched, run_folder(spark, "report_staging"))
 
 
+def readings_retention(spark: SparkSession, folder: str, store: str, keep_from: dt.datetime | str) -> DataFrame:
+    """Retire the stored readings from before keep_from; returns the report, which keeps their months.
+
+    The store's next version holds later readings only, besides the monthly
+    sums of the retired ones, to which present contracts and tickets apply.
+    ``versions.unused_batches`` names the folders that free their space.
+    """
+    versions.retire(spark, store, str(keep_from))
+    others = [read(spark, folder) for read in (tables.read_sites, tables.read_contracts, tables.read_incidents)]
+    return compliance.report_from_monthly(storage.stored_months(spark, store), *others)
+
+
 def publish_report(spark: SparkSession, folder: str, store: str, published: str, name: str | None = None) -> DataFrame:
     """Publish the report over the stored readings as the next version under ``published``; returns all versions' figures.
 
@@ -585,6 +599,29 @@ def contract_scenarios(
     )
 
 
+def monthly_statements(
+    spark: SparkSession, folder: str, report: str | None = None, output: str | None = None, period: str | None = None
+) -> DataFrame:
+    """Write customers' monthly statements under output, in a folder per month, and return those written.
+
+    period (``YYYY-MM``) writes one month anew and leaves all others alone;
+    without it every month of the report gets its statements.
+    """
+    path = output or run_folder(spark, "statements")
+    rows = _report(spark, folder, report)
+    if period is not None:
+        year, month = map(int, period.split("-"))
+        rows = rows.where((F.col("year") == year) & (F.col("month") == month))
+    rows = cut_lineage(rows)  # read for the statements and for their credits
+    contracts, tickets, terms = (read(spark, folder) for read in (tables.read_contracts, tables.read_incidents, tables.read_credit_terms))
+    credits = verdicts.sla_credit_estimate(rows, contracts, tickets, terms)
+    episodes = performance.outage_episodes(tables.read_readings(spark, folder))
+    written = statements.monthly_statements(rows, episodes, tickets, credits, terms)
+    storage.write_statements(written, path)
+    stored = storage.read_statements(spark, path, written.schema)
+    return stored if period is None else stored.where((F.col("year") == year) & (F.col("month") == month))
+
+
 # Maintenance --------------------------------------------------------------------------------
 
 

@@ -64,3 +64,14 @@ def write_report(report: DataFrame, path: str) -> None:
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a written report back in its published order."""
     return spark.read.parquet(path).orderBy(*MONTH_KEY)
+
+
+def write_statements(statements: DataFrame, path: str) -> None:
+    """Write monthly statements in a folder per month; months written before are replaced, all others stay."""
+    (statements.hint("rebalance", "year", "month").sortWithinPartitions("system_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path))
+
+
+def read_statements(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stored statements.  A filter on year and month opens that month's files only."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

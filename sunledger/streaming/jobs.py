@@ -147,7 +147,27 @@ def stream_outage_sessions(spark: SparkSession, folder: str, gap_minutes: int =
         return ops.merge_session_parts(previous, ops.offline_points(batch), gap_minutes)
 
     def touched(batch: DataFrame) -> DataFrame:
-        return ops.offline_months(ops.offline_points(batch))
+        return ops.months_of(ops.offline_points(batch))
 
     _run(readings, folding_writer(log, step, touched), _sub(run, "checkpoint"), mode="append")
     return ops.joined_sessions(log.current(spark), gap_minutes)
+
+
+def stream_silence_alerts(spark: SparkSession, folder: str, silence_hours: int = 24, work: str | None = None) -> DataFrame:
+    """Spells without any reading for more than silence_hours, closed or still open, as readings stream in.
+
+    The stream keeps the sessions in which a system reports, in parts by
+    calendar month; alerts are the gaps between them.  So an alert is there as
+    soon as another system's readings show that time has passed, and a late
+    reading shortens, splits or removes the spell that it falls into.
+    """
+    run = work or run_folder(spark, "stream_silence")
+    gap_minutes = silence_hours * 60
+    readings = table_stream(spark, folder, "readings", tables.PERFORMANCE)
+    log = KeyedLog(_sub(run, "sessions"), ["system_id", "month"], ops.SESSION_PARTS, prune_by="month")
+
+    def step(previous: DataFrame, batch: DataFrame) -> DataFrame:
+        return ops.merge_session_parts(previous, ops.signs_of_life(batch), gap_minutes)
+
+    _run(readings, folding_writer(log, step, ops.months_of), _sub(run, "checkpoint"), mode="append")
+    return ops.silent_spells(log.current(spark), gap_minutes)

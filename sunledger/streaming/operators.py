@@ -140,6 +140,11 @@ def offline_points(readings: DataFrame) -> DataFrame:
     )
 
 
+def signs_of_life(readings: DataFrame) -> DataFrame:
+    """Readings of any kind, counted per system and timestamp."""
+    return readings.groupBy("system_id", "measured_on").agg(F.count(F.lit(1)).alias("readings"))
+
+
 # What the stream keeps: a session's part within one calendar month, which is given by its first day.
 SESSION_PARTS = T.StructType(
     [
@@ -169,8 +174,8 @@ def _sessionize(intervals: DataFrame, partition: list[str], gap: int) -> DataFra
     ).drop("_sid")
 
 
-def offline_months(points: DataFrame) -> DataFrame:
-    """The distinct systems and months that offline points fall into."""
+def months_of(points: DataFrame) -> DataFrame:
+    """The distinct systems and months that points fall into."""
     return points.select("system_id", _month_of("measured_on")).distinct()
 
 
@@ -179,7 +184,7 @@ def _month_of(column: str) -> Column:
 
 
 def merge_session_parts(parts: DataFrame, points: DataFrame, gap_minutes: int = 60) -> DataFrame:
-    """Fold new offline points into the session parts of their systems and months.
+    """Fold new points into the session parts of their systems and months.
 
     ``parts`` are all known ones of these months.  Parts of other months can't
     change, as sessions are only joined across months when they are read.  Both
@@ -198,3 +203,15 @@ def merge_session_parts(parts: DataFrame, points: DataFrame, gap_minutes: int =
 def joined_sessions(parts: DataFrame, gap_minutes: int = 60) -> DataFrame:
     """Whole sessions, with parts of neighbouring months joined where no more than the gap lies between them."""
     return _sessionize(parts, ["system_id"], gap_minutes * 60 * 1_000_000).select("system_id", "session_start", "session_end", "readings")
+
+
+def silent_spells(parts: DataFrame, gap_minutes: int) -> DataFrame:
+    """Gaps between a system's sessions of readings, and one without end for each system that is silent now.
+
+    A system is silent now if its last reading is older than the newest one of all by more than the gap.
+    """
+    sessions = joined_sessions(parts, gap_minutes)
+    newest = parts.agg(F.max("session_end")).scalar()
+    following = F.lead("session_start").over(Window.partitionBy("system_id").orderBy("session_start"))
+    silent = F.col("resumed_at").isNotNull() | (rules.micros_between(F.col("silent_from"), newest) > F.lit(gap_minutes * 60 * 1_000_000))
+    return sessions.select("system_id", F.col("session_end").alias("silent_from"), following.alias("resumed_at")).where(silent)

@@ -76,10 +76,10 @@ def test_session_batches_read_their_months_only(spark, tmp_path):
     read = {}
     for epoch in range(26):
         batch = points(2020 + epoch // 12, epoch % 12 + 1)
-        previous = log.current_of(ops.offline_months(batch), below=epoch)
+        previous = log.current_of(ops.months_of(batch), below=epoch)
         log.write(ops.merge_session_parts(previous, batch), epoch)
         if epoch in (6, 25):
-            read[epoch] = _rows_scanned(log.current_of(ops.offline_months(batch), below=epoch + 1))
+            read[epoch] = _rows_scanned(log.current_of(ops.months_of(batch), below=epoch + 1))
     assert read[25] <= read[6]
     assert ops.joined_sessions(log.current(spark)).count() == 26 * 27 * 20
 

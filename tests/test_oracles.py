@@ -94,6 +94,7 @@ QUERIES = {
     "contract_scenarios": jobs.contract_scenarios,
     "repair_effectiveness": jobs.repair_effectiveness,
     "shading_profile": jobs.shading_profile,
+    "stream_silence_alerts": stream_jobs.stream_silence_alerts,
 }
 
 ORDERED = {"compliance_report", "fleet_status_table", "system_directory", "incident_systems",

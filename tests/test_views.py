@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from sunledger.functions import rules
 from sunledger.operators import compliance, fleet, incidents, site
 
 REPORT_DDL = ", ".join(
@@ -152,6 +155,11 @@ def test_durations_ignore_daylight_saving_and_session_zone(spark):
             rows, "ticket_id string, system_id long, created_at timestamp_ntz, responded_at timestamp_ntz, "
                   "resolved_at timestamp_ntz, severity string, category string, status string")
         assert incidents.incident_durations(df).first().response_hrs == 4.0
+        # Half past two doesn't exist in that zone on that day, but systems log it all the same.
+        skipped = df.withColumn("created_at", F.lit("2020-03-08 02:30:00").cast("timestamp_ntz"))
+        assert incidents.incident_durations(skipped).first().response_hrs == 1.5
+        backwards = skipped.withColumn("responded_at", F.lit("2020-03-06 23:59:59.999999").cast("timestamp_ntz"))
+        assert backwards.select(rules.micros_between(F.col("created_at"), F.col("responded_at"))).first()[0] == -95_400_000_001
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 
