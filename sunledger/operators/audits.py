@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from sunledger.operators.compliance import MONTH_KEY
 
+ROWS_PER_TASK = 500_000  # readings that one task sorts at a time
+
 
 def load_audit(sites: DataFrame, contracts: DataFrame, incidents: DataFrame, readings: DataFrame) -> DataFrame:
     """Row count of each loaded base table, under the names the report uses."""
@@ -60,20 +62,24 @@ def duplicate_readings_audit(readings: DataFrame) -> DataFrame:
 
 
 def data_completeness(readings: DataFrame) -> DataFrame:
-    """Days with readings against calendar days per system and month."""
-    per_ts = readings.select("system_id", "measured_on").distinct()
-    keyed = per_ts.select(
-        "system_id",
-        F.year("measured_on").alias("year"),
-        F.month("measured_on").alias("month"),
-        "measured_on",
-        F.to_date("measured_on").alias("day"),
+    """Days with readings against calendar days per system and month.
+
+    Almost every reading has a timestamp of its own, so counting distinct ones
+    needs every row.  Each task sorts a bounded number of rows, a system's day
+    together, and counts where a new timestamp or day begins.
+    """
+    tasks = readings.count() // ROWS_PER_TASK + 1
+    per_day = Window.partitionBy("system_id", "day").orderBy("measured_on")
+    placed = (
+        readings.select("system_id", F.to_date("measured_on").alias("day"), "measured_on")
+        .repartition(tasks, "system_id", "day")
+        .withColumns({"place": F.row_number().over(per_day), "first_place": F.rank().over(per_day)})
     )
-    agg = keyed.groupBy(*MONTH_KEY).agg(
-        F.count_distinct("day").cast("int").alias("days_with_readings"),
+    agg = placed.groupBy("system_id", F.year("day").alias("year"), F.month("day").alias("month")).agg(
+        F.count_if((F.col("place") == 1) & F.col("day").isNotNull()).cast("int").alias("days_with_readings"),
         F.min("measured_on").alias("first_reading"),
         F.max("measured_on").alias("last_reading"),
-        F.count(F.lit(1)).alias("distinct_timestamps"),
+        F.count_if(F.col("place") == F.col("first_place")).alias("distinct_timestamps"),
     )
     days_in_month = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1)))).cast("int")
     return agg.select(
